@@ -27,6 +27,10 @@ DEFAULT_PURGE_RULE = f"metadata = '' and (event = '{BEGIN_EVENT}' or event = '{C
 # Successful reply status of the log store.
 STATUS_OK = 200
 
+# Clock of the jobs when neither an argument nor ``spark.logwarden.asOf`` gives one,
+# so that every report is reproducible.
+DEFAULT_AS_OF = datetime(2025, 12, 17, 12, 0, 0)
+
 
 @dataclass(frozen=True)
 class Policy:

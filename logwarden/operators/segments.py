@@ -170,3 +170,24 @@ def segment_load_status(log: DataFrame, files: DataFrame) -> DataFrame:
                    F.lit("ahead"))
              .otherwise(F.lit("missing")))
     return out.select("source", "name", "segment_time", "length", "log_rows", state.alias("state"))
+
+
+def poll_observations(log: DataFrame, files: DataFrame, poll_time) -> DataFrame:
+    """One monitoring observation per source of the log, as the monitor would record it.
+
+    ``status_code`` is 200 (the tables were readable), the watermark is the latest
+    event time, the border the greatest valid loaded segment name, and the newest
+    file the valid data segment on disk with the latest time (greatest name on ties).
+    """
+    from logwarden.functions.times import ntz
+
+    marks = log.groupBy("source").agg(
+        F.max("event_time").alias("watermark"),
+        F.max(F.when(is_valid_segment_name("file_name"), F.col("file_name"))).alias("border_file"))
+    segs = data_segments(files).filter(F.col("valid"))
+    newest = segs.groupBy("source").agg(
+        F.max_by("name", F.struct("segment_time", "name")).alias("newest_file"))
+    return (marks.join(newest, "source", "left")
+            .select("source", ntz(poll_time).alias("poll_time"),
+                    F.lit(200).cast("int").alias("status_code"), "watermark", "border_file",
+                    "newest_file"))

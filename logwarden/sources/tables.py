@@ -36,13 +36,33 @@ def _partition_columns(spark: SparkSession, path: str) -> list[str]:
     return sorted(set(names))
 
 
-def read_event_log(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
+def _stream(spark: SparkSession, schema: StructType, path: str, **options) -> DataFrame:
+    """A file stream over a folder, or over a single Parquet file through its folder."""
+    reader = spark.readStream.schema(schema)
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    if _is_file(spark, path):
+        parent, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(parent)
+    return reader.parquet(path)
+
+
+def read_event_log(spark: SparkSession, path: str, streaming: bool = False,
+                   **stream_options) -> DataFrame:
     """The event log with its thirteen fixed columns (plus ``event_date`` when partitioned)."""
     schema = EVENT_LOG_SCHEMA
     if "event_date" in _partition_columns(spark, path):
         schema = StructType(schema.fields + [StructField("event_date", DateType())])
-    reader = spark.readStream if streaming else spark.read
-    return reader.schema(schema).parquet(path)
+    if streaming:
+        return _stream(spark, schema, path, **stream_options)
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_history(spark: SparkSession, path: str, day: datetime | None = None) -> DataFrame:
@@ -68,10 +88,12 @@ def read_log_files(spark: SparkSession, path: str, with_content: bool = False) -
     return df
 
 
-def read_polls(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+def read_polls(spark: SparkSession, path: str, streaming: bool = False,
+               **stream_options) -> DataFrame:
     """The monitor's polls, as a table or as a stream of appended files."""
-    reader = spark.readStream if streaming else spark.read
-    return reader.schema(POLLS_SCHEMA).parquet(path)
+    if streaming:
+        return _stream(spark, POLLS_SCHEMA, path, **stream_options)
+    return spark.read.schema(POLLS_SCHEMA).parquet(path)
 
 
 def read_purge_rules(spark: SparkSession, path: str) -> DataFrame:
