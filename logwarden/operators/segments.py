@@ -98,12 +98,12 @@ def archive_manifest(segments: DataFrame, files: DataFrame) -> DataFrame:
     names = files.select("source", F.col("name").alias("_member"))
     stems = segments.withColumn("_stem", segment_stem("name"))
     index = (names.filter(F.col("_member").endswith(".lgx"))
-             .select("source", F.col("_member").alias("_index")))
+             .select("source", F.col("_member").alias("_index")).distinct())
     catalogue = (names.filter(F.col("_member") == F.lit(CATALOGUE_FILE))
                  .select("source", F.col("_member").alias("_catalogue")).distinct())
-    with_index = stems.join(
-        index, (stems["source"] == index["source"])
-        & (index["_index"] == F.concat(stems["_stem"], F.lit(".lgx"))), "left").drop(index["source"])
+    with_index = (stems.withColumn("_index", F.concat(F.col("_stem"), F.lit(".lgx")))
+                  .join(index.withColumn("_has_index", F.lit(True)), ["source", "_index"], "left")
+                  .withColumn("_index", F.when(F.col("_has_index"), F.col("_index"))))
     manifest = with_index.join(catalogue, "source", "left")
     members = F.array_compact(F.array(F.col("_index"), F.col("name"), F.col("_catalogue")))
     return manifest.select("source", F.col("name").alias("segment"),
