@@ -155,8 +155,15 @@ def purge_rule_check(spark: SparkSession, log: DataFrame, rules: list[Rule],
 
 
 def purge_counts(log: DataFrame, rules: list[Rule], as_of: datetime) -> DataFrame:
-    """Per source of the log: rows before, deleted and after the purge."""
-    hit = match_condition(rules, as_of)
-    return (log.groupBy("source")
-            .agg(F.count(F.lit(1)).alias("rows_before"), F.count(F.when(hit, 1)).alias("rows_deleted"))
+    """Per source of the log: rows before, deleted and after the purge.
+
+    Rows before come from a scan of the ``source`` column alone; deleted rows
+    from the purge window only, so the rule columns are read for one day.
+    """
+    before = log.groupBy("source").agg(F.count(F.lit(1)).alias("rows_before"))
+    deleted = (rule_matches(log, rules, as_of).groupBy("source")
+               .agg(F.count(F.lit(1)).alias("rows_deleted")))
+    return (before.join(deleted, "source", "left")
+            .select("source", "rows_before",
+                    F.coalesce("rows_deleted", F.lit(0)).cast("bigint").alias("rows_deleted"))
             .withColumn("rows_after", F.col("rows_before") - F.col("rows_deleted")))

@@ -22,12 +22,27 @@ from logwarden.schema import EVENT_LOG_COLUMNS
 
 
 def retention_cutoffs(log: DataFrame, depth_days: int = 20) -> DataFrame:
-    """Per source with a border: the border file and the cutoff segment name."""
+    """Per source with a border: the border file and the cutoff segment name.
+
+    Works on the log itself or on any pre-aggregate of it that keeps ``source`` and
+    ``file_name`` (such as ``segment_row_counts``).
+    """
     return (file_border(log).filter(F.col("border_time").isNotNull())
             .select("source", "border_file",
                     retention_cutoff("border_time", depth_days).alias("cutoff")))
 
 
+def segment_row_counts(log: DataFrame) -> DataFrame:
+    """Rows per (source, file_name[, event_date]): everything retention needs, in one narrow scan.
+
+    Retention decides by segment name only, so the border, the cutoffs, the rows
+    deleted per source and the damage per partition all follow from this table,
+    which has about one row per loaded segment.
+    """
+    keys = ["source", "file_name"] + (["event_date"] if "event_date" in log.columns else [])
+    return log.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def _with_cutoff(log: DataFrame, cutoffs: DataFrame) -> DataFrame:
     return log.join(cutoffs.select("source", F.col("cutoff").alias("_cutoff")), "source", "left")
 
@@ -66,14 +81,18 @@ def retention_preview(log: DataFrame, depth_days: int = 20) -> DataFrame:
 
 
 def retention_counts(log: DataFrame, depth_days: int = 20,
-                     cutoffs: DataFrame | None = None) -> DataFrame:
+                     cutoffs: DataFrame | None = None,
+                     segment_counts: DataFrame | None = None) -> DataFrame:
     """Per source of the log: rows before, deleted and after retention."""
-    cutoffs = retention_cutoffs(log, depth_days) if cutoffs is None else cutoffs
-    flagged = _with_cutoff(log, cutoffs)
+    segs = segment_row_counts(log) if segment_counts is None else segment_counts
+    cutoffs = retention_cutoffs(segs, depth_days) if cutoffs is None else cutoffs
+    flagged = _with_cutoff(segs, cutoffs)
     return (flagged.groupBy("source")
-            .agg(F.count(F.lit(1)).alias("rows_before"),
-                 F.count(F.when(expired_flag(), 1)).alias("rows_deleted"))
-            .withColumn("rows_after", F.col("rows_before") - F.col("rows_deleted")))
+            .agg(F.sum("rows").alias("rows_before"),
+                 F.sum(F.when(expired_flag(), F.col("rows")).otherwise(F.lit(0))).alias("rows_deleted"))
+            .select("source", F.col("rows_before").cast("bigint"),
+                    F.col("rows_deleted").cast("bigint"),
+                    (F.col("rows_before") - F.col("rows_deleted")).cast("bigint").alias("rows_after")))
 
 
 __all__ = ["EVENT_LOG_COLUMNS", "apply_retention", "expired_rows", "retention_counts",

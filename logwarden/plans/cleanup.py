@@ -23,14 +23,28 @@ log = logging.getLogger(__name__)
 
 
 def retention_cleanup(spark: SparkSession, root: str, depth_days: int = 20) -> DataFrame:
-    """Deletes log rows of segments older than the depth, measured from each source's border."""
+    """Deletes log rows of segments older than the depth, measured from each source's border.
+
+    One narrow scan (source, file name, partition) yields the row count per segment
+    and partition; borders, cutoffs, per-source counts and damaged partitions all
+    come from it.  Only the damaged partitions are then read in full and rewritten.
+    """
     t = Tables(root)
     table = t.event_log(spark)
-    cutoffs = materialize(retention.retention_cutoffs(table, depth_days), "retention-cutoffs")
-    counts = materialize(retention.retention_counts(table, depth_days, cutoffs), "retention-counts")
-    flagged = table.join(cutoffs.select("source", F.col("cutoff").alias("_cutoff")), "source", "left")
+    segs = materialize(retention.segment_row_counts(table), "retention-segments")
+    cutoffs = retention.retention_cutoffs(segs, depth_days)
+    counts = retention.retention_counts(table, depth_days, cutoffs, segs)
+    cut = cutoffs.select("source", F.col("cutoff").alias("_cutoff"))
+    per_part = (segs.join(cut, "source", "left").groupBy("event_date")
+                .agg(F.sum("rows").alias("rows"),
+                     F.sum(F.when(retention.expired_flag(), F.col("rows")).otherwise(0)).alias("gone"))
+                .filter(F.col("gone") > 0).collect())
+    whole = sorted(r["event_date"] for r in per_part if r["gone"] == r["rows"])
+    partly = sorted(r["event_date"] for r in per_part if r["gone"] < r["rows"])
+    flagged = table.join(cut, "source", "left")
     delete_rows(spark, flagged.select(*table.columns, "_cutoff"), t.event_log_path, "event_date",
-                retention.expired_flag(), "retention", keep_columns=table.columns)
+                retention.expired_flag(), "retention", keep_columns=table.columns,
+                damaged=(whole, partly))
     return counts
 
 
@@ -45,6 +59,9 @@ def purge_rule_cleanup(spark: SparkSession, root: str, as_of: datetime | None =
             log.warning("purge rule %s skipped: %s", r.rule_id, r.error)
     table = t.event_log(spark)
     counts = materialize(purge.purge_counts(table, rules, as_of), "purge-counts")
-    delete_rows(spark, table, t.event_log_path, "event_date", purge.match_condition(rules, as_of),
+    lo, hi = purge.purge_bounds(as_of)
+    scope = table.filter((F.col("event_date") >= F.lit(lo.date()))
+                         & (F.col("event_date") <= F.lit(hi.date())))
+    delete_rows(spark, scope, t.event_log_path, "event_date", purge.match_condition(rules, as_of),
                 "purge")
     return counts

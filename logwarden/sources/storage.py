@@ -55,27 +55,44 @@ def overwrite_partitions(rows: DataFrame, table_path: str, partition_col: str) -
 
 
 def empty_partitions(spark: SparkSession, table_path: str, partition_col: str, values,
-                     data_schema) -> None:
-    """Replaces each listed partition's files with an empty data set."""
-    for v in values:
+                     data_schema, parallel: int = 8) -> None:
+    """Replaces each listed partition's files with an empty data set.
+
+    The overwrites are independent small jobs, submitted concurrently.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def empty(v) -> None:
         (spark.createDataFrame([], data_schema).write.mode("overwrite")
          .parquet(f"{table_path.rstrip('/')}/{partition_col}={_value(v)}"))
 
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(values)))) as pool:
+        list(pool.map(empty, values))
+
+
+def damaged_partitions(table: DataFrame, partition_col: str, doomed) -> tuple[list, list]:
+    """(wholly, partly) deleted partitions, from one aggregate per partition (a tiny result)."""
+    per_part = (table.groupBy(partition_col)
+                .agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(doomed, 1)).alias("gone"))
+                .filter(F.col("gone") > 0).collect())
+    whole = sorted(r[partition_col] for r in per_part if r["gone"] == r["rows"])
+    partly = sorted(r[partition_col] for r in per_part if r["gone"] < r["rows"])
+    return whole, partly
+
 
 def delete_rows(spark: SparkSession, table: DataFrame, table_path: str, partition_col: str,
-                doomed, label: str, keep_columns: list[str] | None = None) -> list:
+                doomed, label: str, keep_columns: list[str] | None = None,
+                damaged: tuple[list, list] | None = None) -> list:
     """Deletes the rows of a partitioned table for which the Column ``doomed`` is true.
 
     ``doomed`` must never be NULL.  ``table`` may carry helper columns that
     ``doomed`` needs; only ``keep_columns`` (default: all) are written back.
+    ``damaged`` gives the (wholly, partly) deleted partitions when the caller
+    already knows them; otherwise they are counted from ``table``.
     Returns the list of partitions that changed.
     """
     columns = keep_columns or table.columns
-    per_part = (table.groupBy(partition_col)
-                .agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(doomed, 1)).alias("gone"))
-                .filter(F.col("gone") > 0).collect())
-    whole = [r[partition_col] for r in per_part if r["gone"] == r["rows"]]
-    partly = [r[partition_col] for r in per_part if r["gone"] < r["rows"]]
+    whole, partly = damaged if damaged is not None else damaged_partitions(table, partition_col, doomed)
     if partly:
         keep = table.filter(F.col(partition_col).isin(partly) & ~doomed)
         staged = materialize(keep.select(*columns), label, [partition_col])
