@@ -1 +1,5 @@
-"""DataFrame-to-DataFrame operators; none of them writes or collects data."""
+"""DataFrame-to-DataFrame operators.
+
+They never collect data; the only writes are small lookup tables staged in the shared
+folder so that their size can be checked before they are broadcast.
+"""

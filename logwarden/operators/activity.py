@@ -20,6 +20,7 @@ from logwarden.config import AUTH_EVENT, CHANGE_EVENT
 from logwarden.functions.names import segment_time
 from logwarden.functions.times import date_lit, not_empty, seconds_between
 from logwarden.schema import EVENT_LOG_COLUMNS, HISTORY_COLUMNS
+from logwarden.sources.storage import bounded_broadcast
 
 
 def _distinct_rows(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -98,7 +99,7 @@ def late_log_rows(log: DataFrame) -> DataFrame:
     times = segs.select("source", "seg_time").distinct()
     w = Window.partitionBy("source").orderBy("seg_time")
     periods = times.withColumn("seg_end", F.lead("seg_time").over(w))
-    seg_periods = segs.join(periods, ["source", "seg_time"])
+    seg_periods = bounded_broadcast(segs.join(periods, ["source", "seg_time"]), "segment-periods")
     rows = log.select("source", "id", "event_time", "file_name").join(
         seg_periods, ["source", "file_name"])
     before = F.col("event_time") < F.col("seg_time")

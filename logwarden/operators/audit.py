@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from logwarden.config import AUTH_EVENT, CHANGE_EVENT
 from logwarden.functions.times import audit_day, date_lit, month_key, not_empty, today
 from logwarden.schema import HISTORY_COLUMNS
+from logwarden.sources.storage import bounded_broadcast
 from logwarden.sources.tables import day_filter, history_day
 
 AUDIT_COLUMNS = ["id", "event_time", "user_name", "user_ad", "computer", "application",
@@ -70,7 +71,8 @@ def user_identities(log: DataFrame, as_of: datetime, offset_s: int = 0) -> DataF
 
 def enrich_identity(changes: DataFrame, identities: DataFrame) -> DataFrame:
     """Left-joins changes to identities on (source, user); no identity gives ``''``."""
-    ids = identities.select("source", "user_name", F.col("user_ad").alias("_identity"))
+    ids = bounded_broadcast(
+        identities.select("source", "user_name", F.col("user_ad").alias("_identity")), "identities")
     joined = changes.join(ids, ["source", "user_name"], "left")
     return joined.withColumn("user_ad", F.coalesce(F.col("_identity"), F.lit("")))
 
@@ -93,7 +95,8 @@ def audited_sources(history: DataFrame, day: datetime) -> DataFrame:
 
 def snapshot_gate(rows: DataFrame, history: DataFrame, day: datetime) -> DataFrame:
     """Lets a source's rows through only when history has nothing of that source for ``day``."""
-    return rows.join(audited_sources(history, day), "source", "left_anti")
+    return rows.join(bounded_broadcast(audited_sources(history, day), "audited-sources"), "source",
+                     "left_anti")
 
 
 def audit_snapshot(log: DataFrame, history: DataFrame, as_of: datetime,
@@ -125,7 +128,8 @@ def day_probe(log: DataFrame, as_of: datetime, offset_s: int = 0) -> DataFrame:
 def unidentified_changes(log: DataFrame, as_of: datetime, offset_s: int = 0) -> DataFrame:
     """Per (source, user) with audited-day changes but no login identity: the change count."""
     changes = changes_yesterday(log, as_of, offset_s)
-    ids = user_identities(log, as_of, offset_s).select("source", "user_name").distinct()
+    ids = bounded_broadcast(user_identities(log, as_of, offset_s).select("source", "user_name")
+                            .distinct(), "identity-users")
     return (changes.join(ids, ["source", "user_name"], "left_anti")
             .groupBy("source", "user_name").agg(F.count(F.lit(1)).alias("changes")))
 

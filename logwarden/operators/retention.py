@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from logwarden.functions.names import retention_cutoff
 from logwarden.operators.segments import file_border
 from logwarden.schema import EVENT_LOG_COLUMNS
+from logwarden.sources.storage import bounded_broadcast
 
 
 def retention_cutoffs(log: DataFrame, depth_days: int = 20) -> DataFrame:
@@ -44,7 +45,10 @@ def segment_row_counts(log: DataFrame) -> DataFrame:
 
 
 def _with_cutoff(log: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    return log.join(cutoffs.select("source", F.col("cutoff").alias("_cutoff")), "source", "left")
+    """Attaches each row's source cutoff; the cutoff table (one row per source) is size-checked."""
+    cut = bounded_broadcast(cutoffs.select("source", F.col("cutoff").alias("_cutoff")),
+                            "retention-cutoffs")
+    return log.join(cut, "source", "left")
 
 
 def expired_flag() -> Column:

@@ -101,3 +101,33 @@ def delete_rows(spark: SparkSession, table: DataFrame, table_path: str, partitio
         data_schema = table.select(*columns).drop(partition_col).schema
         empty_partitions(spark, table_path, partition_col, whole, data_schema)
     return sorted(whole + partly)
+
+
+# On-disk Parquet bytes up to which a staged lookup table is broadcast to every task.
+BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+
+
+def path_bytes(spark: SparkSession, path: str) -> int:
+    """Total bytes of the files under ``path``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
+
+def bounded_broadcast(df: DataFrame, label: str, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """A lookup table, broadcast only when its measured size is within ``limit``.
+
+    The table is staged in the shared folder and its bytes measured; above the
+    limit it is returned unhinted, so joins with it shuffle (adaptive execution
+    then splits skewed keys).  Without a shared folder the frame is returned
+    as it is and adaptive execution decides from runtime sizes.
+    """
+    spark = df.sparkSession
+    try:
+        path = new_workdir(spark, label)
+    except RuntimeError:
+        return df
+    df.write.mode("errorifexists").parquet(path)
+    staged = spark.read.schema(df.schema).parquet(path)
+    return F.broadcast(staged) if path_bytes(spark, path) <= limit else staged
