@@ -148,3 +148,28 @@ def history_missing_days(log: DataFrame, history: DataFrame, until: datetime,
                  .groupBy("source", "day").agg(F.count(F.lit(1)).alias("changes")))
     covered = history.select("source", F.to_date("event_time").alias("day")).distinct()
     return auditable.join(covered, ["source", "day"], "left_anti")
+
+
+def audit_coverage_daily(log: DataFrame, history: DataFrame, until: datetime,
+                         event: str = CHANGE_EVENT) -> DataFrame:
+    """Per source and day up to ``until``: auditable changes, how many the history holds, status.
+
+    A change is identified by (source, id, event_time).  Because one history row
+    closes a whole day, changes loaded after the day's audit are never copied;
+    this report finds such partly audited days as well as missing ones.  The
+    log's changes and the history's keys meet in one shuffle join on the change
+    key, which spreads evenly whatever the source or user.
+    """
+    changes = (log.filter((F.col("event") == F.lit(event)) & not_empty("data_presentation"))
+               .withColumn("day", F.to_date("event_time"))
+               .filter(F.col("day") <= date_lit(until))
+               .select("source", "id", "event_time", "day").distinct())
+    audited = history.select("source", "id", "event_time").distinct().withColumn("_held", F.lit(1))
+    marked = changes.join(audited, ["source", "id", "event_time"], "left")
+    counts = (marked.groupBy("source", "day")
+              .agg(F.count(F.lit(1)).alias("changes"), F.count("_held").alias("audited")))
+    status = (F.when(F.col("audited") == F.col("changes"), F.lit("complete"))
+              .when(F.col("audited") == 0, F.lit("missing")).otherwise(F.lit("partial")))
+    return counts.select("source", "day", "changes", "audited",
+                         (F.col("changes") - F.col("audited")).alias("unaudited"),
+                         status.alias("status"))

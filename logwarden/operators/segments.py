@@ -191,3 +191,20 @@ def poll_observations(log: DataFrame, files: DataFrame, poll_time) -> DataFrame:
             .select("source", ntz(poll_time).alias("poll_time"),
                     F.lit(200).cast("int").alias("status_code"), "watermark", "border_file",
                     "newest_file"))
+
+
+def archive_backlog(log: DataFrame, files: DataFrame) -> DataFrame:
+    """Per source with sealed segments still on disk: how many, their bytes and the oldest.
+
+    ``backlog_s`` is how far the oldest waiting segment trails the border, a
+    measure of how long archiving has not run or failed for the source.
+    """
+    border = file_border(log).filter(F.col("border_time").isNotNull())
+    segs = data_segments(files).filter(F.col("valid"))
+    sealed = (segs.join(border.select("source", "border_time"), "source")
+              .filter(F.col("segment_time") < F.col("border_time")))
+    return (sealed.groupBy("source")
+            .agg(F.count(F.lit(1)).alias("segments"), F.sum("length").alias("bytes"),
+                 F.min("segment_time").alias("oldest_time"), F.first("border_time").alias("border_time"))
+            .withColumn("backlog_s", seconds_between("oldest_time", "border_time"))
+            .select("source", "segments", "bytes", "oldest_time", "border_time", "backlog_s"))

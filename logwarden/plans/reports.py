@@ -89,6 +89,14 @@ def history_missing_days(spark: SparkSession, root: str, as_of: datetime | None
     return activity.history_missing_days(t.event_log(spark), t.history(spark), day)
 
 
+def audit_coverage_daily(spark: SparkSession, root: str, as_of: datetime | None = None,
+                         offset_s: int = 0) -> DataFrame:
+    """Per source and day up to the audited day: changes, audited changes and status."""
+    t = Tables(root)
+    day = audit_day(resolve_as_of(spark, as_of), offset_s)
+    return activity.audit_coverage_daily(t.event_log(spark), t.history(spark), day)
+
+
 # --- activity --------------------------------------------------------------------------
 
 
@@ -195,6 +203,12 @@ def archive_manifest(spark: SparkSession, root: str) -> DataFrame:
     return segments.archive_manifest(segments.sealed_segments(t.event_log(spark), files), files)
 
 
+def archive_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Per source: sealed segments still waiting on disk for archiving."""
+    t = Tables(root)
+    return segments.archive_backlog(t.event_log(spark), t.log_files(spark))
+
+
 def orphan_index_files(spark: SparkSession, root: str) -> DataFrame:
     """Index files whose data segment is gone."""
     return segments.orphan_index_files(Tables(root).log_files(spark))
