@@ -76,3 +76,9 @@ def strictly_within(ts: Column | str, lo: datetime, hi: datetime) -> Column:
     """``lo < ts < hi`` with literal bounds."""
     ts = F.col(ts) if isinstance(ts, str) else ts
     return (ts > ntz(lo)) & (ts < ntz(hi))
+
+
+def shift_time(ts: Column | str, unit: str, n: int) -> Column:
+    """``ts`` moved by ``n`` units (``DAY``, ``HOUR``, ``SECOND``...), staying wall-clock."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_add(unit, F.lit(n), ts)

@@ -28,12 +28,21 @@ class AuditFailed(RuntimeError):
 
 def maintenance_cycle(spark: SparkSession, root: str, archive_dir: str,
                       as_of: datetime | None = None, depth_days: int = 20,
-                      offset_s: int = 0, remove_archived: bool = True) -> DataFrame:
-    """Runs one maintenance pass over every source; returns (source, step, rows)."""
+                      offset_s: int = 0, remove_archived: bool = True,
+                      rollover: bool = False) -> DataFrame:
+    """Runs one maintenance pass over every source; returns (source, step, rows).
+
+    With ``rollover`` the archive step takes every segment older than the newest
+    file on disk of lagging sources (removing only fully loaded ones) instead of
+    the sealed segments; retention still measures from the loaded border.
+    """
     t = Tables(root)
     as_of = resolve_as_of(spark, as_of)
     sources = materialize(t.event_log(spark).select("source").distinct(), "cycle-sources")
-    archived = archiving.segment_archiving(spark, root, archive_dir, remove=remove_archived)
+    if rollover:
+        archived = archiving.rollover_archiving(spark, root, archive_dir, remove=remove_archived)
+    else:
+        archived = archiving.segment_archiving(spark, root, archive_dir, remove=remove_archived)
     parts = [archived.filter(F.col("status") == F.lit("ok")).groupBy("source")
              .agg(F.count(F.lit(1)).alias("rows")).withColumn("step", F.lit("archive"))]
     if depth_days > 0:

@@ -161,3 +161,13 @@ def test_poll_collection_appends_once(spark, staged):
     assert all(o.border_file and not o.border_file.endswith("\n") for o in obs)
     polling.poll_collection(spark, staged.root, AS_OF)
     assert staged.polls(spark).count() == before + 3
+
+
+def test_coverage_is_complete_for_a_day_the_audit_wrote(spark, staged):
+    from logwarden.plans import reports
+
+    appended = audit_jobs.daily_change_audit(spark, staged.root, AS_OF)
+    sources = {r.source for r in appended.select("source").distinct().collect()}
+    cover = reports.audit_coverage_daily(spark, staged.root, AS_OF) \
+        .filter(F.col("day") == F.lit("2025-12-16").cast("date")).collect()
+    assert sources and {r.source for r in cover if r.status == "complete"} == sources
