@@ -171,3 +171,15 @@ def test_coverage_is_complete_for_a_day_the_audit_wrote(spark, staged):
     cover = reports.audit_coverage_daily(spark, staged.root, AS_OF) \
         .filter(F.col("day") == F.lit("2025-12-16").cast("date")).collect()
     assert sources and {r.source for r in cover if r.status == "complete"} == sources
+
+
+def test_approximate_distinct_users_within_five_percent(spark, sf01):
+    from logwarden.plans import reports
+
+    approx = {(r.source, r.event_date): r.users
+              for r in reports.daily_distinct_users_approx(spark, sf01).collect()}
+    log = read_event_log(spark, os.path.join(sf01, "event_log.parquet"))
+    exact = {(r.source, r.d): r.n for r in log.groupBy("source", F.to_date("event_time").alias("d"))
+             .agg(F.countDistinct("user_name").alias("n")).collect()}
+    assert approx.keys() == exact.keys()
+    assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
