@@ -98,10 +98,11 @@ def event_log_ingest(spark: SparkSession, inputs: list[str], table_path: str) ->
     """
     files = _expand(spark, inputs)
     manifest_path = f"{table_path.rstrip('/')}/{MANIFEST}"
-    done: set[str] = set()
-    if path_exists(spark, manifest_path):
-        done = {r["path"] for r in spark.read.parquet(manifest_path).select("path").collect()}
-    todo = [f for f in files if f not in done]
+    todo = files
+    if files and path_exists(spark, manifest_path):
+        batch = spark.createDataFrame([(f,) for f in files], "path string")
+        loaded = spark.read.schema("path string").parquet(manifest_path)
+        todo = sorted(r["path"] for r in batch.join(loaded, "path", "left_anti").collect())
     accepted = []
     if todo:
         for row in check_event_log_files(spark, todo).collect():
