@@ -54,3 +54,11 @@ def retention_cutoff(border_time: Column | str, depth_days: int) -> Column:
     border_time = _col(border_time)
     return F.concat(F.date_format(F.date_sub(F.to_date(border_time), depth_days), "yyyyMMdd"),
                     F.lit(CUTOFF_SUFFIX))
+
+
+def segment_names(source: Column | str, name: Column | str) -> Column:
+    """Struct of a segment's ``stem``, its ``index_name`` (``<stem>.lgx``) and ``archive_name``."""
+    source = _col(source)
+    stem = segment_stem(name)
+    return F.struct(stem.alias("stem"), F.concat(stem, F.lit(".lgx")).alias("index_name"),
+                    F.concat(source, F.lit("_"), stem, F.lit(".zip")).alias("archive_name"))

@@ -82,3 +82,8 @@ def shift_time(ts: Column | str, unit: str, n: int) -> Column:
     """``ts`` moved by ``n`` units (``DAY``, ``HOUR``, ``SECOND``...), staying wall-clock."""
     ts = F.col(ts) if isinstance(ts, str) else ts
     return F.timestamp_add(unit, F.lit(n), ts)
+
+
+def shifted_now(as_of: datetime, offset_s: int = 0) -> Column:
+    """The job clock plus the audit offset, as a literal (row times are never shifted)."""
+    return ntz(as_of + timedelta(seconds=offset_s))

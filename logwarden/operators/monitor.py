@@ -191,6 +191,12 @@ def availability_text(level: Column) -> Column:
                                        F.col("source"), F.col("status_code"))))
 
 
+def alert_text(kind: Column, level: Column, wait_s: int = 60, max_restarts: int = 5) -> Column:
+    """Text of any alert: stall texts quote the stall minutes, availability texts the status."""
+    return (F.when(kind == F.lit("stall"), stall_text(level, stall_minutes(wait_s, max_restarts)))
+            .otherwise(availability_text(level)))
+
+
 def stall_alerts(polls: DataFrame, wait_s: int = 60, max_restarts: int = 5) -> DataFrame:
     """One PROBLEM when a stall outlasts every restart, one OK when data then resumes."""
     marked = marked_polls(polls)

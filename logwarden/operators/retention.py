@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logwarden.config import CUTOFF_SUFFIX
 from logwarden.functions.names import retention_cutoff
 from logwarden.operators.segments import file_border
 from logwarden.schema import EVENT_LOG_COLUMNS
@@ -101,3 +102,30 @@ def retention_counts(log: DataFrame, depth_days: int = 20,
 
 __all__ = ["EVENT_LOG_COLUMNS", "apply_retention", "expired_rows", "retention_counts",
            "retention_cutoffs", "retention_preview", "retention_survivors"]
+
+
+def retention_forecast(log: DataFrame, depth_days: int = 20, days: int = 7) -> DataFrame:
+    """Per source and day ahead: rows retention deletes on that day if the border moves daily.
+
+    Day 0 is what the current cutoff already expires; day ``k`` (1 to ``days``)
+    adds the rows whose segment name sorts before the cutoff ``k`` days later but
+    not before the one of day ``k - 1``, so each row is counted once, on the day
+    it goes.  Computed from the per-segment row counts, one narrow scan of the log.
+    """
+    segs = segment_row_counts(log).groupBy("source", "file_name").agg(F.sum("rows").alias("rows"))
+    border = file_border(segs).filter(F.col("border_time").isNotNull())
+    base = F.date_sub(F.to_date("border_time"), depth_days)
+
+    def cutoff_after(k: Column) -> Column:
+        return F.concat(F.date_format(F.date_add(base, k), "yyyyMMdd"), F.lit(CUTOFF_SUFFIX))
+
+    k = F.col("day_ahead")
+    cut = (border.select("source", "border_time",
+                         F.explode(F.sequence(F.lit(0), F.lit(days))).alias("day_ahead"))
+           .select("source", "day_ahead", cutoff_after(k).alias("_hi"),
+                   F.when(k == 0, F.lit("")).otherwise(cutoff_after(k - 1)).alias("_lo")))
+    cut = bounded_broadcast(cut, "retention-forecast")
+    hit = segs.join(cut, "source").filter((F.col("file_name") >= F.col("_lo"))
+                                          & (F.col("file_name") < F.col("_hi")))
+    return (hit.groupBy("source", "day_ahead").agg(F.sum("rows").cast("bigint").alias("rows"))
+            .select("source", F.col("day_ahead").cast("int"), "rows"))

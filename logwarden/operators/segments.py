@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwarden.config import CATALOGUE_FILE
-from logwarden.functions.names import (is_valid_segment_name, segment_stem, segment_time,
-                                       segment_time_or_sentinel)
+from logwarden.functions.names import (is_valid_segment_name, segment_names, segment_stem,
+                                       segment_time, segment_time_or_sentinel)
 from logwarden.functions.times import seconds_between
 
 
@@ -107,8 +107,7 @@ def archive_manifest(segments: DataFrame, files: DataFrame) -> DataFrame:
     manifest = with_index.join(catalogue, "source", "left")
     members = F.array_compact(F.array(F.col("_index"), F.col("name"), F.col("_catalogue")))
     return manifest.select("source", F.col("name").alias("segment"),
-                           F.concat(F.col("source"), F.lit("_"), F.col("_stem"), F.lit(".zip"))
-                           .alias("archive_name"),
+                           segment_names("source", "name")["archive_name"].alias("archive_name"),
                            members.alias("members"))
 
 

@@ -258,6 +258,12 @@ def retention_preview(spark: SparkSession, root: str, depth_days: int = 20) -> D
     return retention.retention_preview(Tables(root).event_log(spark), depth_days)
 
 
+def retention_forecast(spark: SparkSession, root: str, depth_days: int = 20,
+                       days: int = 7) -> DataFrame:
+    """Per source and day ahead, rows retention deletes if the border moves a day a day."""
+    return retention.retention_forecast(Tables(root).event_log(spark), depth_days, days)
+
+
 def _rules(spark: SparkSession, t: Tables) -> list[purge.Rule]:
     return purge.load_rules(spark, t.purge_rules(spark))
 

@@ -128,3 +128,13 @@ def _days(lo: datetime, hi: datetime):
 def with_event_month(df: DataFrame) -> DataFrame:
     """Adds the ``event_month`` partition key."""
     return df.withColumn("event_month", month_key("event_time"))
+
+
+def scan_event_log(spark: SparkSession, table: str, streaming: bool = False) -> DataFrame:
+    """The event log as a table or a stream (same as ``read_event_log``)."""
+    return read_event_log(spark, table, streaming=streaming)
+
+
+def scan_history(spark: SparkSession, table: str, day: datetime | None = None) -> DataFrame:
+    """The audit history, optionally one day of it (same as ``read_history``)."""
+    return read_history(spark, table, day)

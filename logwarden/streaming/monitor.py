@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from logwarden.config import STATUS_OK
-from logwarden.operators.monitor import availability_text, poll_lagging, stall_minutes, stall_text
+from logwarden.operators.monitor import alert_text, poll_lagging
 from logwarden.operators.stall import StallState, walk_stall
 from logwarden.sources.storage import path_exists
 from logwarden.sources.tables import read_polls
@@ -124,10 +124,8 @@ def monitor_records(polls_stream: DataFrame, wait_s: int = 60, max_restarts: int
         GroupStateTimeout.NoTimeout)
 
 
-def _alerts(records: DataFrame, minutes: int) -> DataFrame:
-    level = F.col("level")
-    text = F.when(F.col("kind") == F.lit("stall"), stall_text(level, minutes)) \
-        .otherwise(availability_text(level))
+def _alerts(records: DataFrame, wait_s: int, max_restarts: int) -> DataFrame:
+    text = alert_text(F.col("kind"), F.col("level"), wait_s, max_restarts)
     return (records.filter(F.col("record") == F.lit("alert"))
             .select("source", "poll_time", "kind", "level", "stalled_s", text.alias("text")))
 
@@ -144,11 +142,10 @@ def start_freshness_monitor(spark: SparkSession, polls_path: str, out_dir: str,
     options = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
     polls = read_polls(spark, polls_path, streaming=True, **options)
     records = monitor_records(polls, wait_s, max_restarts)
-    minutes = stall_minutes(wait_s, max_restarts)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        write_batch(_alerts(batch, minutes), f"{out_dir}/alerts", batch_id)
+        write_batch(_alerts(batch, wait_s, max_restarts), f"{out_dir}/alerts", batch_id)
         write_batch(_decisions(batch), f"{out_dir}/decisions", batch_id)
         batch.unpersist()
 
