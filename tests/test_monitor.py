@@ -1,10 +1,11 @@
-"""The monitor's batch and streaming operators against a poll-by-poll reference walk."""
+"""The monitor's batch and streaming operators against a straightforward poll-by-poll walk."""
 
 from __future__ import annotations
 
 import os
 from datetime import datetime, timedelta
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -15,7 +16,7 @@ from logwarden.streaming import monitor as stream_monitor
 WAIT, MAX = 60, 5
 
 
-def reference_walk(polls: pd.DataFrame, wait_s: int = WAIT, max_restarts: int = MAX):
+def poll_by_poll_walk(polls: pd.DataFrame, wait_s: int = WAIT, max_restarts: int = MAX):
     """Straightforward per-poll state machine, one source at a time."""
     restarts, problems, oks, escalations, states = [], [], [], [], {}
     polls = polls.drop_duplicates(["source", "poll_time"])
@@ -54,11 +55,11 @@ def _py(ts):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_batch_operators_match_reference(spark, folder):
+def test_batch_operators_match_the_poll_by_poll_walk(spark, folder):
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder, "polls.parquet")
     polls = read_polls(spark, path)
     pdf = pd.read_parquet(path)
-    restarts, problems, oks, escalations, states = reference_walk(pdf)
+    restarts, problems, oks, escalations, states = poll_by_poll_walk(pdf)
 
     got = {(r.source, r.poll_time, r.restart_no) for r in monitor.restart_decisions(polls).collect()}
     assert got == {(s, _py(t), k) for s, t, k in restarts}
@@ -169,3 +170,36 @@ def test_stream_equals_batch_across_a_restart(spark, sf01, workdir):
     decisions = stream_monitor.decisions_table(spark, out)
     actions = monitor.monitor_actions(src)
     assert decisions.exceptAll(actions).count() == 0 and actions.exceptAll(decisions).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_lag_quantiles_are_within_rank_tolerance(spark, folder):
+    import math
+
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder, "polls.parquet")
+    pdf = pd.read_parquet(path).drop_duplicates(["source", "poll_time"])
+    pdf = pdf[(pdf.status_code == 200) & pdf.watermark.notna()].copy()
+    pdf["lag"] = (pdf.poll_time - pdf.watermark).dt.total_seconds().astype("int64")
+    pdf["day"] = pdf.poll_time.dt.date
+    got = {(r.source, r.day): r for r in monitor.freshness_lag_quantiles(read_polls(spark, path)).collect()}
+    assert len(got) == pdf.groupby(["source", "day"]).ngroups
+    for (source, day), g in pdf.groupby(["source", "day"]):
+        r = got[(source, day)]
+        lags = np.sort(g.lag.to_numpy())
+        n = len(lags)
+        assert r.polls == n and r.max_lag_s == lags[-1]
+        for q, value in ((0.5, r.p50_s), (0.95, r.p95_s)):
+            target = math.ceil(q * n)
+            ranks = np.nonzero(lags == value)[0] + 1
+            assert ranks.size and min(abs(ranks - target)) <= 0.01 * n + 1e-9
+
+
+def test_alert_digest_counts_every_alert(spark, sf01):
+    polls = read_polls(spark, os.path.join(sf01, "polls.parquet"))
+    alerts = monitor.freshness_alerts(polls).collect()
+    digest = monitor.alert_digest_daily(polls).collect()
+    assert sum(d.alerts for d in digest) == len(alerts)
+    from collections import Counter
+
+    want = Counter((a.source, a.poll_time.date(), a.kind, a.level) for a in alerts)
+    assert {(d.source, d.day, d.kind, d.level): d.alerts for d in digest} == dict(want)
