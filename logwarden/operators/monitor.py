@@ -5,39 +5,37 @@ time loaded (the *watermark*) and the greatest loaded segment name.  From the
 series the monitor derives stall runs, exporter restarts, escalations
 (restart or roll over to the newest file), stall and availability alerts.
 
-Plan shape: polls are de-duplicated on (source, poll_time) and every
-sequential question is a window partitioned by source and ordered by time.
-A source produces at most one poll per polling interval, so a window
-partition grows with elapsed time, never with log volume.  The stall state
-machine is only walked for stall runs long enough to hold a decision; those
-runs are shuffled by (source, run) so that one source's stalls spread over
-tasks, and each is walked in ``applyInPandas`` with a binary search per
-waiting period.
+Plan shape: polls are de-duplicated on (source, poll_time).  Sequential
+questions (previous watermark, run numbers, polls since the last change) are
+windows partitioned by (source, day) whose values are carried across days
+through a small per-day table (``operators.sequence``), so no task ever holds
+more than one day of one source.  Per-run questions are grouped aggregates.
+The stall state machine is only walked for runs long enough to hold a
+decision; those runs are shuffled by (source, run) so that one source's
+stalls spread over tasks, and each is walked in ``applyInPandas`` with a
+binary search per waiting period.  A run's polls are bounded by the stall's
+duration divided by the polling interval, not by log volume.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.config import STATUS_OK
 from logwarden.functions.names import segment_time
 from logwarden.functions.times import seconds_between
+from logwarden.operators.sequence import previous_values, running_counts, with_day
 from logwarden.operators.stall import StallState, walk_stall
 
-_RUNNING = (Window.unboundedPreceding, Window.currentRow)
 
 WALK_SCHEMA = ("source string, run_id long, poll_time timestamp_ntz, action string, "
                "restart_no int, problem boolean, waiting boolean, since timestamp_ntz, "
                "restarts int, alerted boolean")
 
 
-def _by_source() -> Window:
-    return Window.partitionBy("source").orderBy("poll_time")
-
-
 def clean_polls(polls: DataFrame) -> DataFrame:
     """Polls with repeated (source, poll_time) rows counted once."""
     return polls.dropDuplicates(["source", "poll_time"])
@@ -53,15 +51,14 @@ def marked_polls(polls: DataFrame) -> DataFrame:
 
     ``run_id`` numbers a source's watermark changes; ``n`` counts the polls since the
     run's changing poll (0 at the change).  Failed polls neither count nor reset.
+    The scans are split by (source, day); see ``operators.sequence``.
     """
-    w = _by_source()
-    first = F.lag("poll_time").over(w).isNull()
-    change = first | ~F.col("watermark").eqNullSafe(F.lag("watermark").over(w))
-    marked = successful_polls(polls).withColumn("change", change)
-    marked = marked.withColumn("run_id", F.sum(F.col("change").cast("long"))
-                               .over(w.rowsBetween(*_RUNNING)))
-    run = Window.partitionBy("source", "run_id").orderBy("poll_time")
-    return marked.withColumn("n", (F.row_number().over(run) - 1).cast("long"))
+    ok = with_day(successful_polls(polls), "poll_time")
+    prev = previous_values(ok, ["watermark"])
+    change = ~F.col("_has_prev") | ~F.col("watermark").eqNullSafe(F.col("_prev_watermark"))
+    counted = running_counts(prev.withColumn("change", change), "change")
+    return counted.select(*polls.columns, "change", F.col("_run").alias("run_id"),
+                          F.col("_since").alias("n"))
 
 
 def stall_runs(polls: DataFrame) -> DataFrame:
@@ -71,12 +68,11 @@ def stall_runs(polls: DataFrame) -> DataFrame:
 
 def border_advances(polls: DataFrame) -> DataFrame:
     """Successful polls where the parsed border first appears or differs from the last one."""
-    w = _by_source()
-    ok = successful_polls(polls).withColumn("border_time", segment_time("border_file"))
-    first = F.lag("poll_time").over(w).isNull()
-    moved = ~F.col("border_time").eqNullSafe(F.lag("border_time").over(w))
-    return (ok.withColumn("_advance", first | moved).filter(F.col("_advance"))
-            .select("source", "poll_time", "border_time"))
+    ok = with_day(successful_polls(polls).withColumn("border_time", segment_time("border_file")),
+                  "poll_time")
+    prev = previous_values(ok, ["border_time"])
+    moved = ~F.col("_has_prev") | ~F.col("border_time").eqNullSafe(F.col("_prev_border_time"))
+    return prev.filter(moved).select("source", "poll_time", "border_time")
 
 
 def _walk_runs(wait_s: int, max_restarts: int):
@@ -119,13 +115,13 @@ def stall_decisions(polls: DataFrame, wait_s: int = 60, max_restarts: int = 5,
     least ``wait_s`` after the run's second poll.
     """
     marked = marked_polls(polls) if marked is None else marked
-    run = Window.partitionBy("source", "run_id")
-    second = F.min(F.when(F.col("n") == 1, F.col("poll_time"))).over(run)
-    candidates = (marked.withColumn("_second", second)
-                  .withColumn("_last", F.max("poll_time").over(run))
-                  .filter(F.col("_second").isNotNull()
-                          & (seconds_between("_second", "_last") >= F.lit(wait_s)))
-                  .select("source", "run_id", "poll_time"))
+    runs = (marked.groupBy("source", "run_id")
+            .agg(F.min(F.when(F.col("n") == 1, F.col("poll_time"))).alias("_second"),
+                 F.max("poll_time").alias("_last")))
+    long_runs = (runs.filter(F.col("_second").isNotNull()
+                             & (seconds_between("_second", "_last") >= F.lit(wait_s)))
+                 .select("source", "run_id"))
+    candidates = marked.join(long_runs, ["source", "run_id"]).select("source", "run_id", "poll_time")
     walked = (candidates.repartition("source", "run_id")
               .groupBy("source", "run_id")
               .applyInPandas(_walk_runs(wait_s, max_restarts), WALK_SCHEMA))
@@ -221,11 +217,11 @@ def stall_alerts(polls: DataFrame, wait_s: int = 60, max_restarts: int = 5) -> D
 
 def availability_alerts(polls: DataFrame) -> DataFrame:
     """PROBLEM when a source's replies stop succeeding, OK when they succeed again."""
-    w = _by_source()
     ok = F.col("status_code") == F.lit(STATUS_OK)
-    flagged = clean_polls(polls).withColumn("_ok", ok)
-    changed = (flagged.withColumn("_flip", F.col("_ok") != F.lag("_ok", 1, True).over(w))
-               .filter(F.col("_flip")))
+    flagged = with_day(clean_polls(polls).withColumn("_ok", ok), "poll_time")
+    prev = previous_values(flagged, ["_ok"])
+    prev_ok = F.when(F.col("_has_prev"), F.col("_prev__ok")).otherwise(F.lit(True))
+    changed = prev.filter(F.col("_ok") != prev_ok)
     level = F.when(F.col("_ok"), F.lit("OK")).otherwise(F.lit("PROBLEM"))
     return changed.select("source", "poll_time", F.lit("availability").alias("kind"),
                           level.alias("level"), F.lit(None).cast("bigint").alias("stalled_s"),
@@ -248,8 +244,8 @@ def monitor_state_snapshot(polls: DataFrame, wait_s: int = 60,
                            max_restarts: int = 5) -> DataFrame:
     """Per source, the monitor's state after its last poll, enough to resume it."""
     marked = marked_polls(polls)
-    last_run = marked.withColumn("_last", F.max("run_id").over(Window.partitionBy("source")))
-    walked = (last_run.filter(F.col("run_id") == F.col("_last"))
+    last_runs = marked.groupBy("source").agg(F.max("run_id").alias("run_id"))
+    walked = (marked.join(last_runs, ["source", "run_id"])
               .select("source", "run_id", "poll_time")
               .groupBy("source", "run_id")
               .applyInPandas(_walk_runs(wait_s, max_restarts), WALK_SCHEMA)
@@ -281,17 +277,21 @@ def stall_episodes(polls: DataFrame) -> DataFrame:
 
 
 def outage_episodes(polls: DataFrame) -> DataFrame:
-    """Each maximal stretch of failed polls, with the next successful poll (if any)."""
+    """Each maximal stretch of failed polls, with the next successful poll (if any).
+
+    Failed polls after the same number of successes form one outage; the success
+    that raises that number by one is the recovery.
+    """
     ok = F.col("status_code") == F.lit(STATUS_OK)
-    w = _by_source()
-    back = Window.partitionBy("source").orderBy(F.col("poll_time").desc()).rowsBetween(*_RUNNING)
-    flagged = (clean_polls(polls).withColumn("_ok", ok)
-               .withColumn("_grp", F.sum(F.col("_ok").cast("long")).over(w.rowsBetween(*_RUNNING)))
-               .withColumn("_next_ok", F.min(F.when(F.col("_ok"), F.col("poll_time"))).over(back)))
-    return (flagged.filter(~F.col("_ok")).groupBy("source", "_grp")
-            .agg(F.min("poll_time").alias("start_time"), F.max("poll_time").alias("end_time"),
-                 F.count(F.lit(1)).alias("polls"), F.min("_next_ok").alias("recovered_time"))
-            .drop("_grp"))
+    counted = running_counts(with_day(clean_polls(polls).withColumn("_ok", ok), "poll_time"), "_ok")
+    outages = (counted.filter(~F.col("_ok")).groupBy("source", "_run")
+               .agg(F.min("poll_time").alias("start_time"), F.max("poll_time").alias("end_time"),
+                    F.count(F.lit(1)).alias("polls")))
+    recoveries = (counted.filter(F.col("_ok"))
+                  .select("source", (F.col("_run") - 1).alias("_run"),
+                          F.col("poll_time").alias("recovered_time")))
+    return (outages.join(recoveries, ["source", "_run"], "left")
+            .select("source", "start_time", "end_time", "polls", "recovered_time"))
 
 
 def poll_availability_daily(polls: DataFrame) -> DataFrame:
