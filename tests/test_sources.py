@@ -53,3 +53,25 @@ def test_reader_applies_the_fixed_schema_and_keeps_partitions(spark, sf01, workd
         .partitionBy("event_date").parquet(f"{workdir}/log")
     stored = read_event_log(spark, f"{workdir}/log")
     assert stored.columns[-1] == "event_date" and stored.count() == 50
+
+
+def test_archives_from_folder_paths_stream_bytes_from_disk(spark, workdir):
+    import zipfile
+
+    from logwarden.operators import archive
+
+    a = _folder(f"{workdir}/logs", {"20240101000000.lgp": b"one" * 1000, "20240101000000.lgx": b"ix",
+                                    "20240102000000.lgp": b"two", "1Cv8.lgf": b"cat"})
+    listing = list_segments(spark, {"main": a})
+    manifest = spark.createDataFrame(
+        [("main", "20240101000000.lgp", "main_20240101000000.zip",
+          ["20240101000000.lgx", "20240101000000.lgp", "1Cv8.lgf"]),
+         ("main", "20240102000000.lgp", "main_20240102000000.zip",
+          ["20240102000000.lgp", "missing.lgx"])],
+        "source string, segment string, archive_name string, members array<string>")
+    out = {r.segment: r for r in archive.write_archives(manifest, listing, f"{workdir}/zips").collect()}
+    assert out["20240101000000.lgp"].status == "ok"
+    assert out["20240102000000.lgp"].status == "failed"
+    with zipfile.ZipFile(f"{workdir}/zips/main_20240101000000.zip") as zf:
+        assert zf.read("20240101000000.lgp") == b"one" * 1000 and zf.read("1Cv8.lgf") == b"cat"
+    assert not os.path.exists(f"{workdir}/zips/main_20240102000000.zip")
