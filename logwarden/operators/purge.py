@@ -167,3 +167,23 @@ def purge_counts(log: DataFrame, rules: list[Rule], as_of: datetime) -> DataFram
             .select("source", "rows_before",
                     F.coalesce("rows_deleted", F.lit(0)).cast("bigint").alias("rows_deleted"))
             .withColumn("rows_after", F.col("rows_before") - F.col("rows_deleted")))
+
+
+def purge_rule_impact_daily(spark: SparkSession, log: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Per applied rule, source and day of the whole log: the rows the rule alone would match.
+
+    Lets rule authors see what a rule would have deleted on every past day, not
+    only yesterday.  All applied rules are counted in one pass over the log,
+    grouped by (source, day) with partial aggregation, then unpivoted.
+    """
+    applied = [r for r in rules if r.applied]
+    schema = "rule_id bigint, source string, event_date date, matched bigint"
+    if not applied:
+        return spark.createDataFrame([], schema)
+    aggs = [F.count(F.when(rule_hit(r), 1)).alias(f"r{r.rule_id}") for r in applied]
+    per_day = log.groupBy("source", F.to_date("event_time").alias("event_date")).agg(*aggs)
+    long = per_day.unpivot(["source", "event_date"], [f"r{r.rule_id}" for r in applied],
+                           "rule", "matched")
+    return (long.filter(F.col("matched") > 0)
+            .select(F.substring("rule", 2, 64).cast("bigint").alias("rule_id"), "source",
+                    "event_date", F.col("matched").cast("bigint")))

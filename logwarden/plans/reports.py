@@ -281,6 +281,12 @@ def purge_rule_check(spark: SparkSession, root: str, as_of: datetime | None = No
                                   resolve_as_of(spark, as_of))
 
 
+def purge_rule_impact_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per applied rule, source and day: the log rows the rule alone would match."""
+    t = Tables(root)
+    return purge.purge_rule_impact_daily(spark, t.event_log(spark), _rules(spark, t))
+
+
 def purge_survivors(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
     """The log after the purge rules."""
     t = Tables(root)
