@@ -20,7 +20,7 @@ from logwarden.operators import audit
 from logwarden.plans.layout import Tables, resolve_as_of
 from logwarden.schema import HISTORY_COLUMNS
 from logwarden.sources.history import append_history, cluster_by_time, create_history
-from logwarden.sources.storage import materialize, overwrite_partitions
+from logwarden.sources.storage import bounded_broadcast, materialize, overwrite_partitions
 from logwarden.sources.tables import day_filter, read_history
 
 
@@ -82,10 +82,12 @@ def backfill_rows(log: DataFrame, history: DataFrame, first: datetime, last: dat
             .filter((F.col("event") == F.lit(AUTH_EVENT)) & (F.length("data") > 0))
             .select("source", "user_name", F.col("data").alias("_identity"),
                     F.to_date("event_time").alias("_seen")).distinct())
-    ids = (auth.withColumn("_day", F.explode(F.array(F.col("_seen"), F.date_add("_seen", 1))))
-           .select("source", "user_name", "_day", "_identity").distinct())
-    audited = (day_filter(history, first, end)
-               .select("source", F.to_date("event_time").alias("_day")).distinct())
+    ids = bounded_broadcast(
+        auth.withColumn("_day", F.explode(F.array(F.col("_seen"), F.date_add("_seen", 1))))
+        .select("source", "user_name", "_day", "_identity").distinct(), "backfill-identities")
+    audited = bounded_broadcast(day_filter(history, first, end)
+                                .select("source", F.to_date("event_time").alias("_day")).distinct(),
+                                "backfill-audited-days")
     rows = (changes.join(audited, ["source", "_day"], "left_anti")
             .join(ids, ["source", "user_name", "_day"], "left")
             .withColumn("user_ad", F.coalesce("_identity", F.lit("")))
