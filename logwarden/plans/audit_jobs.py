@@ -9,6 +9,7 @@ harmless; a day that was written wrongly or partly is rebuilt with
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from logwarden.sources.history import append_history, cluster_by_time, create_hi
 from logwarden.sources.storage import bounded_broadcast, materialize, overwrite_partitions
 from logwarden.sources.tables import day_filter, read_history
 
+log = logging.getLogger(__name__)
+
 
 def daily_change_audit(spark: SparkSession, root: str, as_of: datetime | None = None,
                        offset_s: int = 0) -> DataFrame:
@@ -125,6 +128,8 @@ def history_layout_rewrite(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(root)
     history = read_history(spark, t.history_path)
     copy = materialize(cluster_by_time(history), "history-layout", ["event_month"])
+    log.warning("history copy for the layout rewrite kept at %s", copy.inputFiles()[0].rsplit("/", 2)[0]
+                if copy.inputFiles() else "(empty)")
     before, after = history.count(), copy.count()
     if before != after:
         raise RuntimeError(f"history copy has {after} rows, table has {before}; table kept")
