@@ -18,6 +18,7 @@ def _row(i, t, user, event, data="", dp="", metadata=""):
 
 
 def _audit_log(spark):
+    # Made-up rows for the test: logins "a", "b" and "old" are not real identities.
     d = datetime
     rows = [
         _row(1, d(2024, 1, 27, 23, 59, 59), "u1", AUTH_EVENT, data="old"),
@@ -62,6 +63,7 @@ def test_gate_closes_a_day_the_history_has(spark):
 
 
 def _purge_log(spark):
+    # Made-up rows for the test.
     d = datetime
     rows = [
         _row(1, d(2024, 1, 29, 0, 0, 0), "u", BEGIN_EVENT),

@@ -12,6 +12,7 @@ from logwarden.sources.tables import read_event_log
 
 
 def _folder(root, files):
+    """Writes made-up segment files (their bytes are placeholders, not real log data)."""
     os.makedirs(root, exist_ok=True)
     for name, data in files.items():
         with open(os.path.join(root, name), "wb") as fh:
