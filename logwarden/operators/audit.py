@@ -103,7 +103,8 @@ def audit_snapshot(log: DataFrame, history: DataFrame, as_of: datetime,
                    offset_s: int = 0) -> DataFrame:
     """Rows the daily audit appends: gated, identity-enriched changes with ``event_month``."""
     day = audit_day(as_of, offset_s)
-    rows = snapshot_gate(changes_with_identity(log, as_of, offset_s), history, day)
+    open_changes = snapshot_gate(changes_yesterday(log, as_of, offset_s), history, day)
+    rows = audit_projection(enrich_identity(open_changes, user_identities(log, as_of, offset_s)))
     return rows.withColumn("event_month", month_key("event_time")).select(*HISTORY_COLUMNS)
 
 
