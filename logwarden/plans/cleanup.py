@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from logwarden.operators import purge, retention
 from logwarden.plans.layout import Tables, resolve_as_of
 from logwarden.sources.storage import delete_rows, materialize
+from logwarden.sources.tables import read_event_log
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +31,7 @@ def retention_cleanup(spark: SparkSession, root: str, depth_days: int = 20) -> D
     come from it.  Only the damaged partitions are then read in full and rewritten.
     """
     t = Tables(root)
-    table = t.event_log(spark)
+    table = read_event_log(spark, t.event_log_path, keep_extra=True)
     segs = materialize(retention.segment_row_counts(table), "retention-segments")
     cutoffs = retention.retention_cutoffs(segs, depth_days)
     counts = retention.retention_counts(table, depth_days, cutoffs, segs)
@@ -57,7 +58,7 @@ def purge_rule_cleanup(spark: SparkSession, root: str, as_of: datetime | None =
     for r in rules:
         if r.enabled and not r.valid:
             log.warning("purge rule %s skipped: %s", r.rule_id, r.error)
-    table = t.event_log(spark)
+    table = read_event_log(spark, t.event_log_path, keep_extra=True)
     counts = materialize(purge.purge_counts(table, rules, as_of), "purge-counts")
     lo, hi = purge.purge_bounds(as_of)
     scope = table.filter((F.col("event_date") >= F.lit(lo.date()))

@@ -55,13 +55,29 @@ def _stream(spark: SparkSession, schema: StructType, path: str, **options) -> Da
 
 
 def read_event_log(spark: SparkSession, path: str, streaming: bool = False,
-                   **stream_options) -> DataFrame:
-    """The event log with its thirteen fixed columns (plus ``event_date`` when partitioned)."""
+                   keep_extra: bool = False, **stream_options) -> DataFrame:
+    """The event log with its thirteen fixed columns (plus ``event_date`` when partitioned).
+
+    With ``keep_extra`` every further column stored in the table is kept too (the
+    fixed ones still get their fixed types); jobs that rewrite the table use it so
+    that pass-through columns survive.
+    """
     schema = EVENT_LOG_SCHEMA
     if "event_date" in _partition_columns(spark, path):
         schema = StructType(schema.fields + [StructField("event_date", DateType())])
     if streaming:
         return _stream(spark, schema, path, **stream_options)
+    if keep_extra:
+        stored = spark.read.option("mergeSchema", "true").parquet(path)
+        missing = [f.name for f in schema.fields if f.name not in stored.columns]
+        if missing:
+            raise ValueError(f"event log at {path} lacks columns {missing}")
+        extras = [c for c in stored.columns if c not in schema.fieldNames()]
+        fixed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+        if "event_date" in schema.fieldNames():
+            fixed = fixed[:-1]
+            return stored.select(*fixed, *extras, "event_date")
+        return stored.select(*fixed, *extras)
     return spark.read.schema(schema).parquet(path)
 
 

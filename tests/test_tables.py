@@ -182,3 +182,18 @@ def test_approximate_distinct_users_within_five_percent(spark, sf01):
              .agg(F.countDistinct("user_name").alias("n")).collect()}
     assert approx.keys() == exact.keys()
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_rewrites_keep_pass_through_columns(spark, sf01, workdir):
+    raw = spark.read.parquet(os.path.join(sf01, "event_log.parquet")).withColumn("note", F.lit("n"))
+    src = f"{workdir}/raw"
+    raw.write.parquet(src)
+    root = f"{workdir}/t"
+    event_log_ingest(spark, [src], Tables(root).event_log_path)
+    spark.read.parquet(os.path.join(sf01, "purge_rules.parquet")).write.parquet(
+        Tables(root).purge_rules_path)
+    cleanup.retention_cleanup(spark, root)
+    cleanup.purge_rule_cleanup(spark, root, AS_OF)
+    stored = spark.read.option("mergeSchema", "true").parquet(Tables(root).event_log_path)
+    assert "note" in stored.columns
+    assert stored.filter(F.col("note").isNull()).count() == 0
