@@ -13,6 +13,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwarden.config import Policy
+from logwarden.operators import purge
 from logwarden.plans import archiving, audit_jobs, cleanup
 from logwarden.plans.layout import Tables, resolve_as_of
 from logwarden.sources.storage import materialize
@@ -29,14 +31,20 @@ class AuditFailed(RuntimeError):
 def maintenance_cycle(spark: SparkSession, root: str, archive_dir: str,
                       as_of: datetime | None = None, depth_days: int = 20,
                       offset_s: int = 0, remove_archived: bool = True,
-                      rollover: bool = False) -> DataFrame:
+                      rollover: bool = False, policy: Policy | None = None) -> DataFrame:
     """Runs one maintenance pass over every source; returns (source, step, rows).
 
     With ``rollover`` the archive step takes every segment older than the newest
     file on disk of lagging sources (removing only fully loaded ones) instead of
     the sealed segments; retention still measures from the loaded border.
+    A ``policy`` supplies the clock, offset, depth and purge rules at once (its
+    rules replace the rules table).
     """
     t = Tables(root)
+    rules = None
+    if policy is not None:
+        as_of, offset_s, depth_days = policy.as_of, policy.offset_s, policy.depth_days
+        rules = purge.rules_from_text(spark, list(policy.rules))
     as_of = resolve_as_of(spark, as_of)
     sources = materialize(t.event_log(spark).select("source").distinct(), "cycle-sources")
     if rollover:
@@ -55,7 +63,7 @@ def maintenance_cycle(spark: SparkSession, root: str, archive_dir: str,
         kept = cleanup.retention_cleanup(spark, root, depth_days)
         parts.append(kept.select("source", F.col("rows_deleted").alias("rows"),
                                  F.lit("retention").alias("step")))
-        purged = cleanup.purge_rule_cleanup(spark, root, as_of)
+        purged = cleanup.purge_rule_cleanup(spark, root, as_of, rules)
         parts.append(purged.select("source", F.col("rows_deleted").alias("rows"),
                                    F.lit("purge").alias("step")))
     counted = parts[0].select("source", "step", "rows")

@@ -197,3 +197,20 @@ def test_rewrites_keep_pass_through_columns(spark, sf01, workdir):
     stored = spark.read.option("mergeSchema", "true").parquet(Tables(root).event_log_path)
     assert "note" in stored.columns
     assert stored.filter(F.col("note").isNull()).count() == 0
+
+
+def test_cycle_with_a_policy_uses_its_rules_and_depth_zero_stops_deletions(spark, staged, workdir):
+    from logwarden.config import Policy
+    from logwarden.plans import maintenance
+
+    before = read_event_log(spark, staged.event_log_path).count()
+    off = maintenance.maintenance_cycle(spark, staged.root, f"{workdir}/a0",
+                                        policy=Policy(as_of=AS_OF, depth_days=0))
+    steps = {(r.source, r.step): r.rows for r in off.collect()}
+    assert all(v == 0 for (s, step), v in steps.items() if step != "archive")
+    assert read_event_log(spark, staged.event_log_path).count() == before
+    on = maintenance.maintenance_cycle(spark, staged.root, f"{workdir}/a1",
+                                       policy=Policy(as_of=AS_OF, rules=("event = 'no such event'",)))
+    got = {(r.source, r.step): r.rows for r in on.collect()}
+    assert all(v == 0 for (s, step), v in got.items() if step == "purge")
+    assert sum(v for (s, step), v in got.items() if step == "retention") > 0
