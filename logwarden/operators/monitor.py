@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from logwarden.config import STATUS_OK
 from logwarden.functions.names import segment_time
 from logwarden.functions.times import seconds_between
-from logwarden.operators.sequence import previous_values, running_counts, with_day
+from logwarden.operators.sequence import (change_runs, previous_values, running_counts,
+                                          stage_series, with_day)
 from logwarden.operators.stall import StallState, walk_stall
 
 
@@ -53,12 +54,10 @@ def marked_polls(polls: DataFrame) -> DataFrame:
     run's changing poll (0 at the change).  Failed polls neither count nor reset.
     The scans are split by (source, day); see ``operators.sequence``.
     """
-    ok = with_day(successful_polls(polls), "poll_time")
-    prev = previous_values(ok, ["watermark"])
-    change = ~F.col("_has_prev") | ~F.col("watermark").eqNullSafe(F.col("_prev_watermark"))
-    counted = running_counts(prev.withColumn("change", change), "change")
-    return counted.select(*polls.columns, "change", F.col("_run").alias("run_id"),
-                          F.col("_since").alias("n"))
+    counted = change_runs(with_day(successful_polls(polls), "poll_time"), "watermark")
+    marked = counted.select(*polls.columns, "change", F.col("_run").alias("run_id"),
+                            F.col("_since").alias("n"))
+    return stage_series(marked, "marked-polls")
 
 
 def stall_runs(polls: DataFrame) -> DataFrame:

@@ -74,3 +74,66 @@ def running_counts(df: DataFrame, flag: str, key: str = "source",
             .withColumn("_run", (F.col("_koff") + F.col("_lrun")).cast("long"))
             .withColumn("_since", (F.col("_idx") - mark).cast("long"))
             .drop("_lidx", "_lrun", "_lmark", "_off", "_koff", "_mark_before"))
+
+
+def change_runs(df: DataFrame, col: str, key: str = "source", order: str = "poll_time") -> DataFrame:
+    """Adds ``change`` (first row of the key, or ``col`` differs from the previous row, nulls
+    equal), ``_idx`` (1-based position), ``_run`` (changes so far) and ``_since`` (rows since
+    the last change, 0 at it), in one pass with one per-day carry table.
+
+    Within a day everything but the day's first row is decided locally; the first
+    row compares with the previous day's last value, which the per-day table
+    carries together with the running offsets.
+    """
+    lw = _local(key, order)
+    upto = lw.rowsBetween(*_UPTO)
+    local = (df.withColumn("_lidx", F.row_number().over(lw))
+             .withColumn("_lchg", F.when(F.col("_lidx") > 1,
+                                         ~F.col(col).eqNullSafe(F.lag(col).over(lw)))))
+    local = (local.withColumn("_lrun", F.sum(F.coalesce(F.col("_lchg"), F.lit(False)).cast("long"))
+                              .over(upto))
+             .withColumn("_lmark", F.max(F.when(F.col("_lchg"), F.col("_lidx"))).over(upto)))
+    per_day = local.groupBy(key, DAY).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(F.coalesce(F.col("_lchg"), F.lit(False)).cast("long")).alias("_krest"),
+        F.max(F.when(F.col("_lchg"), F.col("_lidx"))).alias("_mrest"),
+        F.min_by(F.struct(F.col(col).alias("v")), F.col(order)).alias("_first"),
+        F.max_by(F.struct(F.col(col).alias("v")), F.col(order)).alias("_last"))
+    before = _days(key).rowsBetween(*_BEFORE)
+    carry = (per_day.withColumn("_prev_last", F.lag("_last").over(_days(key)))
+             .withColumn("_fchg", F.col("_prev_last").isNull()
+                         | ~F.col("_first")["v"].eqNullSafe(F.col("_prev_last")["v"]))
+             .withColumn("_k", F.col("_krest") + F.col("_fchg").cast("long"))
+             .withColumn("_m", F.coalesce(F.col("_mrest"), F.when(F.col("_fchg"), F.lit(1))))
+             .withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+             .withColumn("_koff", F.coalesce(F.sum("_k").over(before), F.lit(0)))
+             .withColumn("_mark_before", F.max(F.col("_off") + F.col("_m")).over(before))
+             .select(key, DAY, "_fchg", "_off", "_koff", "_mark_before"))
+    out = local.join(carry, [key, DAY])
+    first = F.col("_lidx") == 1
+    mark_local = F.coalesce(F.col("_lmark"), F.when(F.col("_fchg"), F.lit(1)))
+    mark = F.coalesce(F.col("_off") + mark_local, F.col("_mark_before"))
+    return (out.withColumn("change", F.when(first, F.col("_fchg")).otherwise(F.col("_lchg")))
+            .withColumn("_idx", (F.col("_off") + F.col("_lidx")).cast("long"))
+            .withColumn("_run", (F.col("_koff") + F.col("_lrun") + F.col("_fchg").cast("long"))
+                        .cast("long"))
+            .withColumn("_since", (F.col("_idx") - mark).cast("long"))
+            .drop("_lidx", "_lchg", "_lrun", "_lmark", "_fchg", "_off", "_koff", "_mark_before"))
+
+
+def stage_series(df: DataFrame, label: str) -> DataFrame:
+    """Writes a derived series to the shared folder once and reads it back.
+
+    Several consumers (decisions, alerts, snapshots) read the marked poll series;
+    staging it cuts the lineage so the split scans run once.  Without a shared
+    folder the frame is returned as it is.
+    """
+    from logwarden.session import new_workdir
+
+    spark = df.sparkSession
+    try:
+        path = new_workdir(spark, label)
+    except RuntimeError:
+        return df
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
