@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from logwarden.config import STATUS_OK
 from logwarden.functions.names import segment_time
-from logwarden.functions.times import seconds_between
+from logwarden.functions.times import epoch_seconds, seconds_between
 from logwarden.operators.sequence import (change_runs, previous_values, running_counts,
                                           stage_series, with_day)
 from logwarden.operators.stall import StallState, walk_stall
@@ -106,12 +106,39 @@ def _walk_runs(wait_s: int, max_restarts: int):
     return walk
 
 
+def decision_horizon(marked: DataFrame, wait_s: int, max_restarts: int) -> DataFrame:
+    """Per run: ``_horizon``, the position (``n``) by which the alert must have happened.
+
+    Each waiting period ends at the first poll ``wait_s`` after it began, so it
+    spans at most ``W + 1`` polls, where ``W`` is the most polls any window of
+    ``wait_s`` holds in the run; the alert therefore comes by position
+    ``(max_restarts + 1) * (W + 1)``, and every later poll only escalates.  ``W``
+    is bounded by the two largest neighbouring counts over fixed ``wait_s``
+    buckets (any window spans at most two of them): grouped counts and one join,
+    no window over the run.
+    """
+    width = max(int(wait_s), 1)
+    buckets = (marked.withColumn("_b", F.floor(epoch_seconds("poll_time") / F.lit(width)))
+               .groupBy("source", "run_id", "_b").agg(F.count(F.lit(1)).alias("_c")))
+    following = buckets.select("source", "run_id", (F.col("_b") - 1).alias("_b"),
+                               F.col("_c").alias("_c_next"))
+    window_max = (buckets.join(following, ["source", "run_id", "_b"], "left")
+                  .groupBy("source", "run_id")
+                  .agg(F.max(F.col("_c") + F.coalesce("_c_next", F.lit(0))).alias("_w")))
+    w = F.greatest(F.col("_w"), F.lit(1))
+    return window_max.select("source", "run_id",
+                             (F.lit(max_restarts + 1) * (w + 1)).cast("long").alias("_horizon"))
+
+
 def stall_decisions(polls: DataFrame, wait_s: int = 60, max_restarts: int = 5,
                     marked: DataFrame | None = None) -> DataFrame:
     """Restart and escalation decisions of every stall run, one row per decision.
 
-    Only runs that can hold a decision are walked: a decision needs a poll at
-    least ``wait_s`` after the run's second poll.
+    Only runs that can hold a decision are walked (a decision needs a poll at
+    least ``wait_s`` after the run's second poll), and only up to their decision
+    horizon (see ``decision_horizon``), so a walked group is bounded by the poll
+    density, not by how long a source stays stalled.  Polls past the horizon
+    are escalations.
     """
     marked = marked_polls(polls) if marked is None else marked
     runs = (marked.groupBy("source", "run_id")
@@ -120,11 +147,19 @@ def stall_decisions(polls: DataFrame, wait_s: int = 60, max_restarts: int = 5,
     long_runs = (runs.filter(F.col("_second").isNotNull()
                              & (seconds_between("_second", "_last") >= F.lit(wait_s)))
                  .select("source", "run_id"))
-    candidates = marked.join(long_runs, ["source", "run_id"]).select("source", "run_id", "poll_time")
-    walked = (candidates.repartition("source", "run_id")
+    horizon = decision_horizon(marked.join(long_runs, ["source", "run_id"]), wait_s, max_restarts)
+    candidates = marked.join(horizon, ["source", "run_id"])
+    walked = (candidates.filter(F.col("n") <= F.col("_horizon"))
+              .select("source", "run_id", "poll_time")
+              .repartition("source", "run_id")
               .groupBy("source", "run_id")
               .applyInPandas(_walk_runs(wait_s, max_restarts), WALK_SCHEMA))
-    return walked.filter(F.col("action") != F.lit("state"))
+    beyond = (candidates.filter(F.col("n") > F.col("_horizon"))
+              .select("source", "run_id", "poll_time", F.lit("escalate").alias("action"),
+                      F.lit(None).cast("int").alias("restart_no"), F.lit(False).alias("problem"),
+                      F.lit(True).alias("waiting"), F.lit(None).cast("timestamp_ntz").alias("since"),
+                      F.lit(max_restarts).cast("int").alias("restarts"), F.lit(True).alias("alerted")))
+    return walked.filter(F.col("action") != F.lit("state")).unionByName(beyond)
 
 
 def restart_decisions(polls: DataFrame, wait_s: int = 60, max_restarts: int = 5) -> DataFrame:
@@ -244,17 +279,20 @@ def monitor_state_snapshot(polls: DataFrame, wait_s: int = 60,
     """Per source, the monitor's state after its last poll, enough to resume it."""
     marked = marked_polls(polls)
     last_runs = marked.groupBy("source").agg(F.max("run_id").alias("run_id"))
-    walked = (marked.join(last_runs, ["source", "run_id"])
+    last = marked.join(last_runs, ["source", "run_id"])
+    horizon = decision_horizon(last, wait_s, max_restarts)
+    walked = (last.join(horizon, ["source", "run_id"])
+              .filter(F.col("n") <= F.col("_horizon"))
               .select("source", "run_id", "poll_time")
               .groupBy("source", "run_id")
               .applyInPandas(_walk_runs(wait_s, max_restarts), WALK_SCHEMA)
               .filter(F.col("action") == F.lit("state")))
     wm = marked.filter(F.col("change")).groupBy("source").agg(
         F.max_by("watermark", "poll_time").alias("watermark"))
-    last = clean_polls(polls).groupBy("source").agg(
+    latest = clean_polls(polls).groupBy("source").agg(
         F.max("poll_time").alias("last_poll_time"),
         F.max_by("status_code", "poll_time").alias("last_status"))
-    return (last.join(wm, "source", "left")
+    return (latest.join(wm, "source", "left")
             .join(walked.select("source", "waiting", "since", "restarts", "alerted"), "source", "left")
             .select("source", "last_poll_time", "last_status", "watermark",
                     F.coalesce("waiting", F.lit(False)).alias("waiting"),

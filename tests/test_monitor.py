@@ -203,3 +203,29 @@ def test_alert_digest_counts_every_alert(spark, sf01):
 
     want = Counter((a.source, a.poll_time.date(), a.kind, a.level) for a in alerts)
     assert {(d.source, d.day, d.kind, d.level): d.alerts for d in digest} == dict(want)
+
+
+def test_long_stalls_are_walked_only_to_their_horizon(spark):
+    # A made-up source that stalls for 3000 polls at a 10-second cadence, then resumes.
+    rows = []
+    start = datetime(2024, 1, 1)
+    for i in range(3001):
+        rows.append(("main", start + timedelta(seconds=10 * i), 200,
+                     start + timedelta(hours=1 if i < 3000 else 2), "20240101000000.lgp\n",
+                     "20240101000000.lgp"))
+    polls = spark.createDataFrame(rows, "source string, poll_time timestamp_ntz, status_code int, "
+                                  "watermark timestamp_ntz, border_file string, newest_file string")
+    restarts, problems, oks, escalations, states = poll_by_poll_walk(polls.toPandas())
+    got = {(r.source, r.poll_time, r.restart_no) for r in monitor.restart_decisions(polls).collect()}
+    assert got == {(s, _py(t), k) for s, t, k in restarts}
+    esc = {(r.source, r.poll_time) for r in monitor.rollover_decisions(polls).collect()}
+    assert esc == {(s, _py(t)) for s, t in escalations} and len(esc) > 2900
+    horizon = monitor.decision_horizon(monitor.marked_polls(polls), WAIT, MAX).collect()
+    assert all(h._horizon <= (MAX + 1) * (13 + 1) for h in horizon)
+    assert len(oks) == 1 and len(problems) == 1
+    stalled = polls.filter(polls.poll_time < start + timedelta(seconds=10 * 3000))
+    *_, states = poll_by_poll_walk(stalled.toPandas())
+    snap = monitor.monitor_state_snapshot(stalled).collect()[0]
+    waiting, since, count, alerted = states["main"]
+    assert (snap.waiting, snap.since, snap.restarts, snap.alerted) == (waiting, _py(since), count,
+                                                                      alerted)
