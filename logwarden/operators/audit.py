@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwarden.config import AUTH_EVENT, CHANGE_EVENT
@@ -137,9 +137,12 @@ def unidentified_changes(log: DataFrame, as_of: datetime, offset_s: int = 0) ->
 
 def top_change_users(log: DataFrame, as_of: datetime, offset_s: int = 0,
                      k: int = 10) -> DataFrame:
-    """Per source, the ``k`` users with the most audited-day changes (ties by name)."""
-    from pyspark.sql import Window
+    """Per source, the ``k`` users with the most audited-day changes (ties by name).
 
+    The ranking filter lets Spark keep only the top ``k`` per source within each
+    task before the shuffle, so a source's window receives at most ``k`` rows per
+    task, however many users it has.
+    """
     counts = (changes_yesterday(log, as_of, offset_s)
               .groupBy("source", "user_name").agg(F.count(F.lit(1)).alias("changes")))
     w = Window.partitionBy("source").orderBy(F.col("changes").desc(), F.col("user_name").asc())
