@@ -5,13 +5,14 @@
 
 Reports print their first rows, or are written as Parquet with ``--out``.
 Table jobs (``daily_change_audit``, ``retention_cleanup``, ...) change ROOT's tables.
+The clock is ``--as-of`` when given, else the current UTC time.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
-from datetime import datetime
+from datetime import datetime, timezone
 
 from logwarden.plans import audit_jobs, cleanup, polling, reports, streams
 from logwarden.session import build_session
@@ -51,8 +52,9 @@ def main(argv: list[str] | None = None) -> None:
         print("\n".join(sorted(catalogue)))
         return
     spark = build_session()
-    if args.as_of:
-        spark.conf.set("spark.logwarden.asOf", datetime.fromisoformat(args.as_of).isoformat())
+    as_of = (datetime.fromisoformat(args.as_of) if args.as_of
+             else datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0))
+    spark.conf.set("spark.logwarden.asOf", as_of.isoformat())
     df = catalogue[args.job](spark, args.root)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
