@@ -104,13 +104,16 @@ def purge_bounds(as_of: datetime) -> tuple[datetime, datetime]:
     return end - timedelta(days=1), end
 
 
-def match_condition(rules: list[Rule], as_of: datetime) -> Column:
-    """In the purge window and hit by some applied rule; never NULL."""
+def match_condition(rules: list[Rule], as_of: datetime,
+                    sources: list[str] | None = None) -> Column:
+    """In the purge window and hit by some applied rule (of ``sources`` if given); never NULL."""
     applied = [rule_hit(r) for r in rules if r.applied]
     if not applied:
         return F.lit(False)
     lo, hi = purge_bounds(as_of)
     window = F.coalesce(strictly_within("event_time", lo, hi), F.lit(False))
+    if sources is not None:
+        window = window & F.coalesce(F.col("source").isin(list(sources)), F.lit(False))
     return window & reduce(lambda a, b: a | b, applied)
 
 
@@ -121,9 +124,10 @@ def _window_rows(log: DataFrame, as_of: datetime) -> DataFrame:
     return day_filter(log, lo, hi, strict=True)
 
 
-def rule_matches(log: DataFrame, rules: list[Rule], as_of: datetime) -> DataFrame:
+def rule_matches(log: DataFrame, rules: list[Rule], as_of: datetime,
+                 sources: list[str] | None = None) -> DataFrame:
     """Log rows the rules delete, once per stored copy."""
-    return _window_rows(log, as_of).filter(match_condition(rules, as_of))
+    return _window_rows(log, as_of).filter(match_condition(rules, as_of, sources))
 
 
 def purge_survivors(log: DataFrame, rules: list[Rule], as_of: datetime) -> DataFrame:
@@ -154,14 +158,15 @@ def purge_rule_check(spark: SparkSession, log: DataFrame, rules: list[Rule],
     return meta.join(per_rule, "rule_id", "left").select("rule_id", "valid", "applied", "matched")
 
 
-def purge_counts(log: DataFrame, rules: list[Rule], as_of: datetime) -> DataFrame:
+def purge_counts(log: DataFrame, rules: list[Rule], as_of: datetime,
+                 sources: list[str] | None = None) -> DataFrame:
     """Per source of the log: rows before, deleted and after the purge.
 
     Rows before come from a scan of the ``source`` column alone; deleted rows
     from the purge window only, so the rule columns are read for one day.
     """
     before = log.groupBy("source").agg(F.count(F.lit(1)).alias("rows_before"))
-    deleted = (rule_matches(log, rules, as_of).groupBy("source")
+    deleted = (rule_matches(log, rules, as_of, sources).groupBy("source")
                .agg(F.count(F.lit(1)).alias("rows_deleted")))
     return (before.join(deleted, "source", "left")
             .select("source", "rows_before",

@@ -28,7 +28,7 @@ log = logging.getLogger(__name__)
 
 
 def daily_change_audit(spark: SparkSession, root: str, as_of: datetime | None = None,
-                       offset_s: int = 0) -> DataFrame:
+                       offset_s: int = 0, sources: list[str] | None = None) -> DataFrame:
     """Appends the audited day's identity-enriched changes to the history; returns them.
 
     The rows are staged in the shared folder before the append, so the returned
@@ -37,8 +37,10 @@ def daily_change_audit(spark: SparkSession, root: str, as_of: datetime | None =
     t = Tables(root)
     as_of = resolve_as_of(spark, as_of)
     create_history(spark, t.history_path)
-    rows = audit.audit_snapshot(t.event_log(spark), read_history(spark, t.history_path),
-                                as_of, offset_s)
+    log = t.event_log(spark)
+    if sources is not None:
+        log = log.filter(F.col("source").isin(list(sources)))
+    rows = audit.audit_snapshot(log, read_history(spark, t.history_path), as_of, offset_s)
     staged = materialize(rows, "audit-append")
     append_history(staged, t.history_path)
     return staged

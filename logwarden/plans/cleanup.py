@@ -23,7 +23,8 @@ from logwarden.sources.tables import read_event_log
 log = logging.getLogger(__name__)
 
 
-def retention_cleanup(spark: SparkSession, root: str, depth_days: int = 20) -> DataFrame:
+def retention_cleanup(spark: SparkSession, root: str, depth_days: int = 20,
+                      sources: list[str] | None = None) -> DataFrame:
     """Deletes log rows of segments older than the depth, measured from each source's border.
 
     One narrow scan (source, file name, partition) yields the row count per segment
@@ -34,6 +35,8 @@ def retention_cleanup(spark: SparkSession, root: str, depth_days: int = 20) -> D
     table = read_event_log(spark, t.event_log_path, keep_extra=True)
     segs = materialize(retention.segment_row_counts(table), "retention-segments")
     cutoffs = retention.retention_cutoffs(segs, depth_days)
+    if sources is not None:
+        cutoffs = cutoffs.filter(F.col("source").isin(list(sources)))
     counts = retention.retention_counts(table, depth_days, cutoffs, segs)
     cut = cutoffs.select("source", F.col("cutoff").alias("_cutoff"))
     per_part = (segs.join(cut, "source", "left").groupBy("event_date")
@@ -50,7 +53,8 @@ def retention_cleanup(spark: SparkSession, root: str, depth_days: int = 20) -> D
 
 
 def purge_rule_cleanup(spark: SparkSession, root: str, as_of: datetime | None = None,
-                       rules: list[purge.Rule] | None = None) -> DataFrame:
+                       rules: list[purge.Rule] | None = None,
+                       sources: list[str] | None = None) -> DataFrame:
     """Deletes the purge window's rows that match an enabled valid rule; invalid rules are reported."""
     t = Tables(root)
     as_of = resolve_as_of(spark, as_of)
@@ -59,10 +63,10 @@ def purge_rule_cleanup(spark: SparkSession, root: str, as_of: datetime | None =
         if r.enabled and not r.valid:
             log.warning("purge rule %s skipped: %s", r.rule_id, r.error)
     table = read_event_log(spark, t.event_log_path, keep_extra=True)
-    counts = materialize(purge.purge_counts(table, rules, as_of), "purge-counts")
+    counts = materialize(purge.purge_counts(table, rules, as_of, sources), "purge-counts")
     lo, hi = purge.purge_bounds(as_of)
     scope = table.filter((F.col("event_date") >= F.lit(lo.date()))
                          & (F.col("event_date") <= F.lit(hi.date())))
-    delete_rows(spark, scope, t.event_log_path, "event_date", purge.match_condition(rules, as_of),
-                "purge")
+    delete_rows(spark, scope, t.event_log_path, "event_date",
+                purge.match_condition(rules, as_of, sources), "purge")
     return counts

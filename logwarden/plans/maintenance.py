@@ -31,14 +31,16 @@ class AuditFailed(RuntimeError):
 def maintenance_cycle(spark: SparkSession, root: str, archive_dir: str,
                       as_of: datetime | None = None, depth_days: int = 20,
                       offset_s: int = 0, remove_archived: bool = True,
-                      rollover: bool = False, policy: Policy | None = None) -> DataFrame:
+                      rollover: bool = False, policy: Policy | None = None,
+                      sources: list[str] | None = None) -> DataFrame:
     """Runs one maintenance pass over every source; returns (source, step, rows).
 
     With ``rollover`` the archive step takes every segment older than the newest
     file on disk of lagging sources (removing only fully loaded ones) instead of
     the sealed segments; retention still measures from the loaded border.
     A ``policy`` supplies the clock, offset, depth and purge rules at once (its
-    rules replace the rules table).
+    rules replace the rules table).  With ``sources`` only those sources are
+    archived, audited and cleaned; the others report zero rows.
     """
     t = Tables(root)
     rules = None
@@ -46,29 +48,31 @@ def maintenance_cycle(spark: SparkSession, root: str, archive_dir: str,
         as_of, offset_s, depth_days = policy.as_of, policy.offset_s, policy.depth_days
         rules = purge.rules_from_text(spark, list(policy.rules))
     as_of = resolve_as_of(spark, as_of)
-    sources = materialize(t.event_log(spark).select("source").distinct(), "cycle-sources")
+    log_sources = materialize(t.event_log(spark).select("source").distinct(), "cycle-sources")
     if rollover:
-        archived = archiving.rollover_archiving(spark, root, archive_dir, remove=remove_archived)
+        archived = archiving.rollover_archiving(spark, root, archive_dir, remove=remove_archived,
+                                                sources=sources)
     else:
-        archived = archiving.segment_archiving(spark, root, archive_dir, remove=remove_archived)
+        archived = archiving.segment_archiving(spark, root, archive_dir, remove=remove_archived,
+                                               sources=sources)
     parts = [archived.filter(F.col("status") == F.lit("ok")).groupBy("source")
              .agg(F.count(F.lit(1)).alias("rows")).withColumn("step", F.lit("archive"))]
     if depth_days > 0:
         try:
-            appended = audit_jobs.daily_change_audit(spark, root, as_of, offset_s)
+            appended = audit_jobs.daily_change_audit(spark, root, as_of, offset_s, sources)
         except Exception as exc:
             raise AuditFailed(f"audit failed, no deletion made: {exc}") from exc
         parts.append(appended.groupBy("source").agg(F.count(F.lit(1)).alias("rows"))
                      .withColumn("step", F.lit("audit")))
-        kept = cleanup.retention_cleanup(spark, root, depth_days)
+        kept = cleanup.retention_cleanup(spark, root, depth_days, sources)
         parts.append(kept.select("source", F.col("rows_deleted").alias("rows"),
                                  F.lit("retention").alias("step")))
-        purged = cleanup.purge_rule_cleanup(spark, root, as_of, rules)
+        purged = cleanup.purge_rule_cleanup(spark, root, as_of, rules, sources)
         parts.append(purged.select("source", F.col("rows_deleted").alias("rows"),
                                    F.lit("purge").alias("step")))
     counted = parts[0].select("source", "step", "rows")
     for p in parts[1:]:
         counted = counted.unionByName(p.select("source", "step", "rows"))
-    grid = sources.withColumn("step", F.explode(F.array(*[F.lit(s) for s in STEPS])))
+    grid = log_sources.withColumn("step", F.explode(F.array(*[F.lit(s) for s in STEPS])))
     return (grid.join(counted, ["source", "step"], "left")
             .select("source", "step", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))

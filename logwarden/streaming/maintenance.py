@@ -2,10 +2,10 @@
 
 A stateful step per source remembers the last border seen on a successful
 poll and emits the polls where it first appears or moves (even backwards).
-Each micro-batch with at least one advance runs one maintenance cycle with the
-latest advancing poll as its clock; the cycle's steps are per source and
-idempotent, so sources whose border did not move get nothing to do.  The
-cycle results are kept per batch.
+Each micro-batch with at least one advance runs one maintenance cycle for the
+sources whose border moved (a list of source names, one per advancing
+source), with the latest advancing poll as its clock.  The cycle results are
+kept per batch.
 """
 
 from __future__ import annotations
@@ -67,9 +67,11 @@ def start_border_triggered_maintenance(spark: SparkSession, root: str, polls_pat
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         write_batch(batch, f"{out_dir}/advances", batch_id)
-        latest = batch.agg(F.max("poll_time")).collect()[0][0]
-        if latest is not None:
-            cycle = maintenance_cycle(spark, root, archive_dir, as_of=latest, depth_days=depth_days)
+        moved = batch.groupBy("source").agg(F.max("poll_time").alias("t")).collect()
+        if moved:
+            latest = max(r["t"] for r in moved)
+            cycle = maintenance_cycle(spark, root, archive_dir, as_of=latest, depth_days=depth_days,
+                                      sources=sorted(r["source"] for r in moved))
             write_batch(cycle.withColumn("as_of", F.lit(latest).cast("timestamp_ntz")),
                         f"{out_dir}/cycles", batch_id)
         batch.unpersist()

@@ -214,3 +214,17 @@ def test_cycle_with_a_policy_uses_its_rules_and_depth_zero_stops_deletions(spark
     got = {(r.source, r.step): r.rows for r in on.collect()}
     assert all(v == 0 for (s, step), v in got.items() if step == "purge")
     assert sum(v for (s, step), v in got.items() if step == "retention") > 0
+
+
+def test_cycle_limited_to_sources_leaves_the_others_alone(spark, staged, workdir):
+    from logwarden.plans import maintenance
+
+    log = read_event_log(spark, staged.event_log_path)
+    others_before = log.filter(F.col("source") != "TRADE_101").count()
+    out = maintenance.maintenance_cycle(spark, staged.root, f"{workdir}/arch", as_of=AS_OF,
+                                        sources=["TRADE_101"])
+    rows = {(r.source, r.step): r.rows for r in out.collect()}
+    assert all(v == 0 for (s, _), v in rows.items() if s != "TRADE_101")
+    assert sum(v for (s, _), v in rows.items() if s == "TRADE_101") > 0
+    after = read_event_log(spark, staged.event_log_path)
+    assert after.filter(F.col("source") != "TRADE_101").count() == others_before
