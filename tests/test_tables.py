@@ -228,3 +228,20 @@ def test_cycle_limited_to_sources_leaves_the_others_alone(spark, staged, workdir
     assert sum(v for (s, _), v in rows.items() if s == "TRADE_101") > 0
     after = read_event_log(spark, staged.event_log_path)
     assert after.filter(F.col("source") != "TRADE_101").count() == others_before
+
+
+def test_border_triggered_stream_follows_the_advances(spark, staged, workdir):
+    from logwarden.operators import monitor
+    from logwarden.streaming import maintenance as stream_maintenance
+
+    polls = staged.polls(spark)
+    query = stream_maintenance.start_border_triggered_maintenance(
+        spark, staged.root, staged.polls_path, f"{workdir}/arch", f"{workdir}/out", f"{workdir}/ck")
+    query.awaitTermination()
+    advances = spark.read.parquet(f"{workdir}/out/advances").drop("batch_id")
+    batch = monitor.border_advances(polls)
+    assert advances.exceptAll(batch).count() == 0 and batch.exceptAll(advances).count() == 0
+    cycles = spark.read.parquet(f"{workdir}/out/cycles").collect()
+    moved = {r.source for r in batch.collect()}
+    assert {c.source for c in cycles if c.rows > 0} <= moved
+    assert {c.step for c in cycles} == {"archive", "audit", "retention", "purge"}
