@@ -31,13 +31,14 @@ from logwarden.sources.tables import read_polls
 from logwarden.streaming.sinks import write_batch
 
 OUTPUT_SCHEMA = ("source string, poll_time timestamp_ntz, record string, kind string, "
-                 "level string, stalled_s long, status_code int, action string, escalated boolean")
+                 "level string, stalled_s long, status_code int, action string, escalated boolean, "
+                 "n long")
 
 STATE_SCHEMA = ("last_us long, last_ok boolean, seen boolean, wm_us long, waiting boolean, "
-                "since_us long, restarts int, alerted boolean, change_us long")
+                "since_us long, restarts int, alerted boolean, change_us long, n long")
 
 _COLUMNS = ["source", "poll_time", "record", "kind", "level", "stalled_s", "status_code",
-            "action", "escalated"]
+            "action", "escalated", "n"]
 
 
 def _monitor_step(wait_s: int, max_restarts: int):
@@ -47,10 +48,10 @@ def _monitor_step(wait_s: int, max_restarts: int):
         source = key[0]
         if state.exists:
             (last_us, last_ok, seen, wm_us, waiting, since_us, restarts, alerted,
-             change_us) = state.get
+             change_us, n) = state.get
         else:
             last_us, last_ok, seen, wm_us = None, True, False, None
-            waiting, since_us, restarts, alerted, change_us = False, None, 0, False, None
+            waiting, since_us, restarts, alerted, change_us, n = False, None, 0, False, None, 0
         pdf = pd.concat(list(batches), ignore_index=True)
         pdf = pdf.sort_values("poll_time", kind="stable").drop_duplicates("poll_time")
         times = pdf["poll_time"].to_numpy(dtype="datetime64[us]").astype(np.int64)
@@ -70,23 +71,23 @@ def _monitor_step(wait_s: int, max_restarts: int):
             outcome = walk_stall(times[idx], stall, wait, max_restarts)
             for j, _ in outcome.restarts:
                 out.append((source, times[idx[j]], "decision", None, None, None, None,
-                            "restart", False))
+                            "restart", False, None))
             if outcome.problem_at is not None:
                 t = times[idx[outcome.problem_at]]
                 out.append((source, t, "alert", "stall", "PROBLEM", (t - change_us) // 1_000_000,
-                            None, None, None))
+                            None, None, None, None))
             if outcome.escalate_from is not None:
                 for j in range(outcome.escalate_from, len(idx)):
                     act = "rollover" if lagging[idx[j]] else "restart"
                     out.append((source, times[idx[j]], "decision", None, None, None, None,
-                                act, True))
+                                act, True, None))
             pending.clear()
 
         for i in range(len(times)):
             ok = int(status[i]) == STATUS_OK
             if ok != last_ok:
                 out.append((source, times[i], "alert", "availability",
-                            "OK" if ok else "PROBLEM", None, int(status[i]), None, None))
+                            "OK" if ok else "PROBLEM", None, int(status[i]), None, None, None))
             last_ok = ok
             if not ok:
                 continue
@@ -95,21 +96,24 @@ def _monitor_step(wait_s: int, max_restarts: int):
                 flush()
                 if stall.alerted:
                     out.append((source, times[i], "alert", "stall", "OK",
-                                (times[i] - change_us) // 1_000_000, None, None, None))
+                                (times[i] - change_us) // 1_000_000, None, None, None, None))
                 stall = StallState()
-                seen, wm_us, change_us = True, wm, int(times[i])
+                seen, wm_us, change_us, n = True, wm, int(times[i]), 0
             else:
                 pending.append(i)
+                n += 1
+            out.append((source, times[i], "run", None, None, None, None, None, None, n))
         flush()
         if len(times):
             last_us = int(times[-1])
         state.update((last_us, last_ok, seen, wm_us, stall.waiting, stall.since, stall.restarts,
-                      stall.alerted, change_us))
+                      stall.alerted, change_us, n))
         frame = pd.DataFrame(out, columns=_COLUMNS)
         frame["poll_time"] = pd.to_datetime(frame["poll_time"].astype("int64"), unit="us")
         frame["stalled_s"] = frame["stalled_s"].astype("Int64")
         frame["status_code"] = frame["status_code"].astype("Int32")
         frame["escalated"] = frame["escalated"].astype("boolean")
+        frame["n"] = frame["n"].astype("Int64")
         yield frame
 
     return step
@@ -130,6 +134,11 @@ def _alerts(records: DataFrame, wait_s: int, max_restarts: int) -> DataFrame:
             .select("source", "poll_time", "kind", "level", "stalled_s", text.alias("text")))
 
 
+def _runs(records: DataFrame) -> DataFrame:
+    return (records.filter(F.col("record") == F.lit("run"))
+            .select("source", "poll_time", F.col("n").cast("bigint").alias("n")))
+
+
 def _decisions(records: DataFrame) -> DataFrame:
     return (records.filter(F.col("record") == F.lit("decision"))
             .select("source", "poll_time", "action", "escalated"))
@@ -138,7 +147,8 @@ def _decisions(records: DataFrame) -> DataFrame:
 def start_freshness_monitor(spark: SparkSession, polls_path: str, out_dir: str, checkpoint: str,
                             wait_s: int = 60, max_restarts: int = 5, available_now: bool = True,
                             max_files_per_trigger: int | None = None):
-    """Starts the monitor; alerts go to ``<out_dir>/alerts``, decisions to ``<out_dir>/decisions``."""
+    """Starts the monitor; alerts go to ``<out_dir>/alerts``, decisions to ``<out_dir>/decisions``,
+    and each successful poll's stall-run length to ``<out_dir>/runs``."""
     options = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
     polls = read_polls(spark, polls_path, streaming=True, **options)
     records = monitor_records(polls, wait_s, max_restarts)
@@ -147,6 +157,7 @@ def start_freshness_monitor(spark: SparkSession, polls_path: str, out_dir: str,
         batch.persist()
         write_batch(_alerts(batch, wait_s, max_restarts), f"{out_dir}/alerts", batch_id)
         write_batch(_decisions(batch), f"{out_dir}/decisions", batch_id)
+        write_batch(_runs(batch), f"{out_dir}/runs", batch_id)
         batch.unpersist()
 
     writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
@@ -174,6 +185,11 @@ def decisions_table(spark: SparkSession, out_dir: str) -> DataFrame:
                         "source string, poll_time timestamp_ntz, action string, escalated boolean")
 
 
+def stall_runs_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per successful poll the monitor has handled: polls since the last watermark change."""
+    return _read_output(spark, f"{out_dir}/runs", "source string, poll_time timestamp_ntz, n bigint")
+
+
 def freshness_monitor(spark: SparkSession, polls_path: str, out_dir: str, checkpoint: str,
                       wait_s: int = 60, max_restarts: int = 5) -> DataFrame:
     """Runs the monitor over all available polls and returns the alerts table."""

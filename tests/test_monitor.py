@@ -170,6 +170,8 @@ def test_stream_equals_batch_across_a_restart(spark, sf01, workdir):
     decisions = stream_monitor.decisions_table(spark, out)
     actions = monitor.monitor_actions(src)
     assert decisions.exceptAll(actions).count() == 0 and actions.exceptAll(decisions).count() == 0
+    runs, batch_runs = stream_monitor.stall_runs_table(spark, out), monitor.stall_runs(src)
+    assert runs.exceptAll(batch_runs).count() == 0 and batch_runs.exceptAll(runs).count() == 0
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
