@@ -14,7 +14,7 @@ import argparse
 import inspect
 from datetime import datetime, timezone
 
-from logwarden.plans import audit_jobs, cleanup, polling, reports, streams
+from logwarden.plans import audit_jobs, cleanup, loading, polling, reports, streams
 from logwarden.session import build_session
 
 TABLE_JOBS = {
@@ -25,6 +25,7 @@ TABLE_JOBS = {
     "retention_cleanup": cleanup.retention_cleanup,
     "purge_rule_cleanup": cleanup.purge_rule_cleanup,
     "poll_collection": polling.poll_collection,
+    "event_log_ingest": loading.event_log_ingest,
 }
 
 

@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import pytest
 
-from logwarden.plans import reports
+from logwarden.plans import loading, reports
 from tests.oracle import SQL_DIR, assert_same
 
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
+def _job(name):
+    return getattr(reports, name, None) or getattr(loading, name)
+
+
 @pytest.mark.parametrize("name", NAMES)
 def test_report_matches_sql(spark, sf01, name):
-    df = getattr(reports, name)(spark, sf01)
+    df = _job(name)(spark, sf01)
     assert_same(df, sf01, (SQL_DIR / f"{name}.sql").read_text())
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_report_matches_sql_on_odd_rows(spark, odd, name):
-    df = getattr(reports, name)(spark, odd)
+    df = _job(name)(spark, odd)
     assert_same(df, odd, (SQL_DIR / f"{name}.sql").read_text())
