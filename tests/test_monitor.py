@@ -151,8 +151,9 @@ def test_failed_and_repeated_polls_neither_count_nor_reset(spark):
     assert [n for _, n in runs] == [0, 1, 2]
 
 
-def test_stream_equals_batch_across_a_restart(spark, sf01, workdir):
-    src = read_polls(spark, os.path.join(sf01, "polls.parquet"))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_equals_batch_across_a_restart(spark, folder, workdir):
+    src = read_polls(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder, "polls.parquet"))
     # Split the polls by time into two appended files, run the stream after each one,
     # restarting from the checkpoint in between.
     cut = src.selectExpr("percentile_approx(poll_time, 0.5)").collect()[0][0]
