@@ -151,6 +151,7 @@ def test_archives_hold_the_original_bytes(spark, staged, workdir):
     left = {(r.source, r.name) for r in staged.log_files(spark).collect()}
     for s in status:
         assert (s.source, s.segment) not in left and (s.source, "1Cv8.lgf") in left
+    assert archiving.segment_archiving(spark, staged.root, archive_dir).count() == 0
 
 
 def test_poll_collection_appends_once(spark, staged):
