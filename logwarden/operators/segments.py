@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from logwarden.config import CATALOGUE_FILE
 from logwarden.functions.names import (is_valid_segment_name, segment_names, segment_stem,
                                        segment_time, segment_time_or_sentinel)
-from logwarden.functions.times import seconds_between
+from logwarden.functions.times import ntz, seconds_between
 
 
 def file_border(log: DataFrame) -> DataFrame:
@@ -178,8 +178,6 @@ def poll_observations(log: DataFrame, files: DataFrame, poll_time) -> DataFrame:
     event time, the border the greatest valid loaded segment name, and the newest
     file the valid data segment on disk with the latest time (greatest name on ties).
     """
-    from logwarden.functions.times import ntz
-
     marks = log.groupBy("source").agg(
         F.max("event_time").alias("watermark"),
         F.max(F.when(is_valid_segment_name("file_name"), F.col("file_name"))).alias("border_file"))
