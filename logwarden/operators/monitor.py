@@ -177,9 +177,10 @@ def poll_lagging() -> Column:
 
 def rollover_decisions(polls: DataFrame, wait_s: int = 60, max_restarts: int = 5) -> DataFrame:
     """On every escalated poll: ``rollover`` when the poll lags, else ``restart``."""
-    esc = (stall_decisions(polls, wait_s, max_restarts)
+    marked = marked_polls(polls)
+    esc = (stall_decisions(polls, wait_s, max_restarts, marked)
            .filter(F.col("action") == F.lit("escalate")).select("source", "poll_time"))
-    lag = successful_polls(polls).select("source", "poll_time", poll_lagging().alias("_lag"))
+    lag = marked.select("source", "poll_time", poll_lagging().alias("_lag"))
     return (esc.join(lag, ["source", "poll_time"])
             .select("source", "poll_time",
                     F.when(F.col("_lag"), F.lit("rollover")).otherwise(F.lit("restart"))
@@ -188,8 +189,9 @@ def rollover_decisions(polls: DataFrame, wait_s: int = 60, max_restarts: int = 5
 
 def monitor_actions(polls: DataFrame, wait_s: int = 60, max_restarts: int = 5) -> DataFrame:
     """Every action on a stalled exporter: restarts, and at escalation restart or roll over."""
-    dec = stall_decisions(polls, wait_s, max_restarts)
-    lag = successful_polls(polls).select("source", "poll_time", poll_lagging().alias("_lag"))
+    marked = marked_polls(polls)
+    dec = stall_decisions(polls, wait_s, max_restarts, marked)
+    lag = marked.select("source", "poll_time", poll_lagging().alias("_lag"))
     esc = F.col("action") == F.lit("escalate")
     return (dec.join(lag, ["source", "poll_time"])
             .select("source", "poll_time",
