@@ -89,3 +89,14 @@ def test_archive_selection_and_members(spark):
     assert superseded == {"20240101000000.lgp": True, "20240102000000.lgp": True,
                           "20240103000000.lgp": False}
     assert [r.name for r in segments.orphan_index_files(files).collect()] == ["20231231000000.lgx"]
+
+
+def test_segment_gaps_use_the_most_common_step(spark):
+    # Made-up listing: hourly segments with 03:00 missing, plus index files that do not count.
+    hours = [0, 1, 2, 4, 5, 6]
+    names = [f"202401010{h}0000.lgp" for h in hours] + ["20240101000000.lgx", "20240101090000.lgx"]
+    gaps = segments.segment_gaps(_files(spark, names)).collect()
+    assert [(g.after_time.hour, g.before_time.hour, g.gap_s) for g in gaps] == [(2, 4, 7200)]
+    # Steps of 1 h and 2 h occur equally often: the smaller one is the step.
+    tie = segments.segment_gaps(_files(spark, [f"202401010{h}0000.lgp" for h in [0, 1, 3, 5, 6]]))
+    assert sorted((g.after_time.hour, g.gap_s) for g in tie.collect()) == [(1, 7200), (3, 7200)]
