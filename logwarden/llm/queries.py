@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logwarden.llm.byte_pairs import byte_pair_ids
 from logwarden.llm.jaccard_join import near_duplicate_classes
+from logwarden.llm.licenses import license_notices
 from logwarden.llm.packing import packed_sequences
 from logwarden.llm.repetition import repetition_rules
+from logwarden.llm.secret_scan import train_forest, without_secrets
 from logwarden.llm.sentence_spans import without_repeated_spans
 from logwarden.llm.suffix_buckets import without_repeated_strings
+from logwarden.llm.toxicity import Models, fit, toxicity_scores
+from logwarden.llm.vector_graph import near_duplicate_vectors
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,3 +49,34 @@ def byte_pair_digests(spark: SparkSession, folder: str) -> DataFrame:
 def shingle_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents that share 85% of their 4-word shingles."""
     return near_duplicate_classes(_documents(spark, folder), width=4, percent=85)
+
+
+# One labelled document in five is kept from training.
+HELD_OUT = "pmod(crc32(cast(cast(doc_id as string) as binary)), 5) = 0"
+
+
+def toxicity_models(spark: SparkSession, folder: str) -> Models:
+    """Models learnt from the labelled documents outside the held-out fifth."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").where(f"not ({HELD_OUT})")
+    return fit(_documents(spark, folder).select("doc_id", "text").join(labels, "doc_id"))
+
+
+def toxicity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every document, and whether its label was held out."""
+    return toxicity_scores(_documents(spark, folder), toxicity_models(spark, folder)).select(
+        "doc_id", F.coalesce(F.expr(HELD_OUT), F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def masked_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its credentials masked."""
+    return without_secrets(_documents(spark, folder), train_forest(spark))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice in the documents."""
+    return license_notices(_documents(spark, folder))
+
+
+def vector_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and classes of the vectors that nearly coincide with others of their label."""
+    return near_duplicate_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
