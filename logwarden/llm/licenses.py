@@ -36,7 +36,7 @@ def bigrams(text: str) -> Counter:
 def license_notices(docs: DataFrame, templates: dict[str, list[str]] | None = None, least: float = 0.8) -> DataFrame:
     """The licence notices in every text: ``doc_id``, ``license``, ``dice``, ``line`` (from 0) and ``notice``.
 
-    Lines, and paragraphs of several lines, are compared with the templates that share
+    Lines, and paragraphs in which no line matches, are compared with the templates that share
     a bigram and whose size allows a coefficient of ``least``; the best one counts, the
     first by name among equals. Texts without a notice, null and empty ones give no
     row; repeated rows give repeated results.
@@ -63,17 +63,18 @@ def license_notices(docs: DataFrame, templates: dict[str, list[str]] | None = No
         return found
 
     def notices(text: str) -> Iterator[tuple[str, float, int, str]]:
-        start, block = 0, []
+        start, block, found = 0, [], False
         for i, line in enumerate([*text.split("\n"), ""]):
             if line.strip():
                 start = start if block else i
                 block.append(line)
                 if hit := best(line):
+                    found = True
                     yield hit[1], hit[0], i, line
                 continue
-            if len(block) > 1 and (hit := best("\n".join(block))):
+            if len(block) > 1 and not found and (hit := best("\n".join(block))):
                 yield hit[1], hit[0], start, "\n".join(block)
-            block = []
+            block, found = [], False
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield from frames(((None if null else int(d), *hit) for b in batches
