@@ -20,6 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from logwarden.config import STATUS_OK
 from logwarden.functions.names import segment_time
+from logwarden.functions.times import ntz
 from logwarden.plans.maintenance import maintenance_cycle
 from logwarden.sources.storage import path_exists
 from logwarden.sources.tables import read_polls
@@ -72,7 +73,7 @@ def start_border_triggered_maintenance(spark: SparkSession, root: str, polls_pat
             latest = max(r["t"] for r in moved)
             cycle = maintenance_cycle(spark, root, archive_dir, as_of=latest, depth_days=depth_days,
                                       sources=sorted(r["source"] for r in moved))
-            write_batch(cycle.withColumn("as_of", F.lit(latest).cast("timestamp_ntz")),
+            write_batch(cycle.withColumn("as_of", ntz(latest)),
                         f"{out_dir}/cycles", batch_id)
         batch.unpersist()
 
