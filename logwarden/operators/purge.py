@@ -15,11 +15,12 @@ never reaches outside the window, and a NULL result keeps the row.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.errors import AnalysisException, ParseException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, ParseException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
@@ -28,8 +29,8 @@ from logwarden.functions.times import strictly_within, today
 from logwarden.schema import EVENT_LOG_SCHEMA
 from logwarden.sources.tables import day_filter
 
-# Quoted SQL text ('...', "...") is removed before looking for a bare USER keyword.
-_QUOTED = re.compile(r"'(?:[^']|'')*'|\"(?:[^\"]|\"\")*\"")
+# Quoted SQL text ('...', "...") and comments are removed before looking for a bare USER keyword.
+_QUOTED = re.compile(r"'(?:[^'\\]|\\.|'')*'|\"(?:[^\"\\]|\\.|\"\")*\"|--[^\n]*|/\*.*?\*/", re.DOTALL)
 _BARE_USER = re.compile(r"(?i)(?<![.`\w])user(?![`\w])")
 
 
@@ -49,12 +50,22 @@ class Rule:
         return self.enabled and self.valid
 
 
+def _first_line(exc: Exception) -> str:
+    return next((line.strip() for line in str(exc).splitlines() if line.strip()), type(exc).__name__)
+
+
+def _enclosed(predicate: str) -> str:
+    """The predicate as it is evaluated; the line break ends a trailing comment."""
+    return f"({predicate}\n)"
+
+
 def check_predicate(spark: SparkSession, predicate: str | None) -> str | None:
     """Why a predicate cannot be used as a rule, or None when it can.
 
     The predicate is analysed against an empty frame with the log's schema, so a
     syntax error, a missing column or a non-boolean result is caught without
-    touching data.  A bare ``user`` is rejected: Spark reads it as the current
+    touching data.  The predicate must be sound both alone and in the parentheses it
+    is evaluated in.  A bare ``user`` is rejected: Spark reads it as the current
     OS user rather than as a column.
     """
     if predicate is None or not predicate.strip():
@@ -66,9 +77,9 @@ def check_predicate(spark: SparkSession, predicate: str | None) -> str | None:
         typed = probe.select(F.expr(predicate).alias("r"))
         if typed.schema["r"].dataType != BooleanType():
             return f"not a boolean expression: {typed.schema['r'].dataType.simpleString()}"
-        probe.filter(F.expr(predicate)).schema
+        probe.filter(F.expr(_enclosed(predicate))).schema
     except (ParseException, AnalysisException) as exc:
-        return str(exc).splitlines()[0]
+        return _first_line(exc)
     return None
 
 
@@ -93,7 +104,7 @@ def rules_from_text(spark: SparkSession, predicates: list[str] | tuple[str, ...]
 
 def rule_hit(rule: Rule) -> Column:
     """True when the rule applies to the row's source and its predicate is true."""
-    hit = F.coalesce(F.expr(f"({rule.predicate})"), F.lit(False))
+    hit = F.coalesce(F.expr(_enclosed(rule.predicate)), F.lit(False))
     if rule.source is not None:
         hit = (F.col("source") == F.lit(rule.source)) & hit
     return hit
@@ -123,6 +134,31 @@ def _window_rows(log: DataFrame, as_of: datetime) -> DataFrame:
     return day_filter(log, lo, hi, strict=True)
 
 
+def _failure(log: DataFrame, rules: list[Rule], as_of: datetime) -> str | None:
+    """Why the applied rules cannot be evaluated over the purge window, or None when they can."""
+    hits = [F.count_if(rule_hit(r)).alias(f"r{i}") for i, r in enumerate(rules) if r.applied]
+    if not hits:
+        return None
+    try:
+        _window_rows(log, as_of).agg(*hits).collect()
+    except (PySparkException, Py4JJavaError) as exc:
+        return _first_line(exc)
+    return None
+
+
+def without_failing(log: DataFrame, rules: list[Rule], as_of: datetime) -> list[Rule]:
+    """The rules, with those that fail on the purge window's rows marked invalid.
+
+    A sound expression can still fail on a value, such as a cast of text that is no
+    number.  All rules are tried in one pass over the window; only when that fails is
+    each tried alone, so one bad rule never stops the others.
+    """
+    if _failure(log, rules, as_of) is None:
+        return rules
+    errors = [_failure(log, [r], as_of) for r in rules]
+    return [r if e is None else replace(r, valid=False, error=e) for r, e in zip(rules, errors)]
+
+
 def rule_matches(log: DataFrame, rules: list[Rule], as_of: datetime,
                  sources: list[str] | None = None) -> DataFrame:
     """Log rows the rules delete, once per stored copy."""

@@ -268,17 +268,22 @@ def _rules(spark: SparkSession, t: Tables) -> list[purge.Rule]:
     return purge.load_rules(spark, t.purge_rules(spark))
 
 
+def _working_rules(spark: SparkSession, t: Tables, as_of: datetime) -> list[purge.Rule]:
+    return purge.without_failing(t.event_log(spark), _rules(spark, t), as_of)
+
+
 def rule_matches(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
     """Log rows of the purge window that an enabled rule deletes."""
     t = Tables(root)
-    return purge.rule_matches(t.event_log(spark), _rules(spark, t), resolve_as_of(spark, as_of))
+    as_of = resolve_as_of(spark, as_of)
+    return purge.rule_matches(t.event_log(spark), _working_rules(spark, t, as_of), as_of)
 
 
 def purge_rule_check(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
     """Per rule: validity and the rows it alone would delete."""
     t = Tables(root)
-    return purge.purge_rule_check(spark, t.event_log(spark), _rules(spark, t),
-                                  resolve_as_of(spark, as_of))
+    as_of = resolve_as_of(spark, as_of)
+    return purge.purge_rule_check(spark, t.event_log(spark), _working_rules(spark, t, as_of), as_of)
 
 
 def purge_rule_impact_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -290,7 +295,8 @@ def purge_rule_impact_daily(spark: SparkSession, root: str) -> DataFrame:
 def purge_survivors(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
     """The log after the purge rules."""
     t = Tables(root)
-    return purge.purge_survivors(t.event_log(spark), _rules(spark, t), resolve_as_of(spark, as_of))
+    as_of = resolve_as_of(spark, as_of)
+    return purge.purge_survivors(t.event_log(spark), _working_rules(spark, t, as_of), as_of)
 
 
 # --- monitor ---------------------------------------------------------------------------

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from logwarden.config import AUTH_EVENT, BEGIN_EVENT, CHANGE_EVENT, COMMIT_EVENT, DEFAULT_PURGE_RULE
 from logwarden.operators import audit, purge
 
@@ -104,3 +106,15 @@ def test_no_rules_delete_nothing(spark):
     log = _purge_log(spark)
     assert purge.rule_matches(log, [], AS_OF).count() == 0
     assert purge.purge_survivors(log, [], AS_OF).count() == log.count()
+
+
+def test_a_failing_rule_leaves_the_others_working(spark):
+    log = _purge_log(spark).withColumn("data", F.lit("no number"))
+    rules = purge.rules_from_text(spark, [
+        f"event = '{BEGIN_EVENT}' -- made-up comment on the user", "event = 'x' as hit",
+        r"event = 'it\'s user'", "cast(data as int) > 5", "event = 'a') or (event = 'b'"])
+    assert [r.valid for r in rules] == [True, False, True, True, False]
+    rules = purge.without_failing(log, rules, AS_OF)
+    assert [r.valid for r in rules] == [True, False, True, False, False]
+    assert all(r.error for r in rules if not r.valid)
+    assert sorted(r.id for r in purge.rule_matches(log, rules, AS_OF).collect()) == [2, 7]
