@@ -5,6 +5,9 @@
 
 Reports print their first rows, or are written as Parquet with ``--out``.
 Table jobs (``daily_change_audit``, ``retention_cleanup``, ...) change ROOT's tables.
+Archives go to ``--archive-dir`` (default ``ROOT/archive``).  The border-triggered
+maintenance keeps its results and its progress below ``ROOT/triggered``, so a later
+run handles new polls only.
 The clock is ``--as-of`` when given, else the current UTC time.
 """
 
@@ -14,8 +17,11 @@ import argparse
 import inspect
 from datetime import datetime, timezone
 
-from logwarden.plans import audit_jobs, cleanup, loading, polling, reports, streams
+from logwarden.plans import (archiving, audit_jobs, cleanup, loading, maintenance, polling, reports,
+                             streams)
+from logwarden.plans.layout import Tables
 from logwarden.session import build_session
+from logwarden.streaming.maintenance import border_triggered_maintenance
 
 TABLE_JOBS = {
     "daily_change_audit": audit_jobs.daily_change_audit,
@@ -28,6 +34,15 @@ TABLE_JOBS = {
     "event_log_ingest": loading.event_log_ingest,
 }
 
+# Jobs that also write archives: called with the session, ROOT and the archive folder.
+ARCHIVE_JOBS = {
+    "segment_archiving": archiving.segment_archiving,
+    "rollover_archiving": archiving.rollover_archiving,
+    "maintenance_cycle": maintenance.maintenance_cycle,
+    "border_triggered_maintenance": lambda spark, root, archive_dir: border_triggered_maintenance(
+        spark, root, Tables(root).polls_path, archive_dir, f"{root}/triggered/output", f"{root}/triggered/checkpoint"),
+}
+
 
 def _catalogue() -> dict:
     jobs = {name: fn for name, fn in inspect.getmembers(reports, inspect.isfunction)
@@ -35,6 +50,7 @@ def _catalogue() -> dict:
     jobs.update({name: fn for name, fn in inspect.getmembers(streams, inspect.isfunction)
                  if fn.__module__ == streams.__name__ and not name.startswith("_")})
     jobs.update(TABLE_JOBS)
+    jobs.update(ARCHIVE_JOBS)
     return jobs
 
 
@@ -45,6 +61,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("root", nargs="?")
     parser.add_argument("--as-of", dest="as_of")
     parser.add_argument("--out")
+    parser.add_argument("--archive-dir", dest="archive_dir")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
@@ -56,7 +73,8 @@ def main(argv: list[str] | None = None) -> None:
     as_of = (datetime.fromisoformat(args.as_of) if args.as_of
              else datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0))
     spark.conf.set("spark.logwarden.asOf", as_of.isoformat())
-    df = catalogue[args.job](spark, args.root)
+    places = [args.archive_dir or f"{args.root}/archive"] if args.job in ARCHIVE_JOBS else []
+    df = catalogue[args.job](spark, args.root, *places)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     else:

@@ -21,7 +21,8 @@ from logwarden.operators import audit
 from logwarden.plans.layout import Tables, resolve_as_of
 from logwarden.schema import HISTORY_COLUMNS
 from logwarden.sources.history import append_history, cluster_by_time, create_history
-from logwarden.sources.storage import bounded_broadcast, materialize, overwrite_partitions
+from logwarden.sources.storage import (bounded_broadcast, empty_partitions, materialize,
+                                       overwrite_partitions)
 from logwarden.sources.tables import day_filter, read_history
 
 log = logging.getLogger(__name__)
@@ -66,7 +67,11 @@ def audit_day_replace(spark: SparkSession, root: str, as_of: datetime | None = N
     kept = history.filter((F.col("event_month") == F.lit(month)) & ~in_day)
     staged = materialize(kept.unionByName(fresh.select(*HISTORY_COLUMNS)).select(*HISTORY_COLUMNS),
                          "audit-replace", ["event_month"])
-    overwrite_partitions(cluster_by_time(staged), t.history_path, "event_month")
+    if staged.isEmpty():
+        data_schema = history.drop("event_month").schema
+        empty_partitions(spark, t.history_path, "event_month", [month], data_schema)
+    else:
+        overwrite_partitions(cluster_by_time(staged), t.history_path, "event_month")
     return read_history(spark, t.history_path)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from logwarden.operators import purge, retention
 from logwarden.plans.layout import Tables, resolve_as_of
-from logwarden.sources.storage import delete_rows, materialize
+from logwarden.sources.storage import bounded_broadcast, delete_rows, materialize
 from logwarden.sources.tables import read_event_log
 
 log = logging.getLogger(__name__)
@@ -38,7 +38,7 @@ def retention_cleanup(spark: SparkSession, root: str, depth_days: int = 20,
     if sources is not None:
         cutoffs = cutoffs.filter(F.col("source").isin(list(sources)))
     counts = retention.retention_counts(table, depth_days, cutoffs, segs)
-    cut = cutoffs.select("source", F.col("cutoff").alias("_cutoff"))
+    cut = bounded_broadcast(cutoffs.select("source", F.col("cutoff").alias("_cutoff")), "retention-cutoffs")
     per_part = (segs.join(cut, "source", "left").groupBy("event_date")
                 .agg(F.sum("rows").alias("rows"),
                      F.sum(F.when(retention.expired_flag(), F.col("rows")).otherwise(0)).alias("gone"))
@@ -58,15 +58,16 @@ def purge_rule_cleanup(spark: SparkSession, root: str, as_of: datetime | None =
     """Deletes the purge window's rows that match an enabled valid rule; invalid rules are reported."""
     t = Tables(root)
     as_of = resolve_as_of(spark, as_of)
+    table = read_event_log(spark, t.event_log_path, keep_extra=True)
     rules = purge.load_rules(spark, t.purge_rules(spark)) if rules is None else rules
+    rules = purge.without_failing(table, rules, as_of)
     for r in rules:
         if r.enabled and not r.valid:
             log.warning("purge rule %s skipped: %s", r.rule_id, r.error)
-    table = read_event_log(spark, t.event_log_path, keep_extra=True)
     counts = materialize(purge.purge_counts(table, rules, as_of, sources), "purge-counts")
     lo, hi = purge.purge_bounds(as_of)
     scope = table.filter((F.col("event_date") >= F.lit(lo.date()))
-                         & (F.col("event_date") <= F.lit(hi.date())))
+                         & (F.col("event_date") < F.lit(hi.date())))
     delete_rows(spark, scope, t.event_log_path, "event_date",
                 purge.match_condition(rules, as_of, sources), "purge")
     return counts

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,20 @@ from logwarden.sources import tables
 
 @dataclass(frozen=True)
 class Tables:
-    """The tables of a deployment, each ``<root>/<name>.parquet`` (a file or a folder)."""
+    """The tables of a deployment, each ``<root>/<name>.parquet`` (a file or a folder).
 
-    root: str
+    ``places`` gives single tables a path of their own.  Jobs take a root folder or
+    such a ``Tables``, so they can read one table in place and write another elsewhere.
+    """
+
+    root: str | Tables
+    places: Mapping[str, str] = field(default_factory=dict)
 
     def path(self, name: str) -> str:
+        if name in self.places:
+            return self.places[name]
+        if isinstance(self.root, Tables):
+            return self.root.path(name)
         return f"{self.root.rstrip('/')}/{name}.parquet"
 
     @property

@@ -2,10 +2,11 @@
 
 A stateful step per source remembers the last border seen on a successful
 poll and emits the polls where it first appears or moves (even backwards).
-Each micro-batch with at least one advance runs one maintenance cycle for the
-sources whose border moved (a list of source names, one per advancing
-source), with the latest advancing poll as its clock.  The cycle results are
-kept per batch.
+Each source then gets one maintenance cycle for every day on which its border
+advanced, in date order, with its last advancing poll of that day as the clock,
+so a micro-batch that spans several days audits and purges each of them.  The
+cycle results are kept per batch.  Polls that arrive after a later poll of their
+source was handled decide nothing; they are kept as late polls.
 """
 
 from __future__ import annotations
@@ -20,13 +21,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from logwarden.config import STATUS_OK
 from logwarden.functions.names import segment_time
-from logwarden.functions.times import ntz
 from logwarden.plans.maintenance import maintenance_cycle
 from logwarden.sources.storage import path_exists
 from logwarden.sources.tables import read_polls
 from logwarden.streaming.sinks import write_batch
 
-ADVANCE_SCHEMA = "source string, poll_time timestamp_ntz, border_time timestamp_ntz"
+ADVANCE_SCHEMA = "source string, poll_time timestamp_ntz, border_time timestamp_ntz, late boolean"
+CYCLE_SCHEMA = "source string, step string, rows bigint, as_of timestamp_ntz"
 STATE_SCHEMA = "last_us long, seen boolean, border_us long"
 
 
@@ -38,21 +39,23 @@ def _advance_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
     borders = pdf["border_time"].to_numpy(dtype="datetime64[us]")
     out = []
     for i in range(len(times)):
+        b = None if np.isnat(borders[i]) else int(borders[i].astype(np.int64))
         if last_us is not None and times[i] <= last_us:
+            if times[i] < last_us:
+                out.append((key[0], times[i], b, True))
             continue
-        b = None if np.isnat(borders[i]) else int(borders[i].astype(np.int64))
         if not seen or b != border_us:
-            out.append((key[0], times[i], b))
+            out.append((key[0], times[i], b, False))
         seen, border_us, last_us = True, b, int(times[i])
     state.update((last_us, seen, border_us))
-    frame = pd.DataFrame(out, columns=["source", "poll_time", "border_time"])
+    frame = pd.DataFrame(out, columns=["source", "poll_time", "border_time", "late"])
     frame["poll_time"] = pd.to_datetime(frame["poll_time"].astype("int64"), unit="us")
     frame["border_time"] = pd.to_datetime(frame["border_time"].astype("Int64"), unit="us")
     yield frame
 
 
 def border_advance_stream(polls_stream: DataFrame) -> DataFrame:
-    """Successful polls at which a source's border first appears or moves."""
+    """Successful polls at which a source's border first appears or moves, and ``late`` ones."""
     ok = (polls_stream.filter(F.col("status_code") == F.lit(STATUS_OK))
           .select("source", "poll_time", segment_time("border_file").alias("border_time")))
     return ok.groupBy("source").applyInPandasWithState(
@@ -62,19 +65,23 @@ def border_advance_stream(polls_stream: DataFrame) -> DataFrame:
 def start_border_triggered_maintenance(spark: SparkSession, root: str, polls_path: str,
                                        archive_dir: str, out_dir: str, checkpoint: str,
                                        depth_days: int = 20, available_now: bool = True):
-    """Starts the stream; cycle results go to ``<out_dir>/cycles``, advances to ``<out_dir>/advances``."""
+    """Starts the stream; writes ``cycles``, ``advances`` and ``late_polls`` below ``out_dir``."""
     advances = border_advance_stream(read_polls(spark, polls_path, streaming=True))
 
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        write_batch(batch, f"{out_dir}/advances", batch_id)
-        moved = batch.groupBy("source").agg(F.max("poll_time").alias("t")).collect()
-        if moved:
-            latest = max(r["t"] for r in moved)
-            cycle = maintenance_cycle(spark, root, archive_dir, as_of=latest, depth_days=depth_days,
-                                      sources=sorted(r["source"] for r in moved))
-            write_batch(cycle.withColumn("as_of", ntz(latest)),
-                        f"{out_dir}/cycles", batch_id)
+        moved = batch.filter("not late").drop("late")
+        write_batch(moved, f"{out_dir}/advances", batch_id)
+        write_batch(batch.filter("late").drop("late"), f"{out_dir}/late_polls", batch_id)
+        days = moved.groupBy("source", F.to_date("poll_time").alias("day")).agg(F.max("poll_time").alias("clock"))
+        done = []
+        for r in days.orderBy("day", "source").collect():  # one row for each source and day
+            cycle = maintenance_cycle(spark, root, archive_dir, as_of=r["clock"], depth_days=depth_days,
+                                      sources=[r["source"]])
+            done += [(c["source"], c["step"], c["rows"], r["clock"])
+                     for c in cycle.filter(F.col("source") == F.lit(r["source"])).collect()]
+        if done:
+            write_batch(spark.createDataFrame(done, CYCLE_SCHEMA), f"{out_dir}/cycles", batch_id)
         batch.unpersist()
 
     writer = advances.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
@@ -91,6 +98,5 @@ def border_triggered_maintenance(spark: SparkSession, root: str, polls_path: str
                                        depth_days).awaitTermination()
     path = f"{out_dir}/cycles"
     if not path_exists(spark, path):
-        return spark.createDataFrame([], "source string, step string, rows bigint, "
-                                     "as_of timestamp_ntz, batch_id bigint")
+        return spark.createDataFrame([], CYCLE_SCHEMA + ", batch_id bigint")
     return spark.read.parquet(path)

@@ -246,3 +246,54 @@ def test_border_triggered_stream_follows_the_advances(spark, staged, workdir):
     moved = {r.source for r in batch.collect()}
     assert {c.source for c in cycles if c.rows > 0} <= moved
     assert {c.step for c in cycles} == {"archive", "audit", "retention", "purge"}
+
+
+def test_triggered_cycles_audit_every_day_of_every_source(spark, sf01, staged, workdir):
+    from logwarden.schema import POLLS_SCHEMA
+    from logwarden.streaming import maintenance as stream_maintenance
+
+    # Made-up polls: two sources whose borders advance on three days each, all in one micro-batch.
+    days = {"TRADE_101": (10, 12, 14), "HRM_103": (11, 12, 15)}
+    polls = f"{workdir}/made-up-polls"
+    template = staged.polls(spark).filter("status_code = 200").limit(1).drop("source", "poll_time", "border_file")
+    rows = spark.createDataFrame([(s, datetime(2025, 12, d, 12), f"202512{d:02d}000000.lgp")
+                                  for s, ds in days.items() for d in ds],
+                                 "source string, poll_time timestamp_ntz, border_file string")
+    rows.crossJoin(template).select(*POLLS_SCHEMA.fieldNames()).coalesce(1).write.parquet(polls)
+    places = (polls, f"{workdir}/arch", f"{workdir}/out", f"{workdir}/ck")
+    out = stream_maintenance.border_triggered_maintenance(spark, staged.root, *places)
+    clocks = {(r.source, r.as_of.day) for r in out.filter("step = 'audit'").collect()}
+    assert clocks == {(s, d) for s, ds in days.items() for d in ds}
+
+    late = rows.limit(1).withColumn("poll_time", F.lit("2025-12-01 12:00:00").cast("timestamp_ntz"))
+    late.crossJoin(template).select(*POLLS_SCHEMA.fieldNames()).write.mode("append").parquet(polls)
+    again = stream_maintenance.border_triggered_maintenance(spark, staged.root, *places)
+    assert again.count() == out.count()
+    assert spark.read.parquet(f"{workdir}/out/late_polls").count() == 1
+
+
+def test_history_jobs_on_an_empty_history_and_an_emptied_month(spark, staged, workdir):
+    empty = Tables(staged, {"history": f"{workdir}/empty-history"})
+    create_history(spark, empty.history_path)
+    assert audit_jobs.history_layout_rewrite(spark, empty).count() == 0
+
+    # Made-up history row on a day on which the log holds nothing.
+    row = (read_history(spark, staged.history_path).limit(1)
+           .withColumn("event_time", F.lit("2024-03-04 10:00:00").cast("timestamp_ntz"))
+           .withColumn("event_month", F.lit(202403)))
+    append_history(row, empty.history_path)
+    assert read_history(spark, empty.history_path).count() == 1
+    assert audit_jobs.audit_day_replace(spark, empty, datetime(2024, 3, 5, 12)).count() == 0
+
+
+def test_a_failed_audit_stops_the_cycle_before_any_deletion(spark, staged, workdir, monkeypatch):
+    from logwarden.plans import maintenance
+
+    def fail(*args):
+        raise RuntimeError("made-up failure")
+
+    before = read_event_log(spark, staged.event_log_path).count()
+    monkeypatch.setattr(audit_jobs, "daily_change_audit", fail)
+    with pytest.raises(maintenance.AuditFailed):
+        maintenance.maintenance_cycle(spark, staged.root, f"{workdir}/arch", as_of=AS_OF, rollover=True)
+    assert read_event_log(spark, staged.event_log_path).count() == before
