@@ -15,6 +15,7 @@ from logwarden.llm.common import frames
 from logwarden.sources.storage import materialize
 
 SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?\n]+\s*|$)")
+WORD = re.compile(r"\S+")
 
 
 def sentences(text: str | None) -> list[str]:
@@ -22,33 +23,58 @@ def sentences(text: str | None) -> list[str]:
     return [s for s in SENTENCE.findall(text or "") if s]
 
 
+def pieces(text: str | None, words: int) -> tuple[list[str], list[int]]:
+    """The sentences of a text, and the number of the sentence that each piece belongs to.
+
+    A sentence of at least twice ``words`` words is a passage of its own: it gives
+    pieces of ``words`` words, counted from its start, and one of the rest.
+    """
+    parts, owners = [], []
+    for n, sentence in enumerate(sentences(text)):
+        starts = [0]
+        if len(sentence) >= 4 * words - 1:
+            begins = [m.start() for m in WORD.finditer(sentence)]
+            if len(begins) >= 2 * words:
+                starts += begins[words::words]
+        parts += [sentence[i:j] for i, j in zip(starts, [*starts[1:], len(sentence)])]
+        owners += [n] * len(starts)
+    return parts, owners
+
+
 def spans(parts: list[str], least: int, words: int) -> Iterator[tuple[int, int, int]]:
-    """(hash, first, end) of the run from each sentence on that has ``least`` sentences and ``words`` words."""
+    """(hash, first, end) of the shortest runs of ``least`` pieces and ``words`` words from and up to each piece.
+
+    Together they cover every passage that is long enough, whatever stands around it.
+    """
     split = [p.lower().split() for p in parts]
     filled = [i for i, s in enumerate(split) if s]
     sizes = np.cumsum([0, *(len(split[i]) for i in filled)])
-    for k, i in enumerate(filled):
-        end = max(k + least, int(np.searchsorted(sizes, sizes[k] + words)))
-        if end > len(filled):
-            return
-        run = "\n".join(" ".join(split[j]) for j in filled[k:end])
-        yield xxhash.xxh3_64_intdigest(run.encode("utf-8", "surrogatepass")) - (1 << 63), i, filled[end - 1] + 1
+    places = np.arange(len(filled) + 1)
+    ends = np.maximum(places + least, np.searchsorted(sizes, sizes + words))
+    firsts = np.minimum(places - least, np.searchsorted(sizes, sizes - words, "right") - 1)
+    runs = {(k, end) for k, end in enumerate(ends.tolist()) if end <= len(filled)}
+    runs.update((k, end) for end, k in enumerate(firsts.tolist()) if k >= 0)
+    texts = [" ".join(split[i]) for i in filled]
+    for k, end in sorted(runs):
+        run = "\n".join(texts[k:end])
+        yield xxhash.xxh3_64_intdigest(run.encode("utf-8", "surrogatepass")) - (1 << 63), filled[k], filled[end - 1] + 1
 
 
 def without_repeated_spans(docs: DataFrame, least: int = 2, words: int = 20) -> DataFrame:
     """Cuts every sentence covered by a run of sentences that already occurs earlier.
 
-    A run starts at each sentence and has at least ``least`` sentences and ``words``
-    words; case and spacing do not matter. The first occurrence (smallest ``doc_id``,
-    then position) stays. Returns the input's columns with the remaining ``text``,
-    and ``n_sentences`` and ``n_cut``. Null texts stay null. Rows with the same id and
+    A run has at least ``least`` sentences and ``words`` words; case and spacing do not
+    matter. Sentences of twice ``words`` words count as several and can be cut in part.
+    The first occurrence (smallest ``doc_id``, then position) stays. Returns the input's
+    columns with the remaining ``text``, ``n_sentences``, and ``n_cut``, the sentences
+    that lost text. Null texts stay null. Rows with the same id and
     text are one document: they lose the same sentences, and both stay.
     """
     keyed = docs.withColumns({"_print": F.xxhash64("text"), "_doc": F.coalesce("doc_id", F.lit(-(1 << 63)))})
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield from frames(((h, d, p, i, end) for b in batches for d, p, t in zip(b["_doc"], b["_print"], b["text"])
-                           for h, i, end in spans(sentences(t), least, words)),
+                           for h, i, end in spans(pieces(t, words)[0], least, words)),
                           ["hash", "_doc", "_print", "i", "end"], 50_000)
 
     runs = materialize(keyed.select("_doc", "_print", "text").mapInPandas(
@@ -62,12 +88,12 @@ def without_repeated_spans(docs: DataFrame, least: int = 2, words: int = 20) ->
     def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
         rows = []
         for text, ranges in zip(texts, found):
-            parts = sentences(text)
+            parts, owners = pieces(text, words)
             gone = np.zeros(len(parts), bool)
             for r in ranges if ranges is not None else ():
                 gone[r["i"]:r["end"]] = True
             rows.append((None if text is None else "".join(p for p, g in zip(parts, gone) if not g),
-                         len(parts), int(gone.sum())))
+                         len(set(owners)), len({n for n, g in zip(owners, gone) if g})))
         return pd.DataFrame(rows, columns=["text", "n_sentences", "n_cut"])
 
     left = keyed.join(cuts, ["_doc", "_print"], "left").withColumn("_cut", cut("text", "cuts"))

@@ -89,6 +89,16 @@ def test_shared_passage_stays_in_its_first_document(spark):
                    4: ("", 0), None: ("Alone.", 0)}
 
 
+def test_long_sentences_and_short_last_ones_are_cut(spark):
+    long = " ".join(f"word{i}" for i in range(55)) + ". "
+    ending = " ".join(f"item{i}" for i in range(24)) + ". Then it ends. "
+    docs = spark.createDataFrame([(1, "One begins. " + long + "One goes on. " + ending + "One closes.", 1, "x"),
+                                  (2, "Two begins. " + long + "Two goes on. " + ending + "Two closes.", 1, "x")], SCHEMA)
+    got = {r.doc_id: (r.text, r.n_sentences, r.n_cut) for r in without_repeated_spans(docs).collect()}
+    assert got[1][1:] == (6, 0)
+    assert got[2] == ("Two begins. Two goes on. Two closes.", 6, 3)
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert without_repeated_strings(none).count() == 0
