@@ -9,7 +9,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from logwarden.llm.byte_pairs import Codec, byte_pair_ids
-from logwarden.llm.licenses import license_notices
+from logwarden.llm.licenses import full_texts, license_notices
 from logwarden.llm.packing import packed_sequences
 from logwarden.llm.repetition import measure, repetition_rules
 from logwarden.llm.secret_scan import secret_findings, train_forest, without_secrets
@@ -75,6 +75,15 @@ def test_licence_notices(spark):
     assert [(r.doc_id, r.license, r.line) for r in license_notices(docs).collect()] == [(1, "Apache-2.0", 1)]
 
 
+def test_full_licences_and_notices_within_prose(spark):
+    texts = {name: t for name, (t,) in full_texts().items()}
+    docs = [(i, f"A library.\n\nCopyright (c) Some Author\n\n{texts[name]}\nint main;", "x") for i, name in enumerate(sorted(texts))]
+    prose = "We wrote this tool for our own use over many years, and it is now released under the MIT License, so that all can use it."
+    got = license_notices(spark.createDataFrame([*docs, (99, prose, "x")], SCHEMA)).collect()
+    assert [(r.doc_id, r.license) for r in sorted(got, key=lambda r: r.doc_id)] == [*enumerate(sorted(texts)), (99, "MIT")]
+    assert next(r.notice for r in got if r.doc_id == 99) == "released under the MIT License"
+
+
 def test_toxic_words_are_learnt(spark):
     rng = random.Random(4)
     plain = [f"{a}{b}" for a in "bdfgklmnprst" for b in ("an", "el", "ir", "os", "um")]
