@@ -12,12 +12,23 @@ from logwarden.sources.storage import bounded_broadcast
 
 # A run of 16 or more characters that keys and tokens consist of.
 VALUE = r"[A-Za-z0-9+/_-]{16,}={0,2}"
-SECRET_WORDS = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|private|credential|bearer|auth)"
+# Any value assigned to a credential word, quoted or up to the next blank, and the password of a URL: (before)(value).
+ASSIGNED = (r"""(?i)((?:token|secret|passw|passphrase|pwd|api.?key|access.?key|private.?key|credential|auth(?!or))\w*["']?\s*"""
+            r"""(?::=|=>|[:=])\s*(?:(?:bearer|basic)\s+)?["']?)("""
+            r"""(?<=")(?!")[^"\\\n]*+(?:\\.[^"\\\n]*+)*+(?=")|(?<=')(?!')[^'\\\n]*+(?:\\.[^'\\\n]*+)*+(?=')|"""
+            r"""[^\s"']\S*(?<![,;"']))["']?""")
+URL_PASSWORD = r"(://[^\s/:@]*:)([^\s/]+)@"
+# Values that are also masked where nothing before them tells that they are secret.
+DISTINCTIVE = r"^(?=.*[^A-Za-z]).{8,}$"
+SECRET_WORDS = r"(?i)(token|secret|passw|passphrase|pwd|api.?key|access.?key|private|credential|bearer|auth|://[^\s/:@]*:$)"
+# Variables, calls, placeholders and masks that stand where a credential could.
+REFERENCE = r"(?i)^[\[<{$%(]|[(\[]|\*{3}|x{4}|^\w+\.[a-z_.]+$|^(none|null|nil|true|false|undefined)\W*$"
 HARMLESS_WORDS = r"(?i)(sha\d*|commit|checksum|digest|md5|uuid|revision|build|etag|hash|example|file|path|see|url)\b"
 DICTIONARY = ["test", "example", "sample", "user", "name", "file", "path", "index", "image", "data", "value", "config",
               "service", "request", "response", "handler", "manager", "public", "static", "version", "content", "with",
               "from", "that", "this", "tion", "ment", "ing", "the", "and", "com", "org", "http", "www", "src", "lib"]
-FEATURES = ["size", "digits", "upper", "changes", "dictionary", "slashes", "secret_word", "harmless_word", "assigned"]
+FEATURES = ["size", "digits", "upper", "changes", "dictionary", "slashes", "secret_word", "harmless_word", "assigned",
+            "symbols", "kinds", "literal", "reference"]
 
 # Findings made up for training, none of them real: (text before, value, whether it is a secret).
 LABELLED = [
@@ -31,6 +42,15 @@ LABELLED = [
     ("the ", "internationalization", 0), ("class ", "RequestHandlerManagerService", 0), ("card ", "4111111111111111", 0),
     ("token = ", "example_token_value_test", 0), ("password: ", "----------------------", 0), ("und ", "geschwindigkeitsbegrenzung", 0),
     ("a ", "================", 0), ("call ", "00441632960961123", 0), ("of ", "thereeringstionander", 0), ("x ", "well-known-user-name", 0),
+    ("password: ", "hunter2!", 1), ("://admin:", "s3cr3t", 1), ("://root:", "P@ssw0rd!", 1), ("pwd=", "x7#Kq9$", 1),
+    ("password=\"", "letmein", 1), ("://bob:", "swordfish", 1), ("PASSWORD=", "Qwerty!2024", 1), ("token: ", "ab12-cd34", 1),
+    ("passwd = \"", "m&n8@zz", 1), ("auth = '", "Zx9#pL2", 1), ("secret = \"", "k!tt3n$", 1), ("passphrase: \"", "seven green boats", 1),
+    ("://app:", "pa55&word", 1), ("password = '", "dragon", 1), ("password = ", "blue42", 1), ("pwd: ", "R2d2@c3po", 1),
+    ("password: ", "required", 0), ("password = ", "None", 0), ("token: ", "string", 0), ("secret = ", "true", 0),
+    ("password=", "$PASSWORD", 0), ("password: ", "********", 0), ("token = \"", "[SECRET]", 0), ("token = ", "get_token()", 0),
+    ("password = ", "os.environ['PW']", 0), ("secret: ", "the", 0), ("tokens: ", "500", 0), ("passwords: ", "should", 0),
+    ("password = \"", "<password>", 0), ("auth: ", "basic", 0), ("credentials: ", "see", 0), ("token=", "self.token", 0),
+    ("password: ", "{{password}}", 0), ("://user:", "[SECRET]", 0), ("://user:", "${PASSWORD}", 0), ("secret: ", "patience.", 0),
 ]
 
 
@@ -46,7 +66,10 @@ def with_features(found: DataFrame) -> DataFrame:
         "size": F.length("value").cast("double"), "digits": _share("value", "[^0-9]"), "upper": _share("value", "[^A-Z]"),
         "changes": F.regexp_count("value", F.lit(changes)) / F.length("value"),
         "dictionary": 1 - _share("value", "(?i)" + "|".join(DICTIONARY)), "slashes": _share("value", "[^/_=-]"),
-        "secret_word": flag(SECRET_WORDS), "harmless_word": flag(HARMLESS_WORDS), "assigned": flag("[=:]")})
+        "secret_word": flag(SECRET_WORDS), "harmless_word": flag(HARMLESS_WORDS), "assigned": flag("[=:]"),
+        "symbols": _share("value", "[A-Za-z0-9/_=-]"), "literal": flag("[\"']$|://[^\\s/:@]*:$"),
+        "kinds": sum(F.col("value").rlike(kind).cast("double") for kind in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]")),
+        "reference": F.col("value").rlike(REFERENCE).cast("double")})
 
 
 def train_forest(spark: SparkSession, labelled: DataFrame | None = None, trees: int = 30) -> RandomForestClassificationModel:
@@ -58,32 +81,56 @@ def train_forest(spark: SparkSession, labelled: DataFrame | None = None, trees:
         VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows))
 
 
+def _key() -> F.Column:
+    """Rows are told apart by their id, and those without one by their text."""
+    return F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("print")).alias("_key")
+
+
+def _told(pattern: str) -> F.Column:
+    """The text's matches of a pattern with two groups, as ``before`` and ``value``."""
+    return F.transform(F.regexp_extract_all("text", F.lit(pattern), F.lit(0)), lambda m: F.struct(
+        F.regexp_extract(m, pattern, 1).alias("before"), F.regexp_extract(m, pattern, 2).alias("value")))
+
+
+def _findings(docs: DataFrame, forest: RandomForestClassificationModel) -> DataFrame:
+    words = docs.select(_key(), F.split("text", r"\s+").alias("words"))
+    long_ones = F.filter(F.transform("words", lambda w, i: F.when(F.length(w) >= 16, i)), lambda i: i.isNotNull())
+    near = words.select("_key", "words", F.explode(long_ones).alias("i")).select(
+        "_key", F.expr("words[i]").alias("word"), F.expr("array_join(slice(words, greatest(i - 1, 1), least(i, 2)), ' ')").alias("left"))
+    runs = near.select("_key", "word", "left", F.explode(F.regexp_extract_all("word", F.lit(VALUE), F.lit(0))).alias("value")).select(
+        "_key", F.concat("left", F.lit(" "), F.expr("left(word, instr(word, value) - 1)")).alias("before"), "value", F.lit(False).alias("told"))
+    assigned = docs.select(_key(), F.explode(F.concat(_told(ASSIGNED), _told(URL_PASSWORD))).alias("m")).select("_key", "m.before", "m.value", F.lit(True).alias("told")).where(
+        (F.trim("value") != "") & ~F.col("value").rlike(f"^{VALUE}$"))
+    scored = forest.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_features(runs.union(assigned))))
+    return scored.select("_key", "before", "value", "told", vector_to_array("probability")[1].alias("probability")).withColumn(
+        "is_secret", F.col("probability") >= 0.5)
+
+
 def secret_findings(docs: DataFrame, forest: RandomForestClassificationModel) -> DataFrame:
     """All candidates: ``doc_id``, ``before``, ``value``, ``probability`` and ``is_secret`` (from 0.5 on).
 
-    Whole texts are searched. Null and empty texts have no candidates.
+    Candidates are long runs of key characters, all values assigned to a credential word
+    and the passwords of URLs. Whole texts are searched. Null and empty texts have none.
     """
-    words = docs.select("doc_id", F.split("text", r"\s+").alias("words"))
-    long_ones = F.filter(F.transform("words", lambda w, i: F.when(F.length(w) >= 16, i)), lambda i: i.isNotNull())
-    near = words.select("doc_id", "words", F.explode(long_ones).alias("i")).select(
-        "doc_id", F.expr("words[i]").alias("word"), F.expr("array_join(slice(words, greatest(i - 1, 1), least(i, 2)), ' ')").alias("left"))
-    found = near.select("doc_id", "word", "left", F.explode(F.regexp_extract_all("word", F.lit(VALUE), F.lit(0))).alias("value")).select(
-        "doc_id", "value", F.concat("left", F.lit(" "), F.expr("left(word, instr(word, value) - 1)")).alias("before"))
-    scored = forest.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_features(found)))
-    return scored.select("doc_id", "before", "value", vector_to_array("probability")[1].alias("probability")).withColumn(
-        "is_secret", F.col("probability") >= 0.5)
+    return _findings(docs, forest).select("_key.doc_id", "before", "value", "probability", "is_secret")
 
 
 def without_secrets(docs: DataFrame, forest: RandomForestClassificationModel, mask: str = "[SECRET]") -> DataFrame:
     """Replaces every secret in ``text`` by ``mask`` and adds ``n_secrets``, the different ones of the document.
 
-    Rows and other columns stay; rows that share an id lose the secrets of all of them.
-    A null id keeps its text.
+    Rows and other columns stay; rows that share an id lose the secrets of all of them,
+    rows without an id their own. Short or purely alphabetic values could be ordinary words
+    elsewhere, so they are masked only where they are assigned.
     """
-    secrets = secret_findings(docs, forest).where("is_secret").groupBy("doc_id").agg(
-        F.array_sort(F.collect_set("value"), lambda a, b: F.length(b) - F.length(a)).alias("_secrets"))
-    joined = docs.join(bounded_broadcast(secrets, "secrets"), "doc_id", "left")
-    masked = F.aggregate("_secrets", F.col("text"), lambda text, s: F.replace(text, s, F.lit(mask)))
+    bound = F.col("told") & ~F.col("value").rlike(DISTINCTIVE)
+    found = F.struct("value", F.when(bound, F.concat("before", "value")).otherwise(F.col("value")).alias("old"),
+                     F.when(bound, F.concat("before", F.lit(mask))).otherwise(F.lit(mask)).alias("new"))
+    secrets = _findings(docs, forest).where("is_secret").groupBy("_key").agg(
+        F.array_sort(F.collect_set(found), lambda a, b: F.length(b["old"]) - F.length(a["old"])).alias("_secrets"))
+    joined = docs.withColumn("_key", _key()).join(bounded_broadcast(secrets, "secrets"), "_key", "left")
+    masked = F.aggregate("_secrets", F.col("text"), lambda text, s: F.replace(text, s["old"], s["new"]))
+    whole = F.filter("_secrets", lambda s: ~F.exists("_secrets", lambda t: (t["value"] != s["value"]) & F.contains(t["value"], s["value"])))
     return joined.withColumns({"text": F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(masked),
-                               "n_secrets": F.when(F.col("_secrets").isNull(), 0).otherwise(F.size("_secrets"))}).select(
+                               "n_secrets": F.when(F.col("_secrets").isNull(), 0).otherwise(
+                                   F.size(F.array_distinct(F.transform(whole, lambda s: s["value"]))))}).select(
         *docs.columns, *(["n_secrets"] if "n_secrets" not in docs.columns else []))

@@ -69,6 +69,20 @@ def test_secrets_are_masked_and_hashes_stay(spark):
     assert secret_findings(docs, forest).count() == 2
 
 
+def test_short_passwords_and_rows_without_an_id_are_masked(spark):
+    # Credentials made up for the test.
+    key = "0a1b9c8d7e6f5a4b3c2d1e0f9a8b7c6d5e4f3a2b"
+    docs = spark.createDataFrame([
+        (1, 'password = "Tr0ub4dor&3" and again Tr0ub4dor&3', "x"), (2, "open postgres://app:w1nt3r!@db.local/main now", "x"),
+        (3, "The password: required. A secret: the sauce.", "x"), (4, "password = os.getenv('PW')", "x"),
+        (None, f"token = {key}", "x"), (None, "nothing here", "x")], SCHEMA)
+    got = {(r.doc_id, r.text, r.n_secrets) for r in without_secrets(docs, train_forest(spark)).collect()}
+    assert got == {
+        (1, 'password = "[SECRET]" and again [SECRET]', 1), (2, "open postgres://app:[SECRET]@db.local/main now", 1),
+        (3, "The password: required. A secret: the sauce.", 0), (4, "password = os.getenv('PW')", 0),
+        (None, "token = [SECRET]", 1), (None, "nothing here", 0)}
+
+
 def test_licence_notices(spark):
     docs = spark.createDataFrame([(1, "Intro.\nlicensed under the APACHE license version 2.0\nEnd.", "x"), (2, "The license of a driver.", "x"),
                                   (3, None, "x")], SCHEMA)
