@@ -17,7 +17,7 @@ WORD = re.compile(r"[^\W\d_]+")
 DISCOUNT = 2.0
 SHARED = 0.2
 WINDOW = 4
-# The models learn from at most this many labelled texts, chosen by a hash of the text.
+# The four weights are fitted on about this many labelled texts at most, chosen by a hash of the text.
 MAX_LABELLED = 20_000
 
 
@@ -88,15 +88,15 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def fit(labelled: DataFrame, most: int = MAX_LABELLED) -> Models:
-    """Learns from ``text`` and ``toxic`` (0 or 1) of at most ``most`` distinct texts.
+    """Learns from ``text`` and ``toxic`` (0 or 1) of all distinct texts.
 
-    Three quarters of them give the counts, in Spark; the others set the weights that
-    turn log-likelihood ratios into a probability. A pair of words counts once for each
+    Three quarters of them give the counts, in Spark; about ``most`` of the others at most
+    set the weights that turn log-likelihood ratios into a probability. A pair of words counts once for each
     text. Words and pairs counted no more than twice carry no evidence and are left to
     the shared backoff, so they never leave the cluster.
     """
     texts = (labelled.where("text is not null and toxic is not null").groupBy("text").agg(F.max("toxic").alias("toxic"))
-             .withColumn("part", F.xxhash64("text")).orderBy("part").limit(most).persist())
+             .withColumn("part", F.xxhash64("text")).persist())
 
     def pairs_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -121,7 +121,9 @@ def fit(labelled: DataFrame, most: int = MAX_LABELLED) -> Models:
         yield from frames(((*map(float, shared.value.features(t)), int(y)) for b in batches
                            for t, y in zip(b["text"], b["toxic"])), ["c", "mean", "top", "next", "toxic"])
 
-    known = texts.where("pmod(part, 4) = 0").select("text", "toxic").mapInPandas(
+    others = texts.where("pmod(part, 4) = 0")
+    one_in = max(1, math.ceil(others.count() / most))
+    known = others.where(f"pmod(shiftright(part, 2), {one_in}) = 0").select("text", "toxic").mapInPandas(
         measure, "c double, mean double, top double, next double, toxic int").toPandas()
     if len(known):
         models.weights = _logistic(known.iloc[:, :4].to_numpy(float), known["toxic"].to_numpy(float))

@@ -109,7 +109,9 @@ def test_toxic_words_are_learnt(spark):
         return " ".join(words)
 
     rows = [(i, text(i % 4 == 0), i % 4 == 0) for i in range(800)]
-    models = fit(spark.createDataFrame([(t, int(y)) for _, t, y in rows[:600]], "text string, toxic int"))
+    labelled = spark.createDataFrame([(t, int(y)) for _, t, y in rows[:600]], "text string, toxic int")
+    models, quick = fit(labelled), fit(labelled, most=40)
+    assert (quick.single, quick.pairs, quick.contexts) == (models.single, models.pairs, models.contexts)
     docs = spark.createDataFrame([(i, t, "x") for i, t, _ in rows[600:]] + [(9000, None, "x"), (9001, "", "x")], SCHEMA)
     got = {r.doc_id: r.predicted for r in toxicity_scores(docs, models).collect()}
     assert sum(got[i] == y for i, _, y in rows[600:]) >= 190
