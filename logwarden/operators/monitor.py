@@ -188,7 +188,10 @@ def rollover_decisions(polls: DataFrame, wait_s: int = 60, max_restarts: int = 5
 
 
 def monitor_actions(polls: DataFrame, wait_s: int = 60, max_restarts: int = 5) -> DataFrame:
-    """Every action on a stalled exporter: restarts, and at escalation restart or roll over."""
+    """Every action on a stalled exporter: restarts, and at escalation restart or roll over.
+
+    ``lagging`` tells whether the loaded data trailed the files on disk at that poll.
+    """
     marked = marked_polls(polls)
     dec = stall_decisions(polls, wait_s, max_restarts, marked)
     lag = marked.select("source", "poll_time", poll_lagging().alias("_lag"))
@@ -196,7 +199,7 @@ def monitor_actions(polls: DataFrame, wait_s: int = 60, max_restarts: int = 5) -
     return (dec.join(lag, ["source", "poll_time"])
             .select("source", "poll_time",
                     F.when(esc & F.col("_lag"), F.lit("rollover")).otherwise(F.lit("restart"))
-                    .alias("action"), esc.alias("escalated")))
+                    .alias("action"), F.col("_lag").alias("lagging"), esc.alias("escalated")))
 
 
 def stall_minutes(wait_s: int, max_restarts: int) -> int:

@@ -19,7 +19,7 @@ from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from functools import reduce
 
-from py4j.protocol import Py4JJavaError
+from py4j.protocol import Py4JError, Py4JJavaError
 from pyspark.errors import AnalysisException, ParseException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,17 +135,40 @@ def _window_rows(log: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def _failure(log: DataFrame, rules: list[Rule], as_of: datetime) -> str | None:
-    """Why the applied rules cannot be evaluated over the purge window, or None when they can."""
+    """Why the applied rules cannot be evaluated over the purge window, or None when they can.
+
+    Only errors of evaluation count.  A job that fails for another reason, such as lost
+    executors or files, says nothing about the rules, so its error is raised.
+    """
     hits = [F.count_if(rule_hit(r)).alias(f"r{i}") for i, r in enumerate(rules) if r.applied]
     if not hits:
         return None
     try:
         _window_rows(log, as_of).agg(*hits).collect()
     except (PySparkException, Py4JJavaError) as exc:
+        if not _is_data_error(exc):
+            raise
         return _first_line(exc)
     return None
 
 
+# First two characters of the SQL states of data errors (casts, arithmetic, invalid input) and of invalid expressions.
+DATA_ERRORS = ("22", "42")
+
+
+def _is_data_error(exc: Exception) -> bool:
+    """Whether an error, or a cause of it, is one that an expression's evaluation raises."""
+    state = exc.getSqlState() if isinstance(exc, PySparkException) else None
+    cause = getattr(exc, "java_exception", None) or getattr(exc, "_origin", None)
+    while cause is not None and not (state or "").startswith(DATA_ERRORS):
+        try:
+            state = cause.getSqlState()
+        except (Py4JError, TypeError):  # no exception of Spark's own
+            state = None
+        cause = cause.getCause()
+    return (state or "").startswith(DATA_ERRORS)
+
+
 def without_failing(log: DataFrame, rules: list[Rule], as_of: datetime) -> list[Rule]:
     """The rules, with those that fail on the purge window's rows marked invalid.
 

@@ -1,4 +1,4 @@
-"""Audit history jobs: daily append, day replacement, backfill, layout rewrite.
+"""Audit history jobs: daily append, day replacement, backfill, catch-up, layout rewrite.
 
 All of them write the history table partitioned by ``event_month``.  The
 daily append is guarded per source by the day gate (nothing is appended for a
@@ -11,15 +11,15 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwarden.config import AUTH_EVENT, CHANGE_EVENT
 from logwarden.functions.times import audit_day, month_key, within
 from logwarden.operators import audit
 from logwarden.plans.layout import Tables, resolve_as_of
-from logwarden.schema import HISTORY_COLUMNS
+from logwarden.schema import EVENT_LOG_COLUMNS, HISTORY_COLUMNS, HISTORY_SCHEMA
 from logwarden.sources.history import append_history, cluster_by_time, create_history
 from logwarden.sources.storage import (bounded_broadcast, empty_partitions, materialize,
                                        overwrite_partitions)
@@ -32,8 +32,7 @@ def daily_change_audit(spark: SparkSession, root: str, as_of: datetime | None =
                        offset_s: int = 0, sources: list[str] | None = None) -> DataFrame:
     """Appends the audited day's identity-enriched changes to the history; returns them.
 
-    The rows are staged in the shared folder before the append, so the returned
-    frame is exactly what was appended, and a failed append can be redone.
+    The returned frame is the staged copy, so it is exactly what was appended.
     """
     t = Tables(root)
     as_of = resolve_as_of(spark, as_of)
@@ -42,9 +41,7 @@ def daily_change_audit(spark: SparkSession, root: str, as_of: datetime | None =
     if sources is not None:
         log = log.filter(F.col("source").isin(list(sources)))
     rows = audit.audit_snapshot(log, read_history(spark, t.history_path), as_of, offset_s)
-    staged = materialize(rows, "audit-append")
-    append_history(staged, t.history_path)
-    return staged
+    return append_history(rows, t.history_path)
 
 
 def audit_day_replace(spark: SparkSession, root: str, as_of: datetime | None = None,
@@ -75,55 +72,89 @@ def audit_day_replace(spark: SparkSession, root: str, as_of: datetime | None = N
     return read_history(spark, t.history_path)
 
 
-def backfill_rows(log: DataFrame, history: DataFrame, first: datetime, last: datetime) -> DataFrame:
-    """Audit rows of every day from ``first`` to ``last`` whose (source, day) history lacks.
+def _changes_by_day(log: DataFrame, first: datetime, end: datetime) -> DataFrame:
+    return audit.change_events(day_filter(log, first, end)).withColumn("_day", F.to_date("event_time"))
 
-    Equivalent to running the daily audit once per day in date order: a day's
-    gate looks only at that day's history, and a day's rows fall only in that
-    day, so the days are independent and are computed in one pass.  Each change
-    meets the identities of its own day and the day before, through an equi-join
-    on (source, user, day) against identities expanded to the two days they cover.
+
+def _with_day_identities(changes: DataFrame, log: DataFrame, first: datetime, end: datetime) -> DataFrame:
+    """History rows of changes from several days (``_day``).
+
+    Each change meets the identities of its own day and the day before, through an
+    equi-join on (source, user, day) against identities expanded to the two days they cover.
     """
-    end = last + timedelta(days=1)
-    changes = (day_filter(log, first, end)
-               .filter((F.col("event") == F.lit(CHANGE_EVENT)) & (F.length("data_presentation") > 0))
-               .withColumn("_day", F.to_date("event_time")))
-    auth = (day_filter(log, first - timedelta(days=1), end)
-            .filter((F.col("event") == F.lit(AUTH_EVENT)) & (F.length("data") > 0))
+    auth = (audit.auth_events(day_filter(log, first - timedelta(days=1), end))
             .select("source", "user_name", F.col("data").alias("_identity"),
                     F.to_date("event_time").alias("_seen")).distinct())
     ids = bounded_broadcast(
         auth.withColumn("_day", F.explode(F.array(F.col("_seen"), F.date_add("_seen", 1))))
-        .select("source", "user_name", "_day", "_identity").distinct(), "backfill-identities")
-    audited = bounded_broadcast(day_filter(history, first, end)
-                                .select("source", F.to_date("event_time").alias("_day")).distinct(),
-                                "backfill-audited-days")
-    rows = (changes.join(audited, ["source", "_day"], "left_anti")
-            .join(ids, ["source", "user_name", "_day"], "left")
+        .select("source", "user_name", "_day", "_identity").distinct(), "day-identities")
+    return (changes.join(ids, ["source", "user_name", "_day"], "left")
             .withColumn("user_ad", F.coalesce("_identity", F.lit("")))
-            .withColumn("event_month", month_key("event_time")))
-    return rows.select(*HISTORY_COLUMNS)
+            .withColumn("event_month", month_key("event_time")).select(*HISTORY_COLUMNS))
 
 
-def history_backfill(spark: SparkSession, root: str, first: datetime | None = None,
-                     last: datetime | None = None) -> DataFrame:
-    """Fills every day from ``first`` to ``last`` that the history lacks; returns the rows written.
+def _audited_days(history: DataFrame, first: datetime, end: datetime) -> DataFrame:
+    return bounded_broadcast(day_filter(history, first, end)
+                             .select("source", F.to_date("event_time").alias("_day")).distinct(), "audited-days")
 
-    Defaults: from the log's first day to the day before the job clock.  Rerunning
-    after a stop writes nothing twice, because written days close their gate.
+
+def backfill_rows(log: DataFrame, history: DataFrame, first: datetime, last: datetime) -> DataFrame:
+    """Audit rows of every day from ``first`` to ``last`` whose (source, day) history lacks.
+
+    Equivalent to running the daily audit once per day in date order: a day's
+    gate looks only at that day's history, and a day's rows fall only in that
+    day, so the days are independent and are computed in one pass.
     """
+    end = last + timedelta(days=1)
+    missing = _changes_by_day(log, first, end).join(_audited_days(history, first, end), ["source", "_day"], "left_anti")
+    return _with_day_identities(missing, log, first, end)
+
+
+def late_change_rows(log: DataFrame, history: DataFrame, first: datetime, last: datetime) -> DataFrame:
+    """Audit rows of changes that were loaded after their (source, day) had been audited.
+
+    Such a change has no history row equal to it in all columns that both tables share,
+    nulls being equal.  Whole rows are compared, so no frequent value gathers in one task.
+    """
+    end = last + timedelta(days=1)
+    changes = _changes_by_day(log, first, end).join(_audited_days(history, first, end), ["source", "_day"], "left_semi")
+    shared = [c for c in HISTORY_COLUMNS if c in EVENT_LOG_COLUMNS]
+    known = day_filter(history, first, end).select(*(F.col(c).alias(f"_known_{c}") for c in shared))
+    equal = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.col(f"_known_{c}")) for c in shared))
+    return _with_day_identities(changes.join(known, equal, "left_anti"), log, first, end)
+
+
+def _fill_history(spark: SparkSession, root: str, rows_of, first: datetime | None, last: datetime | None) -> DataFrame:
     t = Tables(root)
     log = t.event_log(spark)
+    create_history(spark, t.history_path)
     if first is None:
-        lo = log.agg(F.min("event_time")).collect()[0][0]
-        first = datetime(lo.year, lo.month, lo.day)
+        first = log.agg(F.date_trunc("day", F.min("event_time"))).first()[0]
     if last is None:
         last = audit_day(resolve_as_of(spark, None))
-    create_history(spark, t.history_path)
-    rows = backfill_rows(log, read_history(spark, t.history_path), first, last)
-    staged = materialize(rows, "audit-backfill")
-    append_history(staged, t.history_path)
-    return staged
+    if first is None or first > last:  # an empty log, or one that starts after the last day
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+    return append_history(rows_of(log, read_history(spark, t.history_path), first, last), t.history_path)
+
+
+def history_backfill(spark: SparkSession, root: str, first: datetime | None = None,
+                     last: datetime | None = None) -> DataFrame:
+    """Fills every day from ``first`` to ``last`` that the history lacks; returns the rows written.
+
+    Defaults: from the log's first day to the day before the job clock.  A run after a
+    stop completes the interrupted append and writes nothing twice.
+    """
+    return _fill_history(spark, root, backfill_rows, first, last)
+
+
+def audit_catch_up(spark: SparkSession, root: str, first: datetime | None = None,
+                   last: datetime | None = None) -> DataFrame:
+    """Appends changes that reached the log only after their day was audited; returns the rows written.
+
+    Days that the history lacks altogether are left to ``history_backfill``.  Defaults
+    as there.  A second run appends nothing.
+    """
+    return _fill_history(spark, root, late_change_rows, first, last)
 
 
 def history_layout_rewrite(spark: SparkSession, root: str) -> DataFrame:

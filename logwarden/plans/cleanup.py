@@ -1,10 +1,10 @@
-"""Deletion jobs on the stored event log: retention and user-written purge rules.
+"""Deletion jobs on the stored event log: retention, user-written purge rules and repeated rows.
 
-Both rewrite only the ``event_date`` partitions that hold deleted rows (see
+All rewrite only the ``event_date`` partitions that hold deleted rows (see
 ``sources.storage.delete_rows``) and return per-source counts taken before the
-rewrite.  Running either twice deletes nothing the second time: retention
+rewrite.  Running one twice deletes nothing the second time: retention
 keeps the border segment, so the cutoff does not move, and purged rows are
-gone.
+gone.  Each run first completes a change that an earlier one left half done.
 """
 
 from __future__ import annotations
@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from logwarden.operators import purge, retention
 from logwarden.plans.layout import Tables, resolve_as_of
+from logwarden.schema import EVENT_LOG_COLUMNS
+from logwarden.sources.ingest import LAYOUT, settle
+from logwarden.sources.journal import replace_partitions
 from logwarden.sources.storage import bounded_broadcast, delete_rows, materialize
 from logwarden.sources.tables import read_event_log
 
@@ -32,6 +35,7 @@ def retention_cleanup(spark: SparkSession, root: str, depth_days: int = 20,
     come from it.  Only the damaged partitions are then read in full and rewritten.
     """
     t = Tables(root)
+    settle(spark, t.event_log_path)
     table = read_event_log(spark, t.event_log_path, keep_extra=True)
     segs = materialize(retention.segment_row_counts(table), "retention-segments")
     cutoffs = retention.retention_cutoffs(segs, depth_days)
@@ -58,6 +62,7 @@ def purge_rule_cleanup(spark: SparkSession, root: str, as_of: datetime | None =
     """Deletes the purge window's rows that match an enabled valid rule; invalid rules are reported."""
     t = Tables(root)
     as_of = resolve_as_of(spark, as_of)
+    settle(spark, t.event_log_path)
     table = read_event_log(spark, t.event_log_path, keep_extra=True)
     rules = purge.load_rules(spark, t.purge_rules(spark)) if rules is None else rules
     rules = purge.without_failing(table, rules, as_of)
@@ -71,3 +76,28 @@ def purge_rule_cleanup(spark: SparkSession, root: str, as_of: datetime | None =
     delete_rows(spark, scope, t.event_log_path, "event_date",
                 purge.match_condition(rules, as_of, sources), "purge")
     return counts
+
+
+def duplicate_row_cleanup(spark: SparkSession, root: str) -> DataFrame:
+    """Keeps one row of each set of log rows that are equal in all fixed columns, nulls included.
+
+    Reloaded segments leave such copies.  They share their event time and so their
+    partition; partitions without copies keep their files.  Returns the rows of every
+    source before, deleted and after.
+    """
+    t = Tables(root)
+    settle(spark, t.event_log_path)
+    table = read_event_log(spark, t.event_log_path, keep_extra=True)
+    copies = (table.groupBy(*EVENT_LOG_COLUMNS, "event_date").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+              .groupBy("source", "event_date").agg(F.sum(F.col("n") - 1).alias("surplus")))
+    copies = materialize(copies, "surplus-copies")
+    counts = (table.groupBy("source").agg(F.count(F.lit(1)).alias("rows_before"))
+              .join(copies.groupBy("source").agg(F.sum("surplus").alias("_surplus")), "source", "left")
+              .withColumn("rows_deleted", F.coalesce("_surplus", F.lit(0)).cast("long"))
+              .select("source", "rows_before", "rows_deleted", (F.col("rows_before") - F.col("rows_deleted")).alias("rows_after")))
+    counts = materialize(counts, "copy-counts")
+    days = [r["event_date"] for r in copies.select("event_date").distinct().collect()]  # one row for each day
+    if days:
+        kept = table.where(F.col("event_date").isin(days)).dropDuplicates(EVENT_LOG_COLUMNS)
+        replace_partitions(kept, t.event_log_path, "event_date", "without-copies", LAYOUT)
+    return counts

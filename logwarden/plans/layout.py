@@ -50,6 +50,10 @@ class Tables:
     def purge_rules_path(self) -> str:
         return self.path("purge_rules")
 
+    @property
+    def alerts_path(self) -> str:
+        return self.path("alerts")
+
     def event_log(self, spark: SparkSession) -> DataFrame:
         return tables.read_event_log(spark, self.event_log_path)
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.config import Policy
-from logwarden.operators import purge
+from logwarden.operators import monitor, purge
 from logwarden.plans import archiving, audit_jobs, cleanup
 from logwarden.plans.layout import Tables, resolve_as_of
 from logwarden.sources.storage import materialize
@@ -76,3 +76,22 @@ def maintenance_cycle(spark: SparkSession, root: str, archive_dir: str,
     grid = log_sources.withColumn("step", F.explode(F.array(*[F.lit(s) for s in STEPS])))
     return (grid.join(counted, ["source", "step"], "left")
             .select("source", "step", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
+
+
+def rollover_maintenance(spark: SparkSession, root: str, archive_dir: str, as_of: datetime | None = None,
+                         depth_days: int = 20, offset_s: int = 0) -> DataFrame:
+    """One maintenance pass for every source that the monitor rolls over to its newest file.
+
+    Archives every segment older than the newest file (removing only fully loaded
+    ones), then audits, and only after the audit applies retention and purge rules.
+    All such sources share one pass, so the number of jobs does not grow with them.
+    Returns (source, step, rows) for these sources; the others stay as they are.
+    """
+    t = Tables(root)
+    rolled = (monitor.rollover_decisions(t.polls(spark)).where("decision = 'rollover'").select("source").distinct()
+              .join(t.event_log(spark).select("source").distinct(), "source", "left_semi"))
+    sources = sorted(r["source"] for r in rolled.collect())  # one row for each source
+    if not sources:
+        return spark.createDataFrame([], "source string, step string, rows bigint")
+    done = maintenance_cycle(spark, root, archive_dir, as_of, depth_days, offset_s, rollover=True, sources=sources)
+    return done.where(F.col("source").isin(sources))

@@ -1,4 +1,4 @@
-"""Poll collection: one observation per source appended to the polls table.
+"""Poll collection and alerting: observations appended to the polls table, alerts to the alerts table.
 
 A scheduler runs this once per polling interval; the freshness monitor
 (batch or streaming) reads the polls table.  An observation already present
@@ -11,9 +11,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logwarden.operators import monitor
 from logwarden.operators.segments import poll_observations
 from logwarden.plans.layout import Tables, resolve_as_of
-from logwarden.schema import POLLS_SCHEMA
+from logwarden.schema import ALERTS_SCHEMA, POLLS_SCHEMA
+from logwarden.sources.alerts import write_alerts
 from logwarden.sources.storage import materialize, path_exists
 
 
@@ -29,3 +31,14 @@ def poll_collection(spark: SparkSession, root: str, poll_time: datetime | None =
                        "left_anti")
     new.select(*POLLS_SCHEMA.fieldNames()).write.mode("append").parquet(t.polls_path)
     return obs
+
+
+def record_alerts(spark: SparkSession, root: str, wait_s: int = 60, max_restarts: int = 5) -> DataFrame:
+    """Appends the stall and availability alerts of the whole poll series to the alerts table; returns the table.
+
+    The streaming monitor writes to the same table.  An alert is known by source, poll
+    time and kind, so whichever comes second adds nothing.
+    """
+    t = Tables(root)
+    write_alerts(monitor.freshness_alerts(t.polls(spark), wait_s, max_restarts), t.alerts_path)
+    return spark.read.schema(ALERTS_SCHEMA).parquet(t.alerts_path)

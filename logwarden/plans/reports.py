@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from logwarden.functions.times import audit_day
-from logwarden.operators import activity, audit, monitor, purge, retention, segments
+from logwarden.operators import activity, attribution, audit, monitor, purge, retention, segments
 from logwarden.plans.layout import Tables, resolve_as_of
 from logwarden.sources.tables import history_day
 
@@ -60,6 +60,11 @@ def day_probe(spark: SparkSession, root: str, as_of: datetime | None = None,
     return audit.day_probe(Tables(root).event_log(spark), resolve_as_of(spark, as_of), offset_s)
 
 
+def change_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of the log with the login its user made last before it."""
+    return attribution.change_attribution(Tables(root).event_log(spark))
+
+
 def unidentified_changes(spark: SparkSession, root: str, as_of: datetime | None = None,
                          offset_s: int = 0) -> DataFrame:
     """Per user, the audited day's changes that no login identity covers."""

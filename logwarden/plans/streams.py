@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logwarden.plans.layout import Tables
 from logwarden.session import new_workdir
+from logwarden.streaming import late_polls as late
 from logwarden.streaming import monitor, watermark
 
 
@@ -39,3 +40,11 @@ def monitor_decisions_stream(spark: SparkSession, root: str, out_root: str | Non
     out = _out(spark, out_root, "freshness-monitor")
     return monitor.monitor_decisions_stream(spark, Tables(root).polls_path, f"{out}/output",
                                             f"{out}/checkpoint", wait_s, max_restarts)
+
+
+def late_polls(spark: SparkSession, root: str, out_root: str | None = None,
+               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Polls delivered after a later poll of their source, found by a stream over the deliveries."""
+    out = _out(spark, out_root, "late-polls")
+    return late.late_polls(spark, Tables(root).path("poll_deliveries"), f"{out}/output", f"{out}/checkpoint",
+                           max_files_per_trigger)

@@ -61,6 +61,8 @@ POLLS_SCHEMA = StructType([
     StructField("newest_file", StringType()),
 ])
 
+POLL_DELIVERIES_SCHEMA = StructType(POLLS_SCHEMA.fields + [StructField("delivered_at", TimestampNTZType())])
+
 PURGE_RULES_SCHEMA = StructType([
     StructField("rule_id", LongType()),
     StructField("source", StringType()),

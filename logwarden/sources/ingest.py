@@ -6,7 +6,8 @@ file that fails is rejected whole.  Accepted files are written in one append,
 range-partitioned by time so that each task writes few, time-ordered files per
 ``event_date`` folder.  Paths of loaded files are recorded in the table's
 ``_ingested_files`` folder (ignored by readers), so loading the same files
-again adds nothing.
+again adds nothing.  The load is planned in the table's journal; if it is stopped
+midway, the next run adds the rows still missing.
 """
 
 from __future__ import annotations
@@ -19,12 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.schema import EVENT_LOG_COLUMNS, EVENT_LOG_SCHEMA
+from logwarden.sources.journal import close_change, finish_changes, missing_rows, open_changes, plan_change
 from logwarden.sources.storage import path_exists
 
 log = logging.getLogger(__name__)
 
 MANIFEST = "_ingested_files"
 
+# Order of the rows in the date layout.
+LAYOUT = ["event_date", "event_time"]
+
 # Arrow type names accepted for each Spark type of the fixed schema.
 _ARROW_TYPES = {
     "bigint": {"int64"},
@@ -91,11 +96,38 @@ def _expand(spark: SparkSession, paths: list[str]) -> list[str]:
     return sorted(out)
 
 
+def _rows_of(spark: SparkSession, files: list[str]) -> DataFrame:
+    raw = spark.read.option("mergeSchema", "true").parquet(*files)
+    extras = [c for c in raw.columns if c not in EVENT_LOG_COLUMNS and c != "event_date"]
+    return raw.select(*[F.col(f.name).cast(f.dataType) for f in EVENT_LOG_SCHEMA.fields],
+                      *extras).withColumn("event_date", F.to_date("event_time"))
+
+
+def _write(rows: DataFrame, files: list[str], table_path: str) -> None:
+    """Appends the rows, then records their files as loaded."""
+    (rows.repartitionByRange(*LAYOUT).sortWithinPartitions(*LAYOUT)
+     .write.mode("append").partitionBy("event_date").parquet(table_path))
+    (rows.sparkSession.createDataFrame([(f,) for f in files], "path string")
+     .write.mode("append").parquet(f"{table_path.rstrip('/')}/{MANIFEST}"))
+
+
+def settle(spark: SparkSession, table_path: str) -> None:
+    """Completes loads and other changes of the log table that a stopped run left half done."""
+    for change in open_changes(spark, table_path):
+        if "inputs" in change.plan:
+            log.warning("finishing an interrupted load into %s", table_path)
+            files = change.plan["inputs"]
+            _write(missing_rows(_rows_of(spark, files), table_path, change), files, table_path)
+            close_change(spark, table_path, change)
+    finish_changes(spark, table_path)
+
+
 def event_log_ingest(spark: SparkSession, inputs: list[str], table_path: str) -> DataFrame:
     """Loads event-log Parquet files into the stored table; returns the table afterwards.
 
     Columns beyond the fixed thirteen pass through; ``event_date`` is added.
     """
+    settle(spark, table_path)
     files = _expand(spark, inputs)
     manifest_path = f"{table_path.rstrip('/')}/{MANIFEST}"
     todo = files
@@ -111,13 +143,7 @@ def event_log_ingest(spark: SparkSession, inputs: list[str], table_path: str) ->
             else:
                 log.warning("rejected %s: %s", row["path"], row["problem"])
     if accepted:
-        raw = spark.read.option("mergeSchema", "true").parquet(*accepted)
-        extras = [c for c in raw.columns if c not in EVENT_LOG_COLUMNS and c != "event_date"]
-        rows = raw.select(*[F.col(f.name).cast(f.dataType) for f in EVENT_LOG_SCHEMA.fields],
-                          *extras).withColumn("event_date", F.to_date("event_time"))
-        (rows.repartitionByRange("event_date", "event_time")
-         .sortWithinPartitions("event_date", "event_time")
-         .write.mode("append").partitionBy("event_date").parquet(table_path))
-        (spark.createDataFrame([(p,) for p in accepted], "path string")
-         .write.mode("append").parquet(manifest_path))
+        change = plan_change(spark, table_path, kind="load", inputs=accepted)
+        _write(_rows_of(spark, accepted), accepted, table_path)
+        close_change(spark, table_path, change)
     return spark.read.parquet(table_path)

@@ -7,8 +7,8 @@ Parquet tables have no row delete, so deleting rows rewrites partitions:
 3. overwrite exactly those partitions from the staged copy (dynamic overwrite);
 4. empty wholly deleted partitions.
 
-Unaffected partitions are never touched, and the staged copy is kept, so a
-failed overwrite can be redone from it.  Results that must describe the table
+Unaffected partitions are never touched.  The overwrite is planned in the
+table's journal, so the next run redoes one that was stopped midway.  Results that must describe the table
 *before* the rewrite are staged first as well, because Spark plans are lazy.
 """
 
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.session import new_workdir
+from logwarden.sources.journal import replace_partitions
 
 log = logging.getLogger(__name__)
 
@@ -98,8 +99,7 @@ def delete_rows(spark: SparkSession, table: DataFrame, table_path: str, partitio
     whole, partly = damaged if damaged is not None else damaged_partitions(table, partition_col, doomed)
     if partly:
         keep = table.filter(F.col(partition_col).isin(partly) & ~doomed)
-        staged = materialize(keep.select(*columns), label, [partition_col])
-        overwrite_partitions(staged.select(*columns), table_path, partition_col)
+        replace_partitions(keep.select(*columns), table_path, partition_col, label)
     if whole:
         data_schema = table.select(*columns).drop(partition_col).schema
         empty_partitions(spark, table_path, partition_col, whole, data_schema)

@@ -43,7 +43,7 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
 
 
-def _stream(spark: SparkSession, schema: StructType, path: str, **options) -> DataFrame:
+def read_stream(spark: SparkSession, schema: StructType, path: str, **options) -> DataFrame:
     """A file stream over a folder, or over a single Parquet file through its folder."""
     reader = spark.readStream.schema(schema)
     for key, value in options.items():
@@ -66,7 +66,7 @@ def read_event_log(spark: SparkSession, path: str, streaming: bool = False,
     if "event_date" in _partition_columns(spark, path):
         schema = StructType(schema.fields + [StructField("event_date", DateType())])
     if streaming:
-        return _stream(spark, schema, path, **stream_options)
+        return read_stream(spark, schema, path, **stream_options)
     if keep_extra:
         stored = spark.read.option("mergeSchema", "true").parquet(path)
         missing = [f.name for f in schema.fields if f.name not in stored.columns]
@@ -108,7 +108,7 @@ def read_polls(spark: SparkSession, path: str, streaming: bool = False,
                **stream_options) -> DataFrame:
     """The monitor's polls, as a table or as a stream of appended files."""
     if streaming:
-        return _stream(spark, POLLS_SCHEMA, path, **stream_options)
+        return read_stream(spark, POLLS_SCHEMA, path, **stream_options)
     return spark.read.schema(POLLS_SCHEMA).parquet(path)
 
 

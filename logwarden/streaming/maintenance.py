@@ -2,9 +2,10 @@
 
 A stateful step per source remembers the last border seen on a successful
 poll and emits the polls where it first appears or moves (even backwards).
-Each source then gets one maintenance cycle for every day on which its border
-advanced, in date order, with its last advancing poll of that day as the clock,
-so a micro-batch that spans several days audits and purges each of them.  The
+Every day on which borders advanced then gets one maintenance cycle, in date
+order, for the sources that advanced on it, so a micro-batch that spans several
+days audits and purges each of them.  A source's clock is its last advancing poll
+of the day.  The
 cycle results are kept per batch.  Polls that arrive after a later poll of their
 source was handled decide nothing; they are kept as late polls.
 """
@@ -73,13 +74,17 @@ def start_border_triggered_maintenance(spark: SparkSession, root: str, polls_pat
         moved = batch.filter("not late").drop("late")
         write_batch(moved, f"{out_dir}/advances", batch_id)
         write_batch(batch.filter("late").drop("late"), f"{out_dir}/late_polls", batch_id)
-        days = moved.groupBy("source", F.to_date("poll_time").alias("day")).agg(F.max("poll_time").alias("clock"))
+        clocks = moved.groupBy("source", F.to_date("poll_time").alias("day")).agg(F.max("poll_time").alias("clock"))
+        days: dict = {}
+        for r in clocks.collect():  # one row for each source and day
+            days.setdefault(r["day"], {})[r["source"]] = r["clock"]
         done = []
-        for r in days.orderBy("day", "source").collect():  # one row for each source and day
-            cycle = maintenance_cycle(spark, root, archive_dir, as_of=r["clock"], depth_days=depth_days,
-                                      sources=[r["source"]])
-            done += [(c["source"], c["step"], c["rows"], r["clock"])
-                     for c in cycle.filter(F.col("source") == F.lit(r["source"])).collect()]
+        for _, sources in sorted(days.items()):
+            # The steps look at whole days, so all sources of a day share one cycle.
+            cycle = maintenance_cycle(spark, root, archive_dir, as_of=max(sources.values()), depth_days=depth_days,
+                                      sources=sorted(sources))
+            done += [(c["source"], c["step"], c["rows"], sources[c["source"]])
+                     for c in cycle.filter(F.col("source").isin(sorted(sources))).collect()]
         if done:
             write_batch(spark.createDataFrame(done, CYCLE_SCHEMA), f"{out_dir}/cycles", batch_id)
         batch.unpersist()

@@ -26,6 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from logwarden.config import STATUS_OK
 from logwarden.operators.monitor import alert_text, poll_lagging
 from logwarden.operators.stall import StallState, walk_stall
+from logwarden.sources.alerts import write_alerts
 from logwarden.sources.storage import path_exists
 from logwarden.sources.tables import read_polls
 from logwarden.streaming.sinks import write_batch
@@ -146,16 +147,17 @@ def _decisions(records: DataFrame) -> DataFrame:
 
 def start_freshness_monitor(spark: SparkSession, polls_path: str, out_dir: str, checkpoint: str,
                             wait_s: int = 60, max_restarts: int = 5, available_now: bool = True,
-                            max_files_per_trigger: int | None = None):
-    """Starts the monitor; alerts go to ``<out_dir>/alerts``, decisions to ``<out_dir>/decisions``,
-    and each successful poll's stall-run length to ``<out_dir>/runs``."""
+                            max_files_per_trigger: int | None = None, alerts_path: str | None = None):
+    """Starts the monitor; decisions go to ``<out_dir>/decisions`` and each successful poll's
+    stall-run length to ``<out_dir>/runs``.  Alerts go to ``alerts_path`` (default
+    ``<out_dir>/alerts``), which the batch job ``plans.polling.record_alerts`` can share."""
     options = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
     polls = read_polls(spark, polls_path, streaming=True, **options)
     records = monitor_records(polls, wait_s, max_restarts)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        write_batch(_alerts(batch, wait_s, max_restarts), f"{out_dir}/alerts", batch_id)
+        write_alerts(_alerts(batch, wait_s, max_restarts), alerts_path or f"{out_dir}/alerts")
         write_batch(_decisions(batch), f"{out_dir}/decisions", batch_id)
         write_batch(_runs(batch), f"{out_dir}/runs", batch_id)
         batch.unpersist()

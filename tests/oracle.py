@@ -11,7 +11,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("event_log", "history", "log_files", "polls", "purge_rules")
+TABLES = ("event_log", "history", "log_files", "polls", "poll_deliveries", "purge_rules")
 SQL_DIR = Path(__file__).resolve().parents[1] / "logwarden" / "plans" / "sql"
 
 

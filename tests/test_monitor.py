@@ -10,6 +10,8 @@ import pandas as pd
 import pytest
 
 from logwarden.operators import monitor
+from logwarden.plans.layout import Tables
+from logwarden.plans.polling import record_alerts
 from logwarden.sources.tables import read_polls
 from logwarden.streaming import monitor as stream_monitor
 
@@ -170,7 +172,11 @@ def test_stream_equals_batch_across_a_restart(spark, folder, workdir):
     assert alerts.exceptAll(batch).count() == 0 and batch.exceptAll(alerts).count() == 0
     decisions = stream_monitor.decisions_table(spark, out)
     actions = monitor.monitor_actions(src)
+    assert actions.where("lagging is null or (action = 'rollover') <> (escalated and lagging)").isEmpty()
+    actions = actions.select(decisions.columns)
     assert decisions.exceptAll(actions).count() == 0 and actions.exceptAll(decisions).count() == 0
+    shared = Tables(f"{workdir}/none", {"polls": f"{workdir}/polls", "alerts": f"{out}/alerts"})
+    assert record_alerts(spark, shared).count() == batch.count()  # the batch job adds nothing to the stream's alerts
     runs, batch_runs = stream_monitor.stall_runs_table(spark, out), monitor.stall_runs(src)
     assert runs.exceptAll(batch_runs).count() == 0 and batch_runs.exceptAll(runs).count() == 0
 

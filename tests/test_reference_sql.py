@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from logwarden.plans import loading, reports
+from logwarden.plans import loading, reports, streams
 from tests.oracle import SQL_DIR, assert_same
 
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
 def _job(name):
-    return getattr(reports, name, None) or getattr(loading, name)
+    return next(getattr(m, name) for m in (reports, loading, streams) if hasattr(m, name))
 
 
 @pytest.mark.parametrize("name", NAMES)
