@@ -9,13 +9,13 @@ from logwarden.llm.packing import packed_sequences
 from logwarden.llm.queries import toxicity_models
 from logwarden.llm.secret_scan import train_forest, without_secrets
 from logwarden.llm.sentence_spans import without_repeated_spans
-from logwarden.llm.toxicity import toxicity_scores
+from logwarden.llm.toxicity import without_toxic_texts
 from logwarden.sources.storage import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity models do not reject."""
-    return toxicity_scores(docs, toxicity_models(spark, sf_dir)).where("predicted = 0").select(docs.columns)
+    return without_toxic_texts(docs, toxicity_models(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,14 +7,16 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwarden.llm.common import components, frames, mix, window_hashes
 from logwarden.sources.storage import bounded_broadcast, materialize
 
-# Shingle frequencies are counted in this many hash buckets: 2 MB, whatever the corpus holds.
-BUCKETS = 1 << 18
+# Shingle frequencies are counted in this many hash buckets: 8 MB, whatever the corpus holds.
+BUCKETS = 1 << 20
+# Texts with a common prefix shingle are put in order in groups of about this many.
+CHAIN = 1000
 BINS = 32
 CACHE_WORDS = 500_000
 
@@ -107,11 +109,12 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 80) -
     Rows that share an id count as one document with several texts.
 
     Texts with equal sets are merged first. Two others can only be similar if their
-    prefixes, ordered rare first, share a shingle. In a first pass each text is
-    verified against one text that many of its prefix shingles lead to, which joins
-    large groups of copies without listing their pairs. In a second pass all prefix
-    matches *between* the classes found so far go through the length, positional and
-    histogram filters and are verified, so no link between classes is lost.
+    prefixes, ordered rare first, share a shingle. In a first pass each text meets the
+    next shorter one with each of its prefix shingles, and one text that many of them
+    lead to. These pairs grow with the prefixes, not with the square of a group, and
+    join large groups of copies. In a second pass all other prefix matches *between* the
+    classes found so far go through the length, positional and histogram filters and
+    are verified, so no link between classes is lost. No pair is verified twice.
     """
     profiles = materialize(_profiles(docs, width, percent), "shingle-profiles")
     usable = profiles.where("n > 0 and doc_id is not null")
@@ -124,13 +127,26 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 80) -
     chosen = materialize(chosen.select("doc_id", "n", "bins", "prefix"), "distinct-sets")
     entries = chosen.select("doc_id", "n", F.posexplode("prefix").alias("at", "gram"))
 
-    heads = entries.groupBy("gram").agg(F.min("doc_id").alias("head"), F.count("*").alias("c")).where("c > 1")
-    led = (entries.join(heads, "gram").where("doc_id <> head").groupBy("doc_id", "head").count()
-           .groupBy("doc_id").agg(F.max_by("head", F.struct("count", -F.col("head"))).alias("b"))
-           .select(F.col("doc_id").alias("a"), "b"))
-    first = _verified(materialize(led, "head-pairs"), docs, width, percent, "head-links")
+    def similar(pairs: DataFrame, label: str) -> DataFrame:
+        """The pairs (a, b) that pass the length and histogram filters, each once."""
+        both = pairs.distinct().join(side.toDF("a", "na", "bins_a"), "a").join(side.toDF("b", "nb", "bins_b"), "b")
+        most = F.aggregate(F.zip_with("bins_a", "bins_b", lambda p, q: F.least(p, q)), F.lit(0), lambda s, v: s + v)
+        return materialize(both.where(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
+                           .where((100 + percent) * most >= percent * (F.col("na") + F.col("nb"))).select("a", "b"), label)
 
-    found = components(first, "head-classes")
+    side = chosen.select("doc_id", "n", "bins")
+    shared = entries.groupBy("gram").agg(F.min("doc_id").alias("head"), F.count("*").alias("c")).where("c > 1")
+    placed = entries.join(shared, "gram").withColumn("part", F.expr(f"pmod(xxhash64(doc_id), ceil(c / {CHAIN}))"))
+    chain = Window.partitionBy("gram", "part").orderBy("n", "doc_id")
+    near = placed.select("doc_id", "head", F.lag("doc_id").over(chain).alias("before"))
+    led = (near.groupBy("doc_id", "head").count().groupBy("doc_id")
+           .agg(F.max_by("head", F.struct("count", -F.col("head"))).alias("b")).select(F.col("doc_id").alias("a"), "b")
+           .union(near.select("doc_id", "before").where("before is not null"))
+           .where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+    tried = similar(led, "neighbour-pairs")
+    first = _verified(tried, docs, width, percent, "neighbour-links")
+
+    found = components(first, "neighbour-classes")
     placed = entries.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
     mixed = placed.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
@@ -140,12 +156,8 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 80) -
     pairs = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") < F.col("y.component"))
                    & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
                    & ((100 + percent) * bound >= percent * (F.col("x.n") + F.col("y.n")))).select(
-        F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-    side = chosen.select("doc_id", "n", "bins")
-    pairs = (pairs.join(side.toDF("a", "na", "bins_a"), "a").join(side.toDF("b", "nb", "bins_b"), "b")
-             .withColumn("most", F.aggregate(F.zip_with("bins_a", "bins_b", lambda p, q: F.least(p, q)), F.lit(0), lambda s, v: s + v))
-             .where((100 + percent) * F.col("most") >= percent * (F.col("na") + F.col("nb"))).select("a", "b").distinct())
-    second = _verified(materialize(pairs, "class-pairs"), docs, width, percent, "class-links")
+        F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+    second = _verified(similar(pairs.join(tried, ["a", "b"], "left_anti"), "class-pairs"), docs, width, percent, "class-links")
 
     classes = components(same.union(first).union(second), "near-duplicates").withColumnRenamed("id", "doc_id")
     return (profiles.select("doc_id", F.col("n").alias("n_shingles")).join(classes, "doc_id", "left")

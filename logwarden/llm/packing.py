@@ -6,6 +6,8 @@ import heapq
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -19,8 +21,11 @@ CAPACITY = 2048
 END_ID = 1
 # A piece of n tokens costs LINEAR * n + n * n: the dense layers, then attention within the piece.
 LINEAR = 6 * 1024
+FULL = np.iinfo(np.int64).max
 BLOCK_TOKENS = 4_000_000
-CACHE_WORDS = 300_000
+CACHE_WORDS = 1_000_000
+CHARS_AT_ONCE = 2_000_000
+PUNCTUATION = ".,;:!?)\"'"
 COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
 
@@ -29,7 +34,7 @@ def balance(lengths: list[int], capacity: int = CAPACITY) -> list[tuple[int, int
 
     Whole sequences are cut off long documents first. The rests go, in descending
     order, to the sequence of lowest cost that has room for them; a rest that fits
-    nowhere is cut over the sequences with room. There are as few sequences as the
+    nowhere is cut over the sequences with most room. There are as few sequences as the
     tokens allow, so a block is padded by less than one sequence.
     """
     out, rests, made = [], [], 0
@@ -42,57 +47,92 @@ def balance(lengths: list[int], capacity: int = CAPACITY) -> list[tuple[int, int
     rests.sort(key=lambda r: (-r[0], r[1]))
     total = sum(r[0] for r in rests)
     count = -(-total // capacity)
-    room = [capacity] * count
-    if count:  # the last sequence is only as long as needed
-        room[-1] = total - (count - 1) * capacity
-    used = [0] * count
-    heap = [(0, s) for s in range(count)]
+    # Sequences by the room they have left: a heap of (cost, sequence, used) for each size, and its lowest cost.
+    heaps: list[list[tuple[int, int, int]]] = [[] for _ in range(capacity + 1)]
+    least = np.full(capacity + 1, FULL)
+
+    def put(room: int, item: tuple[int, int, int]) -> None:
+        if room:
+            heapq.heappush(heaps[room], item)
+            least[room] = heaps[room][0][0]
+
+    for s in range(count):  # the last sequence is only as long as needed
+        put(capacity if s < count - 1 else total - (count - 1) * capacity, (0, s, 0))
     for n, i, start in rests:
-        passed, chosen = [], None
-        while heap and chosen is None:
-            cost, s = heapq.heappop(heap)
-            if room[s] - used[s] >= n:
-                chosen = (cost, s)
-            else:
-                passed.append((cost, s))
-            if len(passed) >= 64:
-                break
-        if chosen:
-            parts = [(*chosen, n)]
-        else:
-            parts, left = [], n
-            passed.sort(key=lambda x: used[x[1]] - room[x[1]])
-            while left:
-                cost, s = passed.pop(0) if passed else heapq.heappop(heap)
-                size = min(left, room[s] - used[s])
-                parts.append((cost, s, size))
-                left -= size
-        for cost, s, size in parts:
-            out.append((i, start, size, made + s, used[s]))
+        while n:
+            room = n + int(least[n:].argmin())
+            if least[room] == FULL:  # no sequence has room for all of it
+                room = int(np.flatnonzero(least < FULL)[-1])
+            cost, s, used = heapq.heappop(heaps[room])
+            least[room] = heaps[room][0][0] if heaps[room] else FULL
+            size = min(n, room)
+            out.append((i, start, size, made + s, used))
+            put(room - size, (cost + LINEAR * size + size * size, s, used + size))
             start += size
-            used[s] += size
-            if used[s] < room[s]:
-                heapq.heappush(heap, (cost + LINEAR * size + size * size, s))
-        for item in passed:
-            heapq.heappush(heap, item)
+            n -= size
     return out
 
 
-def word_ids(text: str, tokenizer: Tokenizer, known: dict[str, list[int]]) -> list[int]:
-    """The ids of a text, from the ids of its words.
+def _parts(word: str) -> tuple[str, str]:
+    """A word and the punctuation after it, which the tokenizer never joins; it also ignores case."""
+    core = word.rstrip(PUNCTUATION)
+    if not core or not core[-1].isalnum():
+        return word, ""
+    return core.lower() if core.isascii() else core, word[len(core):]
+
 
-    The tokenizer drops white space and never joins characters across it, so each
-    word is encoded once and remembered in ``known``, of CACHE_WORDS words at most.
+class WordEncoder:
+    """Encodes texts from the ids of their words.
+
+    The tokenizer drops white space and never joins characters across it, so each word is
+    encoded once and remembered, up to CACHE_WORDS words.
     """
-    words = text.replace("\n", " ").split(" ")
-    new = [w for w in set(words) if w not in known]
-    if new:
-        if len(known) + len(new) > CACHE_WORDS:
-            known.clear()
-            new = list(set(words))
-        for w in new:
-            known[w] = tokenizer.encode(w, add_special_tokens=False).ids
-    return [i for w in words for i in known[w]]
+
+    def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.parts: dict[str, list[int]] = {}
+        self.ids, self.starts, self.sizes = np.zeros(0, "<u4"), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _learn(self, new: list[str]) -> None:
+        pairs = [_parts(w) for w in new]
+        unknown = list(set(chain.from_iterable(pairs)).difference(self.parts))
+        self.parts.update(zip(unknown, (e.ids for e in self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False))))
+        found = [self.parts[a] + self.parts[b] for a, b in pairs]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        self.numbers.update(zip(new, range(len(self.sizes), len(self.sizes) + len(new))))
+        self.starts = np.r_[self.starts, len(self.ids) + np.cumsum(sizes) - sizes]
+        self.sizes = np.r_[self.sizes, sizes]
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), "<u4", int(sizes.sum()))])
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text, followed by END_ID."""
+        split = [t.replace("\n", " ").split(" ") for t in texts]
+        if len(self.numbers) > CACHE_WORDS:
+            self._forget()
+        new = set().union(*split).difference(self.numbers)
+        if new:
+            self._learn(sorted(new))
+        out = []
+        for words in split:
+            at = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+            sizes = self.sizes[at]
+            ends = np.cumsum(sizes)
+            ids = np.full(int(ends[-1]) + 1, END_ID, "<u4")
+            ids[:-1] = self.ids[np.repeat(self.starts[at] - ends + sizes, sizes) + np.arange(len(ids) - 1)]
+            out.append(ids)
+        return out
+
+
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> WordEncoder:
+    """One encoder for each Python worker, so that later tasks find the words of earlier ones."""
+    return WordEncoder(path)
 
 
 def packed_sequences(docs: DataFrame, tokenizer_path: str | None = None, with_ids: bool = False) -> DataFrame:
@@ -109,9 +149,7 @@ def packed_sequences(docs: DataFrame, tokenizer_path: str | None = None, with_id
     names = COLUMNS + ["ids"] * with_ids
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = Tokenizer.from_file(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        known: dict[str, list[int]] = {}
+        encoder = _encoder(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
         base = TaskContext.get().partitionId() << 36
         held: list[tuple] = []
         size = 0
@@ -129,14 +167,18 @@ def packed_sequences(docs: DataFrame, tokenizer_path: str | None = None, with_id
         def rows():
             nonlocal size
             for b in batches:
-                for doc, null, text in zip(b["doc_id"], b["doc_id"].isna(), b["text"]):
-                    ids = word_ids(text or "", tokenizer, known)
-                    held.append((None if null else int(doc), np.array([*ids, END_ID], "<u4")))
-                    size += len(ids) + 1
-                    if size >= BLOCK_TOKENS:
-                        yield from block()
-                        held.clear()
-                        size = 0
+                ids = [None if null else int(doc) for doc, null in zip(b["doc_id"], b["doc_id"].isna())]
+                texts = [t or "" for t in b["text"]]
+                # Texts are encoded together until they hold CHARS_AT_ONCE characters.
+                part = np.cumsum([len(t) for t in texts]) // CHARS_AT_ONCE
+                for at in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(part)) + 1):
+                    for i, tokens in zip(at, encoder.encode([texts[i] for i in at])):
+                        held.append((ids[i], tokens))
+                        size += len(tokens)
+                        if size >= BLOCK_TOKENS:
+                            yield from block()
+                            held.clear()
+                            size = 0
             yield from block()
 
         yield from frames(rows(), names)

@@ -17,7 +17,7 @@ from logwarden.llm.suffix_buckets import without_repeated_strings
 from logwarden.llm.toxicity import Models, fit, toxicity_scores
 from logwarden.llm.vector_graph import near_duplicate_vectors
 from logwarden.llm.whitening import fit_whitening, whiten
-from logwarden.sources.storage import materialize
+from logwarden.sources.storage import bounded_broadcast, materialize
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +61,7 @@ HELD_OUT = "pmod(crc32(cast(cast(doc_id as string) as binary)), 5) = 0"
 def toxicity_models(spark: SparkSession, folder: str) -> Models:
     """Models learnt from the labelled documents outside the held-out fifth."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").where(f"not ({HELD_OUT})")
-    return fit(_documents(spark, folder).select("doc_id", "text").join(labels, "doc_id"))
+    return fit(_documents(spark, folder).select("doc_id", "text").join(bounded_broadcast(labels, "labels"), "doc_id"))
 
 
 def toxicity_verdicts(spark: SparkSession, folder: str) -> DataFrame:

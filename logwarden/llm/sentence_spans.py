@@ -82,7 +82,7 @@ def without_repeated_spans(docs: DataFrame, least: int = 2, words: int = 20) ->
     place = F.struct("_doc", "_print", "i")
     heads = runs.groupBy("hash").agg(F.min(place).alias("head"), F.max(place).alias("last")).where("head <> last")
     cuts = (runs.join(heads, "hash").where(place != F.col("head")).groupBy("_doc", "_print")
-            .agg(F.collect_set(F.struct("i", "end")).alias("cuts")))
+            .agg(F.collect_set(F.struct("i", "end")).alias("_cuts")))
 
     @F.pandas_udf("text string, n_sentences int, n_cut int")
     def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
@@ -96,6 +96,6 @@ def without_repeated_spans(docs: DataFrame, least: int = 2, words: int = 20) ->
                          len(set(owners)), len({n for n, g in zip(owners, gone) if g})))
         return pd.DataFrame(rows, columns=["text", "n_sentences", "n_cut"])
 
-    left = keyed.join(cuts, ["_doc", "_print"], "left").withColumn("_cut", cut("text", "cuts"))
+    left = keyed.join(cuts, ["_doc", "_print"], "left").withColumn("_cut", cut("text", "_cuts"))
     return left.withColumns({c: F.col(f"_cut.{c}") for c in ("text", "n_sentences", "n_cut")}).select(
         *docs.columns, *(c for c in ("n_sentences", "n_cut") if c not in docs.columns))

@@ -146,9 +146,10 @@ def near_duplicate_vectors(rows: DataFrame, least: float = 0.93) -> DataFrame:
     reachable) and ``kept`` (whether that is the vector itself). Vectors that are null,
     zero, or hold null or non-finite components, and those without label, link with
     nothing; neither do vectors of different length. Equal vectors are merged first.
-    Each label is dealt into shards of about SHARD_ROWS distinct vectors; each shard's
-    vectors search the graphs of all shards of their label. Tasks return counts and
-    one tree for each group that they link, never all pairs.
+    Each label is dealt into shards of about SHARD_ROWS distinct vectors; each two
+    shards of a label search each other's graphs, and a link found from either side counts
+    at both ends. Tasks return counts and one tree for each group that they link,
+    never all pairs.
     """
     sound = ("label is not null and vec_id is not null and size(embedding) > 0 and exists(embedding, x -> x <> 0) and "
              "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
@@ -178,13 +179,20 @@ def near_duplicate_vectors(rows: DataFrame, least: float = 0.93) -> DataFrame:
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             for r in b.itertuples(index=False):
-                queries, vectors = (np.frombuffer(x).reshape(-1, r.dim) for x in (r.asked, r.vectors))
-                layers = np.split(np.frombuffer(r.links, np.int32).reshape(-1, DEGREE), np.cumsum(r.sizes)[:-1])
-                q, node = linked(queries, vectors, layers, least)
-                a, c = np.asarray(r.asked_ids), np.asarray(r.ids)
+                left, vectors = (np.frombuffer(x).reshape(-1, r.dim) for x in (r.left_vectors, r.vectors))
+                left_layers, layers = (np.split(np.frombuffer(x, np.int32).reshape(-1, DEGREE), np.cumsum(n)[:-1])
+                                       for x, n in ((r.left_links, r.left_sizes), (r.links, r.sizes)))
+                # A search can miss a link in one direction, so each side searches the other.
+                q, node = linked(left, vectors, layers, least)
+                back, to = linked(vectors, left, left_layers, least)
+                q, node = np.divmod(np.unique(np.r_[q * len(vectors) + node, to * len(vectors) + back]), len(vectors))
+                a, c = np.asarray(r.left_ids), np.asarray(r.ids)
                 other = a[q] != c[node]
                 q, node = q[other], node[other]
                 count = np.bincount(q, np.asarray(r.copies)[node], len(a)).astype(np.int64)
+                if r.shard != r.left_shard:
+                    met = np.bincount(node, np.asarray(r.left_copies)[q], len(c)).astype(np.int64)
+                    yield pd.DataFrame({"id": c, "n": met, "to": c}).loc[met > 0]
                 names, at = np.unique(np.r_[a, c], return_inverse=True)
                 x, y, low = at[q], at[len(a) + node], np.arange(len(names))
                 while len(x) and (low[x] != low[y]).any():
@@ -196,8 +204,8 @@ def near_duplicate_vectors(rows: DataFrame, least: float = 0.93) -> DataFrame:
                 yield pd.DataFrame({"id": a, "n": count, "to": a}).loc[count > 0]
                 yield pd.DataFrame({"id": names[tied], "n": 0, "to": names[low[tied]]})
 
-    asked = shards.select("label", "dim", F.col("ids").alias("asked_ids"), F.col("vectors").alias("asked"))
-    pairs = asked.join(shards, ["label", "dim"]).drop("label")
+    left = shards.select("label", "dim", *(F.col(c).alias(f"left_{c}") for c in shards.columns if c not in ("label", "dim")))
+    pairs = left.join(shards, ["label", "dim"]).where("left_shard <= shard").drop("label")
     conf, key = rows.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = conf.get(key)
     conf.set(key, "4")  # each row holds two whole shards

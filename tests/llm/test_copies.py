@@ -89,6 +89,11 @@ def test_shared_passage_stays_in_its_first_document(spark):
                    4: ("", 0), None: ("Alone.", 0)}
 
 
+def test_columns_of_any_name_stay(spark):
+    docs = spark.createDataFrame([(1, "One. Two.", "a"), (2, "One. Two.", "b")], "doc_id long, text string, cuts string")
+    assert {r.cuts for r in without_repeated_spans(docs).collect()} == {"a", "b"}
+
+
 def test_long_sentences_and_short_last_ones_are_cut(spark):
     long = " ".join(f"word{i}" for i in range(55)) + ". "
     ending = " ".join(f"item{i}" for i in range(24)) + ". Then it ends. "

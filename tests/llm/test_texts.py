@@ -10,10 +10,9 @@ from tokenizers import Tokenizer
 
 from logwarden.llm.byte_pairs import Codec, byte_pair_ids
 from logwarden.llm.licenses import full_texts, license_notices
-from logwarden.llm.packing import packed_sequences
+from logwarden.llm.packing import LINEAR, balance, packed_sequences
 from logwarden.llm.repetition import measure, repetition_rules
 from logwarden.llm.secret_scan import secret_findings, train_forest, without_secrets
-from logwarden.llm.toxicity import fit, toxicity_scores
 
 SCHEMA = "doc_id long, text string, score string"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -49,6 +48,31 @@ def test_packing_places_every_id_once(spark):
     assert got.sequence_id.nunique() <= got.length.sum() / 2048 + 2
 
 
+def test_documents_go_to_the_cheapest_sequence_with_room():
+    rng = random.Random(9)
+    for _ in range(60):
+        lengths = [rng.choice([1, 3, 17, 40, rng.randint(1, 250)]) for _ in range(rng.randint(0, 80))]
+        pieces = balance(lengths, 100)
+        whole = max((s for *_, s, _ in pieces), default=-1) + 1
+        assert whole == sum(-(-n // 100) for n in [sum(lengths)])
+        held: dict[int, list[int]] = {}
+        room = {s: 100 for s in range(whole)}
+        if whole:
+            room[whole - 1] = sum(lengths) - 100 * (whole - 1)
+        cut = {(i, start) for i, start, *_ in pieces}
+        for i, start, n, s, offset in pieces:
+            if n == 100 and s < sum(x // 100 for x in lengths):  # a whole sequence cut off a long document
+                held[s] = [n]
+                continue
+            open_ = {k: sum(LINEAR * x + x * x for x in held.get(k, [])) for k in room
+                     if k >= sum(x // 100 for x in lengths) and room[k] - sum(held.get(k, [])) >= lengths[i] - start}
+            if open_:  # no document is cut while a sequence has room for it
+                assert n == lengths[i] - start and open_[s] == min(open_.values())
+            assert offset == sum(held.setdefault(s, []))
+            held[s].append(n)
+        assert len(cut) == len(pieces) and {k: sum(v) for k, v in held.items()} == room
+
+
 def test_repetition_measures(spark):
     words = [f"w{i}" for i in range(40)]
     assert measure(" ".join(words))[:7] == (40, 110, 0, 0, 0, False, True)
@@ -96,28 +120,3 @@ def test_full_licences_and_notices_within_prose(spark):
     got = license_notices(spark.createDataFrame([*docs, (99, prose, "x")], SCHEMA)).collect()
     assert [(r.doc_id, r.license) for r in sorted(got, key=lambda r: r.doc_id)] == [*enumerate(sorted(texts)), (99, "MIT")]
     assert next(r.notice for r in got if r.doc_id == 99) == "released under the MIT License"
-
-
-def test_toxic_words_are_learnt(spark):
-    rng = random.Random(4)
-    plain = [f"{a}{b}" for a in "bdfgklmnprst" for b in ("an", "el", "ir", "os", "um")]
-
-    def text(toxic):
-        words = [rng.choice(plain) for _ in range(60)]
-        for _ in range(3 * toxic):
-            words.insert(rng.randrange(60), rng.choice(["grotty", "vilest"]))
-        return " ".join(words)
-
-    rows = [(i, text(i % 4 == 0), i % 4 == 0) for i in range(800)]
-    labelled = spark.createDataFrame([(t, int(y)) for _, t, y in rows[:600]], "text string, toxic int")
-    models, quick = fit(labelled), fit(labelled, most=40)
-    assert (quick.single, quick.pairs, quick.contexts) == (models.single, models.pairs, models.contexts)
-    docs = spark.createDataFrame([(i, t, "x") for i, t, _ in rows[600:]] + [(9000, None, "x"), (9001, "", "x")], SCHEMA)
-    got = {r.doc_id: r.predicted for r in toxicity_scores(docs, models).collect()}
-    assert sum(got[i] == y for i, _, y in rows[600:]) >= 190
-    assert got[9000] == got[9001] == 0
-
-
-def test_toxicity_without_labels(spark):
-    models = fit(spark.createDataFrame([], "text string, toxic int"))
-    assert toxicity_scores(spark.createDataFrame(ODD, SCHEMA), models).count() == len(ODD)

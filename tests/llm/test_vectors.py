@@ -22,6 +22,7 @@ def test_links_reach_recall_and_never_exceed_brute_force(spark):
     links = got.loc[range(len(v)), "n_links"].to_numpy()
     assert (links <= true.sum(1)).all()
     assert links.sum() >= 0.9 * true.sum()
+    assert links.sum() % 2 == 0  # every link counts at both of its ends
     low = np.arange(len(v))
     for _ in range(50):
         low = np.minimum(low, np.where(true, low, len(v)).min(1))
