@@ -27,10 +27,13 @@ TABLE_JOBS = {
     "daily_change_audit": audit_jobs.daily_change_audit,
     "audit_day_replace": audit_jobs.audit_day_replace,
     "history_backfill": audit_jobs.history_backfill,
+    "audit_catch_up": audit_jobs.audit_catch_up,
     "history_layout_rewrite": audit_jobs.history_layout_rewrite,
     "retention_cleanup": cleanup.retention_cleanup,
     "purge_rule_cleanup": cleanup.purge_rule_cleanup,
+    "duplicate_row_cleanup": cleanup.duplicate_row_cleanup,
     "poll_collection": polling.poll_collection,
+    "record_alerts": polling.record_alerts,
     "event_log_ingest": loading.event_log_ingest,
 }
 
@@ -38,7 +41,9 @@ TABLE_JOBS = {
 ARCHIVE_JOBS = {
     "segment_archiving": archiving.segment_archiving,
     "rollover_archiving": archiving.rollover_archiving,
+    "directory_archiving": archiving.directory_archiving,
     "maintenance_cycle": maintenance.maintenance_cycle,
+    "rollover_maintenance": maintenance.rollover_maintenance,
     "border_triggered_maintenance": lambda spark, root, archive_dir: border_triggered_maintenance(
         spark, root, Tables(root).polls_path, archive_dir, f"{root}/triggered/output", f"{root}/triggered/checkpoint"),
 }
