@@ -26,7 +26,7 @@ MAX_LABELLED = 20_000
 UNLEARNT = -4.0
 # Bits of the map of known expressions that every task holds: 8 MB, whatever the corpus holds.
 BITS = 1 << 26
-CACHE_WORDS = 500_000
+CACHE_WORDS = 200_000
 PAIRS_AT_ONCE = 1_000_000
 CONTEXT = np.uint64(0x5851F42D4C957F2D)
 
@@ -174,8 +174,7 @@ def _features(texts: DataFrame, ratios: DataFrame, bits: np.ndarray) -> DataFram
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for key, n, found in zip(batch["print"], batch["n"], batch["found"]):
-                at, kind, ratio = (np.array([f[c] for f in found]) for c in ("at", "kind", "ratio"))
+            for key, n, at, kind, ratio in zip(*(batch[c] for c in ("print", "n", "at", "kind", "ratio"))):
                 values = np.bincount(at[kind < 2], ratio[kind < 2], n) if (kind < 2).any() else np.zeros(n)
                 values[at[kind == 2]] = ratio[kind == 2]  # a known pair needs no backoff
                 rows.append((key, *window_measures(values)))
@@ -185,7 +184,8 @@ def _features(texts: DataFrame, ratios: DataFrame, bits: np.ndarray) -> DataFram
     once = named.groupBy("print").agg(F.first(F.struct("n", "at", "keys")).alias("x")).select("print", "x.*")
     found = once.select("print", "n", F.inline(F.arrays_zip("at", "keys"))).withColumnRenamed("keys", "key").join(
         bounded_broadcast(ratios, "toxicity-lookup"), "key")
-    return found.groupBy("print").agg(F.first("n").alias("n"), F.collect_list(F.struct("at", "kind", "ratio")).alias("found")).mapInPandas(
+    return found.groupBy("print").agg(F.first("n").alias("n"), F.collect_list(F.struct("at", "kind", "ratio")).alias("found")).select(
+        "print", "n", *(F.col(f"found.{c}").alias(c) for c in ("at", "kind", "ratio"))).mapInPandas(
         measure, "print long, mean double, top double, next double")
 
 
