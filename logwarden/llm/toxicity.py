@@ -182,8 +182,7 @@ def _features(texts: DataFrame, ratios: DataFrame, bits: np.ndarray) -> DataFram
 
     named = texts.select(_print().alias("print"), "text").mapInPandas(name, "print long, n int, at array<int>, keys array<long>")
     once = named.groupBy("print").agg(F.first(F.struct("n", "at", "keys")).alias("x")).select("print", "x.*")
-    found = once.select("print", "n", F.inline(F.arrays_zip("at", "keys"))).withColumnRenamed("keys", "key").join(
-        bounded_broadcast(ratios, "toxicity-lookup"), "key")
+    found = once.select("print", "n", F.inline(F.arrays_zip("at", "keys"))).withColumnRenamed("keys", "key").join(ratios, "key")
     return found.groupBy("print").agg(F.first("n").alias("n"), F.collect_list(F.struct("at", "kind", "ratio")).alias("found")).select(
         "print", "n", *(F.col(f"found.{c}").alias(c) for c in ("at", "kind", "ratio"))).mapInPandas(
         measure, "print long, mean double, top double, next double")
@@ -242,7 +241,8 @@ def _scores(docs: DataFrame, models: Models) -> tuple[DataFrame, float]:
     w = [float(v) for v in models.weights]
     total = w[0] + w[1] * F.col("mean") + w[2] * F.col("top") + w[3] * F.col("next")
     score = 1 / (1 + F.exp(-F.greatest(F.least(total, F.lit(30.0)), F.lit(-30.0))))
-    measures = _features(docs.where("text is not null").select("text"), models.ratios, models.bits)
+    ratios = bounded_broadcast(models.ratios, "toxicity-lookup")
+    measures = _features(docs.where("text is not null").select("text"), ratios, models.bits)
     return measures.select(F.col("print").alias("_print"), score.alias("_score")), float(1 / (1 + np.exp(-w[0])))
 
 
