@@ -26,8 +26,8 @@ MAX_LABELLED = 20_000
 UNLEARNT = -4.0
 # Bits of the map of known expressions that every task holds: 8 MB, whatever the corpus holds.
 BITS = 1 << 26
-CACHE_WORDS = 200_000
-PAIRS_AT_ONCE = 1_000_000
+CACHE_WORDS = 100_000
+PAIRS_AT_ONCE = 400_000
 CONTEXT = np.uint64(0x5851F42D4C957F2D)
 
 
