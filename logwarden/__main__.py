@@ -17,8 +17,8 @@ import argparse
 import inspect
 from datetime import datetime, timezone
 
-from logwarden.plans import (archiving, audit_jobs, cleanup, loading, maintenance, polling, reports,
-                             streams)
+from logwarden.plans import (archiving, audit_jobs, cleanup, loading, maintenance, object_index, polling,
+                             reports, streams)
 from logwarden.plans.layout import Tables
 from logwarden.session import build_session
 from logwarden.streaming.maintenance import border_triggered_maintenance
@@ -28,6 +28,8 @@ TABLE_JOBS = {
     "audit_day_replace": audit_jobs.audit_day_replace,
     "history_backfill": audit_jobs.history_backfill,
     "audit_catch_up": audit_jobs.audit_catch_up,
+    "double_audit_repair": audit_jobs.double_audit_repair,
+    "archive_object_index": object_index.archive_object_index,
     "history_layout_rewrite": audit_jobs.history_layout_rewrite,
     "retention_cleanup": cleanup.retention_cleanup,
     "purge_rule_cleanup": cleanup.purge_rule_cleanup,

@@ -20,7 +20,8 @@ from logwarden.functions.times import audit_day, month_key, within
 from logwarden.operators import audit
 from logwarden.plans.layout import Tables, resolve_as_of
 from logwarden.schema import EVENT_LOG_COLUMNS, HISTORY_COLUMNS, HISTORY_SCHEMA
-from logwarden.sources.history import append_history, cluster_by_time, create_history
+from logwarden.sources.history import LAYOUT, append_history, cluster_by_time, create_history
+from logwarden.sources.journal import replace_partitions
 from logwarden.sources.storage import (bounded_broadcast, empty_partitions, materialize,
                                        overwrite_partitions)
 from logwarden.sources.tables import day_filter, read_history
@@ -157,6 +158,41 @@ def audit_catch_up(spark: SparkSession, root: str, first: datetime | None = None
     return _fill_history(spark, root, late_change_rows, first, last)
 
 
+def repeated_audits(history: DataFrame) -> DataFrame:
+    """Days that the audit wrote more than once: source, day, runs, rows_before, rows_after, and their months.
+
+    Every run writes the same rows, so ``runs`` is the greatest number that divides the
+    copies of every distinct row of the day. A change that the log itself repeats is
+    repeated alone and leaves its day's number at 1.
+    """
+    copies = history.groupBy(*HISTORY_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    days = copies.groupBy("source", F.to_date("event_time").alias("day")).agg(
+        F.collect_set("_copies").alias("_counts"), F.sum("_copies").alias("rows_before"), F.collect_set("event_month").alias("months"))
+    divisor = "array_max(filter(sequence(1L, array_min(_counts)), d -> forall(_counts, c -> c % d = 0)))"
+    return days.withColumn("runs", F.expr(divisor)).where("runs > 1").select(
+        "source", "day", "runs", "rows_before", F.expr("rows_before div runs").alias("rows_after"), "months")
+
+
+def double_audit_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Keeps the rows of a single run for every day that the audit wrote more than once; returns these days.
+
+    Only months with such a day are rewritten. No distinct row disappears, a run after a
+    stop completes the rewrite, and a second run repairs nothing.
+    """
+    t = Tables(root)
+    create_history(spark, t.history_path)
+    history = read_history(spark, t.history_path)
+    found = materialize(repeated_audits(history), "repeated-audits")
+    months = [r[0] for r in found.select(F.explode("months")).distinct().collect()]  # one row for each month
+    if months:
+        runs = found.select("source", F.col("day").alias("_day"), F.col("runs").alias("_runs"))
+        copies = (history.where(F.col("event_month").isin(months)).groupBy(*HISTORY_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+                  .withColumn("_day", F.to_date("event_time")).join(runs, ["source", "_day"], "left"))
+        kept = copies.select(*HISTORY_COLUMNS, F.explode(F.expr("sequence(1L, _copies div coalesce(_runs, 1L))")).alias("_copy"))
+        replace_partitions(kept.select(*HISTORY_COLUMNS), t.history_path, "event_month", "single-audits", LAYOUT)
+    return found.drop("months")
+
+
 def history_layout_rewrite(spark: SparkSession, root: str) -> DataFrame:
     """Rewrites the history by month, time-ordered within each month; returns it afterwards.
 

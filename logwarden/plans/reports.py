@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from logwarden.functions.times import audit_day
-from logwarden.operators import activity, attribution, audit, monitor, purge, retention, segments
+from logwarden.operators import activity, attribution, audit, monitor, people, purge, retention, segments, tuning
 from logwarden.plans.layout import Tables, resolve_as_of
 from logwarden.sources.tables import history_day
 
@@ -382,3 +382,21 @@ def monitor_actions(spark: SparkSession, root: str, wait_s: int = 60,
                     max_restarts: int = 5) -> DataFrame:
     """Restarts and escalation decisions (the batch form of the decisions stream)."""
     return monitor.monitor_actions(Tables(root).polls(spark), wait_s, max_restarts)
+
+
+def monitor_tuning(spark: SparkSession, root: str) -> DataFrame:
+    """Restarts, alerts and alert delays that other monitor settings would have caused."""
+    return tuning.monitor_tuning(Tables(root).polls(spark))
+
+
+# --- persons and sessions ----------------------------------------------------------------
+
+
+def identity_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Per user with a login: the person behind it, across all sources."""
+    return people.identity_groups(Tables(root).event_log(spark))
+
+
+def concurrent_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Per source and day: the most sessions open at once, for planning licences."""
+    return people.concurrent_sessions(Tables(root).event_log(spark))
