@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from logwarden.llm.common import frames
+from logwarden.llm.common import frames, map_texts
 
 LETTER, NUMBER, SPACE, BLANK, OTHER = range(5)
 # Code points with the Unicode property White_Space, without the plain space.
@@ -142,10 +142,9 @@ def byte_pair_ids(docs: DataFrame, ranks_path: str | None = None, digest: bool =
 
         def rows():
             for b in batches:
-                for i, null, text in zip(b["doc_id"], b["doc_id"].isna(), b["text"]):
+                for i, text in zip(b["doc_id"], b["text"]):
                     ids = codec.encode(text or "")
                     decoded, ends = codec.decode(ids)
-                    i = None if null else int(i)
                     if digest:
                         yield (i, len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(),
                                hashlib.sha256(decoded).hexdigest())
@@ -155,4 +154,4 @@ def byte_pair_ids(docs: DataFrame, ranks_path: str | None = None, digest: bool =
         yield from frames(rows(), names, 200)
 
     kinds = "ids_sha256 string, decoded_sha256 string" if digest else "ids array<int>, ends array<long>, decoded binary"
-    return docs.select("doc_id", "text").mapInPandas(run, f"doc_id long, n_tokens long, {kinds}")
+    return map_texts(docs, run, f"n_tokens long, {kinds}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -12,6 +12,16 @@ from pyspark.sql import functions as F
 from logwarden.sources.storage import materialize
 
 
+def map_texts(docs: DataFrame, run: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
+    """Runs ``run`` over ``doc_id`` and ``text``; it returns ``doc_id`` and the columns of ``schema``.
+
+    Ids travel as strings, because pandas turns whole numbers next to a null into
+    floats, which round those above 2^53.
+    """
+    out = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(run, f"doc_id string, {schema}")
+    return out.withColumn("doc_id", F.col("doc_id").cast("long"))
+
+
 def frames(rows: Iterator[tuple], columns: list[str], size: int = 2000) -> Iterator[pd.DataFrame]:
     """Groups result rows into data frames of at most ``size`` rows."""
     held: list[tuple] = []

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logwarden.llm.common import components, frames, mix, window_hashes
+from logwarden.llm.common import components, frames, map_texts, mix, window_hashes
 from logwarden.sources.storage import bounded_broadcast, materialize
 
 # Shingle frequencies are counted in this many hash buckets: 8 MB, whatever the corpus holds.
@@ -64,18 +64,17 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
         def rows():
             for b in batches:
-                for doc, null, text in zip(b["doc_id"], b["doc_id"].isna(), b["text"]):
+                for doc, text in zip(b["doc_id"], b["text"]):
                     s = shingle_set(text, width, known)
                     n = len(s)
                     prefix = s[np.lexsort((s, counts.value[_bucket(s)]))][:n - -(-percent * n // 100) + 1]
-                    yield (None if null else int(doc), n, xxhash.xxh3_128_digest(s.tobytes()),
+                    yield (doc, n, xxhash.xxh3_128_digest(s.tobytes()),
                            np.bincount((s >> np.uint64(59)).astype(np.int64), minlength=BINS).astype(np.int32),
                            prefix.view(np.int64))
 
         yield from frames(rows(), ["doc_id", "n", "print", "bins", "prefix"], 1000)
 
-    return docs.select("doc_id", "text").mapInPandas(
-        run, "doc_id long, n long, print binary, bins array<int>, prefix array<long>")
+    return map_texts(docs, run, "n long, print binary, bins array<int>, prefix array<long>")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int, label: str) -> DataFrame:

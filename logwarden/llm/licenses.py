@@ -11,7 +11,7 @@ from importlib.resources import files
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from logwarden.llm.common import frames
+from logwarden.llm.common import frames, map_texts
 
 # Usual short notices and file headers of common licences; the full texts are in license_texts.
 GNU_HEADER = (
@@ -168,9 +168,7 @@ def license_notices(docs: DataFrame, templates: dict[str, list[str]] | None = No
             yield name, dice, bisect_right(lines, a) - 1, text[a:b]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        yield from frames(((None if null else int(d), *hit) for b in batches
-                           for d, null, t in zip(b["doc_id"], b["doc_id"].isna(), b["text"]) for hit in notices(t or "")),
+        yield from frames(((d, *hit) for b in batches for d, t in zip(b["doc_id"], b["text"]) for hit in notices(t or "")),
                           ["doc_id", "license", "dice", "line", "notice"])
 
-    return docs.select("doc_id", "text").mapInPandas(
-        run, "doc_id long, license string, dice double, line int, notice string")
+    return map_texts(docs, run, "license string, dice double, line int, notice string")

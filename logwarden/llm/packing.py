@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from logwarden.llm.common import frames
+from logwarden.llm.common import frames, map_texts
 
 CAPACITY = 2048
 END_ID = 1
@@ -167,7 +167,7 @@ def packed_sequences(docs: DataFrame, tokenizer_path: str | None = None, with_id
         def rows():
             nonlocal size
             for b in batches:
-                ids = [None if null else int(doc) for doc, null in zip(b["doc_id"], b["doc_id"].isna())]
+                ids = list(b["doc_id"])
                 texts = [t or "" for t in b["text"]]
                 # Texts are encoded together until they hold CHARS_AT_ONCE characters.
                 part = np.cumsum([len(t) for t in texts]) // CHARS_AT_ONCE
@@ -183,6 +183,6 @@ def packed_sequences(docs: DataFrame, tokenizer_path: str | None = None, with_id
 
         yield from frames(rows(), names)
 
-    schema = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+    schema = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
               + ", ids array<long>" * with_ids)
-    return docs.select("doc_id", "text").mapInPandas(run, schema)
+    return map_texts(docs, run, schema)

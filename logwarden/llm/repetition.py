@@ -9,7 +9,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 
-from logwarden.llm.common import frames, mix, window_hashes
+from logwarden.llm.common import frames, map_texts, mix, window_hashes
 
 # Largest share of a text's word characters that may lie in repeats of n-grams of each length.
 NGRAM_LIMITS = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
@@ -17,7 +17,7 @@ LINE_LIMIT = 0.20
 
 COLUMNS = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
            "base_failed", "kept", "line_share", "ngram_share"]
-SCHEMA = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+SCHEMA = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, "
           "n_repeat_words long, base_failed boolean, kept boolean, line_share double, ngram_share double")
 
 
@@ -80,8 +80,6 @@ def repetition_rules(docs: DataFrame) -> DataFrame:
     repeated rows too; other columns are ignored.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        yield from frames(((i, *measure(t)) for b in batches
-                           for i, t in zip(b["doc_id"].astype("Int64").astype(object).where(b["doc_id"].notna(), None),
-                                           b["text"])), COLUMNS)
+        yield from frames(((i, *measure(t)) for b in batches for i, t in zip(b["doc_id"], b["text"])), COLUMNS)
 
-    return docs.select("doc_id", "text").mapInPandas(run, SCHEMA)
+    return map_texts(docs, run, SCHEMA)

@@ -124,7 +124,7 @@ def without_repeated_strings(docs: DataFrame, width: int = 100) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def rows():
             for b in batches:
-                for doc, null, text, ranges in zip(b["doc_id"], b["doc_id"].isna(), b["text"], b["cuts"]):
+                for doc, text, ranges in zip(b["doc_id"], b["text"], b["cuts"]):
                     data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
                     edge = np.zeros(len(data) + 1, np.int64)
                     for r in ranges if ranges is not None else ():
@@ -137,11 +137,11 @@ def without_repeated_strings(docs: DataFrame, width: int = 100) -> DataFrame:
                     edge[again + width] -= 1
                     gone = np.cumsum(edge[:-1]) > 0
                     kept = data[~gone].tobytes()
-                    yield (None if null else int(doc), len(data), int(gone.sum()),
+                    yield (doc, len(data), int(gone.sum()),
                            int((gone & ~np.r_[False, gone[:-1]]).sum()), hashlib.sha256(kept).hexdigest(), kept)
 
         yield from frames(rows(), ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"], 500)
 
     return keyed.join(materialize(cuts, "string-cuts"), ["doc", "print"], "left").select(
-        "doc_id", "text", "cuts").mapInPandas(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+        F.col("doc_id").cast("string").alias("doc_id"), "text", "cuts").mapInPandas(
+        cut, "doc_id string, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary").withColumn("doc_id", F.col("doc_id").cast("long"))
