@@ -50,8 +50,8 @@ def _frequencies(docs: DataFrame, width: int) -> np.ndarray:
 
     sums = docs.select("text").mapInPandas(run, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
     out = np.zeros(BUCKETS, np.int64)
-    found = sums.toPandas()  # at most BUCKETS rows
-    out[found["bucket"].to_numpy(np.int64)] = found["n"]
+    found = sums.toArrow()  # at most BUCKETS rows, as columns: row objects would take twenty times the memory
+    out[found["bucket"].to_numpy()] = found["n"].to_numpy()
     return out
 
 
