@@ -2,12 +2,14 @@
 
 import hashlib
 import random
+from pathlib import Path
 
 import pytest
 
 from logwarden.llm.jaccard_join import near_duplicate_classes, one_of_each_class
 from logwarden.llm.sentence_spans import without_repeated_spans
 from logwarden.llm.suffix_buckets import without_repeated_strings
+from logwarden.session import shared_dir
 
 SCHEMA = "doc_id long, text string, n long, print string"
 
@@ -52,6 +54,15 @@ def test_repeated_strings_equal_brute_force(spark, rows):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == want
 
 
+def test_repeated_strings_leave_no_staged_segments(spark):
+    rng = random.Random(8)
+    docs = [(i, "".join(rng.choices("abcdefgh ", k=20000))) for i in range(20)]  # random letters, made up for the test
+    folder = Path(shared_dir(spark).removeprefix("file:"))
+    held = set(folder.rglob("*.parquet"))
+    assert without_repeated_strings(spark.createDataFrame(docs, "doc_id long, text string")).count() == 20
+    assert sum(f.stat().st_size for f in set(folder.rglob("*.parquet")) - held) < 100_000
+
+
 @pytest.mark.parametrize("width,percent", [(4, 85), (5, 80)])
 def test_classes_equal_brute_force(spark, rows, width, percent):
     sets = {}
