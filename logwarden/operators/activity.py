@@ -20,7 +20,7 @@ from logwarden.config import AUTH_EVENT, CHANGE_EVENT
 from logwarden.functions.names import segment_time
 from logwarden.functions.times import date_lit, not_empty, seconds_between
 from logwarden.schema import EVENT_LOG_COLUMNS, HISTORY_COLUMNS
-from logwarden.sources.storage import bounded_broadcast
+from logwarden.sources.storage import BROADCAST_LIMIT_BYTES, bounded_broadcast
 
 
 def _distinct_rows(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -79,9 +79,23 @@ def identity_conflicts(log: DataFrame, event: str = AUTH_EVENT) -> DataFrame:
             .filter(F.col("identities") >= 2))
 
 
+def split_possible_copies(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows whose hash over the fixed columns occurs again, all other rows).
+
+    Every copy is among the first, with few other rows, so exact comparisons of whole
+    rows need only these. Only hashes are counted over the whole log.
+    """
+    hashed = log.withColumn("_hash", F.xxhash64(*EVENT_LOG_COLUMNS))
+    again = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash")
+    again = bounded_broadcast(again, "repeated-hashes", 2 * BROADCAST_LIMIT_BYTES)
+    return (hashed.join(again, "_hash", "left_semi").select(*log.columns),
+            hashed.join(again, "_hash", "left_anti").select(*log.columns))
+
+
 def duplicate_log_rows(log: DataFrame) -> DataFrame:
     """Groups of rows equal in all columns (nulls equal) stored two or more times."""
-    return (log.groupBy(*EVENT_LOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    possible, _ = split_possible_copies(log)
+    return (possible.groupBy(*EVENT_LOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") >= 2)
             .select("id", "source", "event_time", "file_name", "copies"))
 
