@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.operators import purge, retention
+from logwarden.operators.activity import split_possible_copies
 from logwarden.plans.layout import Tables, resolve_as_of
 from logwarden.schema import EVENT_LOG_COLUMNS
 from logwarden.sources.ingest import LAYOUT, settle
@@ -82,13 +83,15 @@ def duplicate_row_cleanup(spark: SparkSession, root: str) -> DataFrame:
     """Keeps one row of each set of log rows that are equal in all fixed columns, nulls included.
 
     Reloaded segments leave such copies.  They share their event time and so their
-    partition; partitions without copies keep their files.  Returns the rows of every
-    source before, deleted and after.
+    partition; partitions without copies keep their files.  Only rows that may have copies
+    are shuffled; the others are written back in the order they have.  Returns the rows of
+    every source before, deleted and after.
     """
     t = Tables(root)
     settle(spark, t.event_log_path)
     table = read_event_log(spark, t.event_log_path, keep_extra=True)
-    copies = (table.groupBy(*EVENT_LOG_COLUMNS, "event_date").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    possible, single = split_possible_copies(table)
+    copies = (possible.groupBy(*EVENT_LOG_COLUMNS, "event_date").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
               .groupBy("source", "event_date").agg(F.sum(F.col("n") - 1).alias("surplus")))
     copies = materialize(copies, "surplus-copies")
     counts = (table.groupBy("source").agg(F.count(F.lit(1)).alias("rows_before"))
@@ -98,6 +101,7 @@ def duplicate_row_cleanup(spark: SparkSession, root: str) -> DataFrame:
     counts = materialize(counts, "copy-counts")
     days = [r["event_date"] for r in copies.select("event_date").distinct().collect()]  # one row for each day
     if days:
-        kept = table.where(F.col("event_date").isin(days)).dropDuplicates(EVENT_LOG_COLUMNS)
-        replace_partitions(kept, t.event_log_path, "event_date", "without-copies", LAYOUT)
+        of_days = F.col("event_date").isin(days)
+        firsts = possible.where(of_days).dropDuplicates(EVENT_LOG_COLUMNS).repartitionByRange(*LAYOUT).sortWithinPartitions(*LAYOUT)
+        replace_partitions(single.where(of_days).union(firsts), t.event_log_path, "event_date", "without-copies")
     return counts

@@ -148,3 +148,16 @@ def test_backfill_of_an_empty_log_or_one_without_past_days(spark, workdir, sf01)
     assert audit_jobs.audit_catch_up(spark, workdir).count() == 0
     assert audit_jobs.history_backfill(spark, Tables(sf01, {"history": f"{workdir}/h"}), last=datetime(2020, 1, 1)).count() == 0
     assert os.path.isdir(f"{workdir}/history.parquet")
+
+
+def test_rows_without_copies_are_rewritten_without_a_shuffle(spark, sf01, workdir, monkeypatch):
+    t = _stored_log(spark, sf01, workdir)
+    orders = []
+
+    def watched(rows, table, partition_by, label, order_by=None):
+        orders.append(order_by)
+        return journal.replace_partitions(rows, table, partition_by, label, order_by)
+
+    monkeypatch.setattr(cleanup, "replace_partitions", watched)
+    cleanup.duplicate_row_cleanup(spark, t)
+    assert orders == [None]
