@@ -6,11 +6,12 @@ import random
 from collections import defaultdict
 from datetime import datetime, timedelta
 
+import pandas as pd
 import pytest
 
 from logwarden.config import AUTH_EVENT
 from logwarden.operators.people import concurrent_sessions, identity_groups, smallest_connected
-from logwarden.operators.tuning import MAX_RESTARTS, WAITS_S, monitor_tuning
+from logwarden.operators.tuning import MAX_RESTARTS, WAITS_S, _decisions, monitor_tuning
 from logwarden.plans.layout import Tables
 from logwarden.schema import EVENT_LOG_SCHEMA, POLLS_SCHEMA
 
@@ -99,3 +100,10 @@ def test_settings_on_uneven_polls_and_a_source_that_never_answers(spark):
         rows.append(("up", time, pick.choice([200] * 9 + [503]), moved, None, "x"))
     want = check_tuning(spark.createDataFrame(rows + rows[5:9], POLLS_SCHEMA))
     assert want["down", 60, 1] == (0, 0, None) and want["up", 900, 10][1]
+
+
+def test_stall_runs_of_an_hour_are_walked_together():
+    polls = pd.DataFrame([("a", run, START + timedelta(minutes=20 * run, seconds=30 * k)) for k in range(5) for run in (2, 1)],
+                         columns=["source", "run_id", "poll_time"])
+    got = _decisions((60,), 1)(polls)
+    assert got.values.tolist() == [["a", 60, 1, 90], ["a", 60, 1, 90]]
