@@ -8,6 +8,7 @@ of zero turns off the audit, retention and purge (archiving still runs).
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ def maintenance_cycle(spark: SparkSession, root: str, archive_dir: str,
                       as_of: datetime | None = None, depth_days: int = 20,
                       offset_s: int = 0, remove_archived: bool = True,
                       rollover: bool = False, policy: Policy | None = None,
-                      sources: list[str] | None = None) -> DataFrame:
+                      sources: list[str] | None = None, settled: Collection[str] = ()) -> DataFrame:
     """Runs one maintenance pass over every source; returns (source, step, rows).
 
     With ``rollover`` the archive step takes every segment older than the newest
@@ -40,7 +41,9 @@ def maintenance_cycle(spark: SparkSession, root: str, archive_dir: str,
     the sealed segments; retention still measures from the loaded border.
     A ``policy`` supplies the clock, offset, depth and purge rules at once (its
     rules replace the rules table).  With ``sources`` only those sources are
-    archived, audited and cleaned; the others report zero rows.
+    archived, audited and cleaned; the others report zero rows.  ``settled`` names those
+    of ``sources`` that an earlier cycle archived and applied retention to since the last load:
+    both depend on the loaded border alone, would find nothing, and are left out.
     """
     t = Tables(root)
     rules = None
@@ -49,14 +52,13 @@ def maintenance_cycle(spark: SparkSession, root: str, archive_dir: str,
         rules = purge.rules_from_text(spark, list(policy.rules))
     as_of = resolve_as_of(spark, as_of)
     log_sources = materialize(t.event_log(spark).select("source").distinct(), "cycle-sources")
-    if rollover:
-        archived = archiving.rollover_archiving(spark, root, archive_dir, remove=remove_archived,
-                                                sources=sources)
-    else:
-        archived = archiving.segment_archiving(spark, root, archive_dir, remove=remove_archived,
-                                               sources=sources)
-    parts = [archived.filter(F.col("status") == F.lit("ok")).groupBy("source")
-             .agg(F.count(F.lit(1)).alias("rows")).withColumn("step", F.lit("archive"))]
+    fresh = None if sources is None else [s for s in sources if s not in settled]
+    parts = [spark.createDataFrame([], "source string, step string, rows bigint")]
+    if fresh is None or fresh:
+        archive = archiving.rollover_archiving if rollover else archiving.segment_archiving
+        archived = archive(spark, root, archive_dir, remove=remove_archived, sources=fresh)
+        parts.append(archived.filter(F.col("status") == F.lit("ok")).groupBy("source")
+                     .agg(F.count(F.lit(1)).alias("rows")).withColumn("step", F.lit("archive")))
     if depth_days > 0:
         try:
             appended = audit_jobs.daily_change_audit(spark, root, as_of, offset_s, sources)
@@ -64,9 +66,10 @@ def maintenance_cycle(spark: SparkSession, root: str, archive_dir: str,
             raise AuditFailed(f"audit failed, no deletion made: {exc}") from exc
         parts.append(appended.groupBy("source").agg(F.count(F.lit(1)).alias("rows"))
                      .withColumn("step", F.lit("audit")))
-        kept = cleanup.retention_cleanup(spark, root, depth_days, sources)
-        parts.append(kept.select("source", F.col("rows_deleted").alias("rows"),
-                                 F.lit("retention").alias("step")))
+        if fresh is None or fresh:
+            kept = cleanup.retention_cleanup(spark, root, depth_days, fresh)
+            parts.append(kept.select("source", F.col("rows_deleted").alias("rows"),
+                                     F.lit("retention").alias("step")))
         purged = cleanup.purge_rule_cleanup(spark, root, as_of, rules, sources)
         parts.append(purged.select("source", F.col("rows_deleted").alias("rows"),
                                    F.lit("purge").alias("step")))

@@ -5,8 +5,9 @@ poll and emits the polls where it first appears or moves (even backwards).
 Every day on which borders advanced then gets one maintenance cycle, in date
 order, for the sources that advanced on it, so a micro-batch that spans several
 days audits and purges each of them.  A source's clock is its last advancing poll
-of the day.  The
-cycle results are kept per batch.  Polls that arrive after a later poll of their
+of the day.  The log
+is not loaded meanwhile, so a source is archived and its retention applied in its first cycle
+of the batch only.  The cycle results are kept per batch.  Polls that arrive after a later poll of their
 source was handled decide nothing; they are kept as late polls.
 """
 
@@ -78,11 +79,12 @@ def start_border_triggered_maintenance(spark: SparkSession, root: str, polls_pat
         days: dict = {}
         for r in clocks.collect():  # one row for each source and day
             days.setdefault(r["day"], {})[r["source"]] = r["clock"]
-        done = []
+        done, settled = [], set()
         for _, sources in sorted(days.items()):
             # The steps look at whole days, so all sources of a day share one cycle.
             cycle = maintenance_cycle(spark, root, archive_dir, as_of=max(sources.values()), depth_days=depth_days,
-                                      sources=sorted(sources))
+                                      sources=sorted(sources), settled=settled)
+            settled |= set(sources)
             done += [(c["source"], c["step"], c["rows"], sources[c["source"]])
                      for c in cycle.filter(F.col("source").isin(sorted(sources))).collect()]
         if done:

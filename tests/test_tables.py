@@ -297,3 +297,15 @@ def test_a_failed_audit_stops_the_cycle_before_any_deletion(spark, staged, workd
     with pytest.raises(maintenance.AuditFailed):
         maintenance.maintenance_cycle(spark, staged.root, f"{workdir}/arch", as_of=AS_OF, rollover=True)
     assert read_event_log(spark, staged.event_log_path).count() == before
+
+
+def test_cycle_leaves_out_steps_that_settled_sources_had(spark, staged, workdir, monkeypatch):
+    from logwarden.plans import archiving, maintenance
+
+    asked = []
+    monkeypatch.setattr(archiving, "segment_archiving", lambda *a, **b: asked.append("archive"))
+    monkeypatch.setattr(cleanup, "retention_cleanup", lambda *a, **b: asked.append("retention"))
+    out = maintenance.maintenance_cycle(spark, staged.root, f"{workdir}/settled", as_of=AS_OF,
+                                        sources=["TRADE_101"], settled={"TRADE_101"})
+    got = {r.step: r.rows for r in out.where("source = 'TRADE_101'").collect()}
+    assert not asked and got["archive"] == got["retention"] == 0 and got["purge"] > 0
