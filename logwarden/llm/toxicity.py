@@ -137,9 +137,9 @@ def _log_ratios(counts: DataFrame) -> DataFrame:
 def _bit_map(ratios: DataFrame) -> np.ndarray:
     """One bit for each remainder of a key by BITS, in 64-bit words; at most BITS / 64 rows reach the driver."""
     rows = (ratios.selectExpr(f"shiftright(key & {BITS - 1}L, 6) as at", "shiftleft(1L, cast(key & 63L as int)) as bit")
-            .groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas())
+            .groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow())  # as columns: row objects take far more memory
     out = np.zeros(BITS // 64, np.int64)
-    out[rows["at"].to_numpy(np.int64)] = rows["bits"]
+    out[rows["at"].to_numpy()] = rows["bits"].to_numpy()
     return out.view(np.uint64)
 
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -105,3 +106,20 @@ def test_nothing_is_toxic_without_labels(spark):
 def test_window_measures():
     assert window_measures(np.array([4.0])) == (4.0, 1.0, 0.0)
     assert window_measures(np.array([0, 4.0, 0, 0, 0, 0, 0, 0, 8.0])) == (12 / 9, 2.0, 1.0)
+
+
+def test_bit_map_reaches_the_driver_without_row_objects(spark):
+    name = "spark.sql.execution.arrow.pyspark.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")  # as in a session with Spark's defaults
+    ratios = spark.range(100_000).selectExpr("64 * id + id % 64 as key")
+    tracemalloc.start()
+    try:
+        bits = toxicity._bit_map(ratios)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+        spark.conf.set(name, before)
+    at = np.arange(100_000)
+    assert (bits[at] == np.uint64(1) << (at % 64).astype(np.uint64)).all() and not bits[100_000:].any()
+    assert peak < bits.nbytes + 8_000_000
