@@ -8,6 +8,7 @@ import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,8 @@ FULL = np.iinfo(np.int64).max
 BLOCK_TOKENS = 4_000_000
 CACHE_WORDS = 1_000_000
 CHARS_AT_ONCE = 2_000_000
-PUNCTUATION = ".,;:!?)\"'"
+# New words are handed to the tokenizer in groups, because each result it returns costs time.
+WORDS_AT_ONCE = 200
 COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
 
@@ -73,60 +75,80 @@ def balance(lengths: list[int], capacity: int = CAPACITY) -> list[tuple[int, int
     return out
 
 
-def _parts(word: str) -> tuple[str, str]:
-    """A word and the punctuation after it, which the tokenizer never joins; it also ignores case."""
-    core = word.rstrip(PUNCTUATION)
-    if not core or not core[-1].isalnum():
-        return word, ""
-    return core.lower() if core.isascii() else core, word[len(core):]
+class _Table:
+    """The token ids of many strings, in flat arrays."""
+
+    def __init__(self):
+        self.numbers: dict[str, int] = {}
+        self.ids, self.starts, self.sizes = np.zeros(0, "<u4"), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def add(self, names: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.numbers.update(zip(names, range(len(self.sizes), len(self.sizes) + len(names))))
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.ids = np.concatenate([self.ids, ids])
+
+    def find(self, names: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.numbers.__getitem__, names), np.int64, len(names))
+
+    def joined(self, at: np.ndarray) -> np.ndarray:
+        """The ids of the strings with these numbers, one after the other."""
+        sizes = self.sizes[at]
+        ends = np.cumsum(sizes)
+        return self.ids[np.repeat(self.starts[at] - ends + sizes, sizes) + np.arange(sizes.sum())]
 
 
 class WordEncoder:
     """Encodes texts from the ids of their words.
 
     The tokenizer drops white space and never joins characters across it, so each word is
-    encoded once and remembered, up to CACHE_WORDS words.
+    encoded once and remembered, up to CACHE_WORDS words. It never joins a word with the
+    punctuation after it either, and ignores case. Lower-case ASCII letters pass its
+    normaliser and splitter as they are, so such words go straight to its merges, many at
+    a time: the marked last token of each tells them apart.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.merges = Tokenizer(self.tokenizer.model)
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that end a word
+        self.last[[i for token, i in vocabulary.items() if token.endswith(self.tokenizer.model.end_of_word_suffix)]] = True
         self._forget()
 
     def _forget(self) -> None:
-        self.numbers: dict[str, int] = {}
-        self.parts: dict[str, list[int]] = {}
-        self.ids, self.starts, self.sizes = np.zeros(0, "<u4"), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.words, self.parts = _Table(), _Table()
 
     def _learn(self, new: list[str]) -> None:
-        pairs = [_parts(w) for w in new]
-        unknown = list(set(chain.from_iterable(pairs)).difference(self.parts))
-        self.parts.update(zip(unknown, (e.ids for e in self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False))))
-        found = [self.parts[a] + self.parts[b] for a, b in pairs]
+        cores = [w.rstrip(punctuation) for w in new]
+        # The dotted capital I ends in a combining dot once lower-cased, which joins the punctuation after it.
+        cores = [c if c[-1:].lower().isalnum() else w for c, w in zip(cores, new)]
+        ends = [w[len(c):] for c, w in zip(cores, new)]
+        cores = [c.lower() if c.isascii() else c for c in cores]
+        unknown = set(cores).union(ends).difference(self.parts.numbers)
+        plain = [w for w in unknown if w.isascii() and w.isalpha()]
+        groups = [plain[i:i + WORDS_AT_ONCE] for i in range(0, len(plain), WORDS_AT_ONCE)]
+        found = self.merges.encode_batch_fast(groups, is_pretokenized=True, add_special_tokens=False)
+        ids = np.concatenate([np.zeros(0, "<u4"), *(np.array(e.ids, "<u4") for e in found)])
+        self.parts.add(plain, ids, np.diff(np.flatnonzero(self.last[ids]), prepend=-1))
+        others = list(unknown.difference(plain))
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.numbers.update(zip(new, range(len(self.sizes), len(self.sizes) + len(new))))
-        self.starts = np.r_[self.starts, len(self.ids) + np.cumsum(sizes) - sizes]
-        self.sizes = np.r_[self.sizes, sizes]
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), "<u4", int(sizes.sum()))])
+        self.parts.add(others, np.fromiter(chain.from_iterable(found), "<u4", int(sizes.sum())), sizes)
+        at = np.stack([self.parts.find(cores), self.parts.find(ends)], axis=1)
+        self.words.add(new, self.parts.joined(at.ravel()), self.parts.sizes[at].sum(axis=1))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, followed by END_ID."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.numbers) > CACHE_WORDS:
+        if len(self.words.numbers) > CACHE_WORDS:
             self._forget()
-        new = set().union(*split).difference(self.numbers)
+        new = set().union(*split).difference(self.words.numbers)
         if new:
-            self._learn(sorted(new))
-        out = []
-        for words in split:
-            at = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
-            sizes = self.sizes[at]
-            ends = np.cumsum(sizes)
-            ids = np.full(int(ends[-1]) + 1, END_ID, "<u4")
-            ids[:-1] = self.ids[np.repeat(self.starts[at] - ends + sizes, sizes) + np.arange(len(ids) - 1)]
-            out.append(ids)
-        return out
+            self._learn(list(new))
+        return [np.append(self.words.joined(self.words.find(words)), np.uint32(END_ID)) for words in split]
 
 
 @lru_cache(maxsize=1)

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from logwarden.llm.byte_pairs import Codec, byte_pair_ids
 from logwarden.llm.licenses import full_texts, license_notices
-from logwarden.llm.packing import LINEAR, balance, packed_sequences
+from logwarden.llm.packing import LINEAR, WordEncoder, balance, packed_sequences
 from logwarden.llm.repetition import measure, repetition_rules
 from logwarden.llm.secret_scan import secret_findings, train_forest, without_secrets
 
@@ -48,6 +48,30 @@ def test_packing_places_every_id_once(spark):
     assert got.sequence_id.nunique() <= got.length.sum() / 2048 + 2
 
 
+def test_words_are_encoded_as_the_tokenizer_does():
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rng = random.Random(4)
+    parts = [*"abXs'-_=<&*.,!9 \n\t", "'re", "\u0301", "\u0338", "é", "İ", "Σ", "²", "\x01", "\xa0", "中", "🙂", "<|endoftext|>", "</w>"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 40))) for _ in range(5000)]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert ids.tolist() == [*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 1], repr(text)
+
+
+def test_plain_words_skip_the_normaliser():
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    whole, seen = encoder.tokenizer, []
+
+    class Recorder:
+        def encode_batch_fast(self, words, **options):
+            seen.extend(words)
+            return whole.encode_batch_fast(words, **options)
+
+    encoder.tokenizer = Recorder()
+    text = "Runs runs, runs*** naïve tree&&& x1"
+    assert encoder.encode([text])[0].tolist() == [*whole.encode(text, add_special_tokens=False).ids, 1]
+    assert sorted(seen) == ["", "&&&", "***", ",", "naïve", "x1"]
+
+
 def test_documents_go_to_the_cheapest_sequence_with_room():
     rng = random.Random(9)
     for _ in range(60):
