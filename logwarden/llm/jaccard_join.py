@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwarden.llm.common import components, frames, map_texts, mix, window_hashes
@@ -17,7 +17,10 @@ from logwarden.sources.storage import bounded_broadcast, materialize
 BUCKETS = 1 << 20
 # Texts with a common prefix shingle are put in order in groups of about this many.
 CHAIN = 1000
-BINS = 32
+# Each text carries the parity of its shingles' number in this many hash ranges, as bits.
+PARITIES = 1024
+# An entry of a prefix carries so many shingles before it at most, which bounds it for long texts.
+EARLIER = 64
 CACHE_WORDS = 500_000
 
 
@@ -56,7 +59,7 @@ def _frequencies(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Each text's set size, fingerprint, histogram over hash ranges and rare-first prefix."""
+    """Each text's set size, fingerprint, parity bits, rare-first prefix, and how common its prefix is."""
     counts = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, width))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -68,13 +71,13 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     s = shingle_set(text, width, known)
                     n = len(s)
                     prefix = s[np.lexsort((s, counts.value[_bucket(s)]))][:n - -(-percent * n // 100) + 1]
-                    yield (doc, n, xxhash.xxh3_128_digest(s.tobytes()),
-                           np.bincount((s >> np.uint64(59)).astype(np.int64), minlength=BINS).astype(np.int32),
-                           prefix.view(np.int64))
+                    odd = np.bincount((s % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES) & 1
+                    yield (doc, n, xxhash.xxh3_128_digest(s.tobytes()), np.packbits(odd.astype(np.uint8)).view(np.int64),
+                           prefix.view(np.int64), int(counts.value[_bucket(prefix)].sum()) // max(1, len(prefix)))
 
-        yield from frames(rows(), ["doc_id", "n", "print", "bins", "prefix"], 1000)
+        yield from frames(rows(), ["doc_id", "n", "print", "bits", "prefix", "common"], 1000)
 
-    return map_texts(docs, run, "n long, print binary, bins array<int>, prefix array<long>")
+    return map_texts(docs, run, "n long, print binary, bits array<long>, prefix array<long>, common long")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int, label: str) -> DataFrame:
@@ -99,6 +102,16 @@ def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int, label
     return materialize(both.mapInPandas(run, "a long, b long").distinct(), label)
 
 
+def _may_link(x: str, y: str, percent: int) -> Column:
+    """Whether the sizes and parity bits of two sets allow the similarity.
+
+    Every bit that differs stands for at least one shingle that only one of the sets has.
+    """
+    differ = " + ".join(f"bit_count({x}.bits[{i}] ^ {y}.bits[{i}])" for i in range(PARITIES // 64))
+    return F.expr(f"100 * least({x}.n, {y}.n) >= {percent} * greatest({x}.n, {y}.n)"
+                  f" and {100 + percent} * ({differ}) <= {100 - percent} * ({x}.n + {y}.n)")
+
+
 def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Classes of texts linked by a shingle similarity of at least ``percent`` hundredths.
 
@@ -110,10 +123,12 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 80) -
     Texts with equal sets are merged first. Two others can only be similar if their
     prefixes, ordered rare first, share a shingle. In a first pass each text meets the
     next shorter one with each of its prefix shingles, and one text that many of them
-    lead to. These pairs grow with the prefixes, not with the square of a group, and
+    lead to: the one whose own prefix is most common, as that of a text whose edited copies
+    the others are. These pairs grow with the prefixes, not with the square of a group, and
     join large groups of copies. In a second pass all other prefix matches *between* the
-    classes found so far go through the length, positional and histogram filters and
-    are verified, so no link between classes is lost. No pair is verified twice.
+    classes found so far are tested by length, position and parity bits inside the join,
+    which gives a pair only at the first shingle that both prefixes hold. Only pairs that
+    are about similar enough leave it and are verified, so no link between classes is lost.
     """
     profiles = materialize(_profiles(docs, width, percent), "shingle-profiles")
     usable = profiles.where("n > 0 and doc_id is not null")
@@ -123,40 +138,40 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 80) -
     same = materialize(same, "equal-sets")
     chosen = usable.join(sets.select("n", "print", F.col("first").alias("doc_id")), ["n", "print", "doc_id"],
                          "left_semi").dropDuplicates(["doc_id", "print"])
-    chosen = materialize(chosen.select("doc_id", "n", "bins", "prefix"), "distinct-sets")
-    entries = chosen.select("doc_id", "n", F.posexplode("prefix").alias("at", "gram"))
-
-    def similar(pairs: DataFrame, label: str) -> DataFrame:
-        """The pairs (a, b) that pass the length and histogram filters, each once."""
-        both = pairs.distinct().join(side.toDF("a", "na", "bins_a"), "a").join(side.toDF("b", "nb", "bins_b"), "b")
-        most = F.aggregate(F.zip_with("bins_a", "bins_b", lambda p, q: F.least(p, q)), F.lit(0), lambda s, v: s + v)
-        return materialize(both.where(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
-                           .where((100 + percent) * most >= percent * (F.col("na") + F.col("nb"))).select("a", "b"), label)
-
-    side = chosen.select("doc_id", "n", "bins")
-    shared = entries.groupBy("gram").agg(F.min("doc_id").alias("head"), F.count("*").alias("c")).where("c > 1")
+    chosen = materialize(chosen.select("doc_id", "n", "bits", "prefix", "common"), "distinct-sets")
+    entries = chosen.select("doc_id", "n", "common", F.posexplode("prefix").alias("at", "gram"))
+
+    shared = entries.groupBy("gram").agg(F.min(F.struct(-F.col("common"), "doc_id")).alias("head"),
+                                         F.count("*").alias("c")).where("c > 1")
     placed = entries.join(shared, "gram").withColumn("part", F.expr(f"pmod(xxhash64(doc_id), ceil(c / {CHAIN}))"))
     chain = Window.partitionBy("gram", "part").orderBy("n", "doc_id")
     near = placed.select("doc_id", "head", F.lag("doc_id").over(chain).alias("before"))
-    led = (near.groupBy("doc_id", "head").count().groupBy("doc_id")
-           .agg(F.max_by("head", F.struct("count", -F.col("head"))).alias("b")).select(F.col("doc_id").alias("a"), "b")
+    led = (near.groupBy("doc_id").agg(F.min("head").alias("head")).select(F.col("doc_id").alias("a"), F.col("head.doc_id").alias("b"))
            .union(near.select("doc_id", "before").where("before is not null"))
            .where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
-    tried = similar(led, "neighbour-pairs")
+    side = chosen.select("doc_id", "n", "bits")
+    tried = materialize(led.distinct().join(side.alias("x"), F.col("a") == F.col("x.doc_id"))
+                        .join(side.alias("y"), F.col("b") == F.col("y.doc_id"))
+                        .where(_may_link("x", "y", percent)).select("a", "b").distinct(), "neighbour-pairs")
     first = _verified(tried, docs, width, percent, "neighbour-links")
 
     found = components(first, "neighbour-classes")
     placed = entries.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
     mixed = placed.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    open_ = materialize(placed.join(mixed.select("gram"), "gram", "left_semi"), "open-prefixes")
+    open_ = (placed.join(mixed.select("gram"), "gram", "left_semi").drop("common")
+             .join(chosen.select("doc_id", "bits", "prefix"), "doc_id")
+             .withColumn("earlier", F.expr(f"slice(prefix, 1, least(at, {EARLIER}))")).drop("prefix"))
+    open_ = materialize(open_, "open-prefixes")
     x, y = open_.alias("x"), open_.alias("y")
-    bound = F.least("x.at", "y.at") + F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
+    # At the first shingle that both hold, what they share is among the rest of either set.
+    rest = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
     pairs = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") < F.col("y.component"))
-                   & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
-                   & ((100 + percent) * bound >= percent * (F.col("x.n") + F.col("y.n")))).select(
+                   & ((100 + percent) * rest >= percent * (F.col("x.n") + F.col("y.n"))) & _may_link("x", "y", percent)
+                   & ~F.arrays_overlap("x.earlier", "y.earlier")).select(
         F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-    second = _verified(similar(pairs.join(tried, ["a", "b"], "left_anti"), "class-pairs"), docs, width, percent, "class-links")
+    pairs = materialize(pairs.distinct().join(tried, ["a", "b"], "left_anti"), "class-pairs")
+    second = _verified(pairs, docs, width, percent, "class-links")
 
     classes = components(same.union(first).union(second), "near-duplicates").withColumnRenamed("id", "doc_id")
     return (profiles.select("doc_id", F.col("n").alias("n_shingles")).join(classes, "doc_id", "left")

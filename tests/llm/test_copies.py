@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from logwarden.llm import jaccard_join
 from logwarden.llm.jaccard_join import near_duplicate_classes, one_of_each_class
 from logwarden.llm.sentence_spans import without_repeated_spans
 from logwarden.llm.suffix_buckets import without_repeated_strings
@@ -81,6 +82,26 @@ def test_classes_equal_brute_force(spark, rows, width, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {d: (len(sets[d]), label[d]) for d in sets}
 
 
+def test_texts_just_too_different_are_not_compared_pair_by_pair(spark, monkeypatch):
+    rng, verified, verify = random.Random(6), [], jaccard_join._verified
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for k in range(150):  # edited copies of one text, made up for the test: those with one edit link, others just do not
+        words = list(base)
+        for at in rng.sample(range(10, 140, 5), 3 if k % 10 else 1):
+            words[at] = f"x{k}-{at}"
+        texts.append((k, " ".join(words)))
+
+    def counted(pairs, *rest):
+        verified.append(pairs.count())
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counted)
+    got = near_duplicate_classes(spark.createDataFrame(texts, "doc_id long, text string"), 4, 85).collect()
+    assert {r.doc_id: r.component_id for r in got} == {k: k if k % 10 else 0 for k in range(150)}
+    assert sum(verified) < 4 * len(texts)
+
+
 def test_one_row_of_each_class_stays(spark):
     text = " ".join(f"w{i}" for i in range(40))
     docs = spark.createDataFrame([(1, text, 1, "x"), (2, text, 1, "x"), (2, text, 1, "x"), (3, "other", 1, "x"),
