@@ -7,25 +7,26 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 from string import punctuation
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from logwarden.llm.common import frames, map_texts
-
 CAPACITY = 2048
 END_ID = 1
 # A piece of n tokens costs LINEAR * n + n * n: the dense layers, then attention within the piece.
 LINEAR = 6 * 1024
 FULL = np.iinfo(np.int64).max
 BLOCK_TOKENS = 4_000_000
-CACHE_WORDS = 1_000_000
-CHARS_AT_ONCE = 2_000_000
+CACHE_WORDS = 300_000
+CHARS_AT_ONCE = 1_000_000
+TEXTS_AT_ONCE = 500
+ROWS_AT_ONCE = 1000
 # New words are handed to the tokenizer in groups, because each result it returns costs time.
 WORDS_AT_ONCE = 200
 COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
@@ -81,12 +82,24 @@ class _Table:
     def __init__(self):
         self.numbers: dict[str, int] = {}
         self.ids, self.starts, self.sizes = np.zeros(0, "<u4"), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.uses = np.zeros(0, np.int64)
 
     def add(self, names: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
         self.numbers.update(zip(names, range(len(self.sizes), len(self.sizes) + len(names))))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
         self.ids = np.concatenate([self.ids, ids])
+        self.uses = np.concatenate([self.uses, np.zeros(len(names), np.int64)])
+
+    def most_used(self, count: int) -> _Table:
+        """A table of the ``count`` strings that were used most."""
+        at = np.sort(np.argsort(-self.uses, kind="stable")[:count])
+        chosen = np.zeros(len(self.uses), bool)
+        chosen[at] = True
+        out = _Table()
+        out.add(list(compress(self.numbers, chosen)), self.joined(at), self.sizes[at])
+        out.uses = self.uses[at]
+        return out
 
     def find(self, names: list[str]) -> np.ndarray:
         return np.fromiter(map(self.numbers.__getitem__, names), np.int64, len(names))
@@ -102,7 +115,7 @@ class WordEncoder:
     """Encodes texts from the ids of their words.
 
     The tokenizer drops white space and never joins characters across it, so each word is
-    encoded once and remembered, up to CACHE_WORDS words. It never joins a word with the
+    encoded once and remembered; beyond CACHE_WORDS words, the half used most stays. It never joins a word with the
     punctuation after it either, and ignores case. Lower-case ASCII letters pass its
     normaliser and splitter as they are, so such words go straight to its merges, many at
     a time: the marked last token of each tells them apart.
@@ -116,10 +129,7 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.last = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that end a word
         self.last[[i for token, i in vocabulary.items() if token.endswith(self.tokenizer.model.end_of_word_suffix)]] = True
-        self._forget()
-
-    def _forget(self) -> None:
-        self.words, self.parts = _Table(), _Table()
+        self.words = _Table()
 
     def _learn(self, new: list[str]) -> None:
         cores = [w.rstrip(punctuation) for w in new]
@@ -127,28 +137,34 @@ class WordEncoder:
         cores = [c if c[-1:].lower().isalnum() else w for c, w in zip(cores, new)]
         ends = [w[len(c):] for c, w in zip(cores, new)]
         cores = [c.lower() if c.isascii() else c for c in cores]
-        unknown = set(cores).union(ends).difference(self.parts.numbers)
+        unknown = set(cores).union(ends).difference(self.words.numbers)
         plain = [w for w in unknown if w.isascii() and w.isalpha()]
         groups = [plain[i:i + WORDS_AT_ONCE] for i in range(0, len(plain), WORDS_AT_ONCE)]
         found = self.merges.encode_batch_fast(groups, is_pretokenized=True, add_special_tokens=False)
         ids = np.concatenate([np.zeros(0, "<u4"), *(np.array(e.ids, "<u4") for e in found)])
-        self.parts.add(plain, ids, np.diff(np.flatnonzero(self.last[ids]), prepend=-1))
+        self.words.add(plain, ids, np.diff(np.flatnonzero(self.last[ids]), prepend=-1))
         others = list(unknown.difference(plain))
         found = [e.ids for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.parts.add(others, np.fromiter(chain.from_iterable(found), "<u4", int(sizes.sum())), sizes)
-        at = np.stack([self.parts.find(cores), self.parts.find(ends)], axis=1)
-        self.words.add(new, self.parts.joined(at.ravel()), self.parts.sizes[at].sum(axis=1))
+        self.words.add(others, np.fromiter(chain.from_iterable(found), "<u4", int(sizes.sum())), sizes)
+        rest = [i for i, w in enumerate(new) if w not in self.words.numbers]
+        at = np.stack([self.words.find([cores[i] for i in rest]), self.words.find([ends[i] for i in rest])], axis=1)
+        self.words.add([new[i] for i in rest], self.words.joined(at.ravel()), self.words.sizes[at].sum(axis=1))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, followed by END_ID."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.words.numbers) > CACHE_WORDS:
-            self._forget()
+            self.words = self.words.most_used(CACHE_WORDS // 2)
         new = set().union(*split).difference(self.words.numbers)
         if new:
             self._learn(list(new))
-        return [np.append(self.words.joined(self.words.find(words)), np.uint32(END_ID)) for words in split]
+        out = []
+        for words in split:
+            at = self.words.find(words)
+            self.words.uses[at] += 1
+            out.append(np.append(self.words.joined(at), np.uint32(END_ID)))
+        return out
 
 
 @lru_cache(maxsize=1)
@@ -170,27 +186,32 @@ def packed_sequences(docs: DataFrame, tokenizer_path: str | None = None, with_id
     """
     names = COLUMNS + ["ids"] * with_ids
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
         base = TaskContext.get().partitionId() << 36
         held: list[tuple] = []
         size = 0
 
-        def block():
+        def block() -> Iterator[pa.RecordBatch]:
             nonlocal base
-            last = -1
-            for i, start, n, s, offset in balance([len(ids) for _, ids in held]):
-                doc, ids = held[i]
-                piece = ids[start:start + n]
-                last = max(last, s)
-                yield (doc, start, n, zlib.crc32(piece.tobytes()), len(ids), base + s, offset, *[piece] * with_ids)
-            base += last + 1
-
-        def rows():
-            nonlocal size
-            for b in batches:
-                ids = list(b["doc_id"])
-                texts = [t or "" for t in b["text"]]
+            placed = balance([len(ids) for _, ids in held])
+            for at in range(0, len(placed), ROWS_AT_ONCE):
+                rows, pieces = [], []
+                for i, start, n, s, offset in placed[at:at + ROWS_AT_ONCE]:
+                    doc, ids = held[i]
+                    pieces.append(ids[start:start + n])
+                    rows.append((doc, start, n, zlib.crc32(pieces[-1].tobytes()), len(ids), base + s, offset))
+                columns = [pa.array(c, pa.int64()) for c in zip(*rows)]
+                if with_ids:
+                    ends = np.cumsum([0, *map(len, pieces)], dtype=np.int32)
+                    columns.append(pa.ListArray.from_arrays(ends, np.concatenate(pieces).astype(np.int64)))
+                yield pa.RecordBatch.from_arrays(columns, names)
+            base += max((p[3] for p in placed), default=-1) + 1
+
+        for b in batches:
+            # Few texts at a time become Python strings: a batch may hold thousands of long ones.
+            for few in (b.slice(at, TEXTS_AT_ONCE) for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
+                ids, texts = few["doc_id"].to_pylist(), [t or "" for t in few["text"].to_pylist()]
                 # Texts are encoded together until they hold CHARS_AT_ONCE characters.
                 part = np.cumsum([len(t) for t in texts]) // CHARS_AT_ONCE
                 for at in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(part)) + 1):
@@ -201,10 +222,8 @@ def packed_sequences(docs: DataFrame, tokenizer_path: str | None = None, with_id
                             yield from block()
                             held.clear()
                             size = 0
-            yield from block()
-
-        yield from frames(rows(), names)
+        yield from block()
 
-    schema = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+    schema = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
               + ", ids array<long>" * with_ids)
-    return map_texts(docs, run, schema)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)

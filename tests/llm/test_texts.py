@@ -8,6 +8,7 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
+from logwarden.llm import packing
 from logwarden.llm.byte_pairs import Codec, byte_pair_ids
 from logwarden.llm.licenses import full_texts, license_notices
 from logwarden.llm.packing import LINEAR, WordEncoder, balance, packed_sequences
@@ -57,6 +58,20 @@ def test_words_are_encoded_as_the_tokenizer_does():
         assert ids.tolist() == [*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 1], repr(text)
 
 
+def test_a_full_word_table_keeps_the_words_used_most(monkeypatch):
+    monkeypatch.setattr(packing, "CACHE_WORDS", 100)
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for k in range(20):
+        text = "often " * 5 + " ".join(f"Once{k}x{i}," for i in range(30))
+        assert encoder.encode([text])[0].tolist() == [*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 1]
+        assert len(encoder.words.numbers) <= 100 + 3 * 31
+    learnt = []
+    monkeypatch.setattr(encoder, "_learn", lambda new, learn=encoder._learn: (learnt.extend(new), learn(new)))
+    for k in range(20, 30):
+        encoder.encode(["often " + " ".join(f"Once{k}x{i}," for i in range(30))])
+    assert len(learnt) == 300 and "often" not in learnt
+
+
 def test_plain_words_skip_the_normaliser():
     encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     whole, seen = encoder.tokenizer, []
