@@ -96,6 +96,8 @@ def without_repeated_spans(docs: DataFrame, least: int = 2, words: int = 20) ->
                          len(set(owners)), len({n for n, g in zip(owners, gone) if g})))
         return pd.DataFrame(rows, columns=["text", "n_sentences", "n_cut"])
 
+    # Marked so that a later filter on the result does not cut every text a second time, in workers of its own.
+    cut = cut.asNondeterministic()
     left = keyed.join(cuts, ["_doc", "_print"], "left").withColumn("_cut", cut("text", "_cuts"))
     return left.withColumns({c: F.col(f"_cut.{c}") for c in ("text", "n_sentences", "n_cut")}).select(
         *docs.columns, *(c for c in ("n_sentences", "n_cut") if c not in docs.columns))

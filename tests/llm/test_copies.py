@@ -121,6 +121,13 @@ def test_shared_passage_stays_in_its_first_document(spark):
                    4: ("", 0), None: ("Alone.", 0)}
 
 
+def test_a_filter_on_the_result_cuts_no_text_twice(spark):
+    docs = spark.createDataFrame([(1, "One. Two.", 1, "x")], SCHEMA)
+    left = without_repeated_spans(docs).where("n_cut = 0 or trim(text) <> ''").select(docs.columns)
+    assert left._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert [r.text for r in left.collect()] == ["One. Two."]
+
+
 def test_columns_of_any_name_stay(spark):
     docs = spark.createDataFrame([(1, "One. Two.", "a"), (2, "One. Two.", "b")], "doc_id long, text string, cuts string")
     assert {r.cuts for r in without_repeated_spans(docs).collect()} == {"a", "b"}
