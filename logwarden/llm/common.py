@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,20 @@ def map_texts(docs: DataFrame, run: Callable[[Iterator[pd.DataFrame]], Iterator[
     return out.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
+def few_rows(batches: Iterator[pa.RecordBatch], size: int = 500) -> Iterator[dict[str, list]]:
+    """The rows of Arrow batches as lists by column, at most ``size`` rows at a time.
+
+    A batch may hold thousands of long texts, too many to be Python strings at once. Python
+    workers live on for later tasks, so a batch's memory goes back to the system once it is read.
+    """
+    pool = pa.default_memory_pool()
+    for b in batches:
+        for at in range(0, b.num_rows, size):
+            yield b.slice(at, size).to_pydict()
+        del b
+        pool.release_unused()
+
+
 def frames(rows: Iterator[tuple], columns: list[str], size: int = 2000) -> Iterator[pd.DataFrame]:
     """Groups result rows into data frames of at most ``size`` rows."""
     held: list[tuple] = []

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logwarden.llm.common import components, frames, map_texts, mix, window_hashes
+from logwarden.llm.common import components, few_rows, mix, window_hashes
 from logwarden.sources.storage import bounded_broadcast, materialize
 
 # Shingle frequencies are counted in this many hash buckets: 8 MB, whatever the corpus holds.
@@ -21,7 +22,8 @@ CHAIN = 1000
 PARITIES = 1024
 # An entry of a prefix carries so many shingles before it at most, which bounds it for long texts.
 EARLIER = 64
-CACHE_WORDS = 500_000
+# A task remembers the hashes of so many words at most.
+CACHE_WORDS = 100_000
 
 
 def shingle_set(text: str | None, width: int, known: dict[bytes, int]) -> np.ndarray:
@@ -43,15 +45,15 @@ def _bucket(hashes: np.ndarray) -> np.ndarray:
 
 def _frequencies(docs: DataFrame, width: int) -> np.ndarray:
     """How many texts' shingles fall in each bucket; partial sums are made in the tasks."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, known = np.zeros(BUCKETS, np.int64), {}
-        for b in batches:
+        for b in few_rows(batches):
             for t in b["text"]:
                 np.add.at(total, _bucket(shingle_set(t, width, known)), 1)
         at = np.flatnonzero(total)
-        yield pd.DataFrame({"bucket": at, "n": total[at]})
+        yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(total[at])], ["bucket", "n"])
 
-    sums = docs.select("text").mapInPandas(run, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    sums = docs.select("text").mapInArrow(run, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
     out = np.zeros(BUCKETS, np.int64)
     found = sums.toArrow()  # at most BUCKETS rows, as columns: row objects would take twenty times the memory
     out[found["bucket"].to_numpy()] = found["n"].to_numpy()
@@ -62,22 +64,24 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Each text's set size, fingerprint, parity bits, rare-first prefix, and how common its prefix is."""
     counts = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, width))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[bytes, int] = {}
-
-        def rows():
-            for b in batches:
-                for doc, text in zip(b["doc_id"], b["text"]):
-                    s = shingle_set(text, width, known)
-                    n = len(s)
-                    prefix = s[np.lexsort((s, counts.value[_bucket(s)]))][:n - -(-percent * n // 100) + 1]
-                    odd = np.bincount((s % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES) & 1
-                    yield (doc, n, xxhash.xxh3_128_digest(s.tobytes()), np.packbits(odd.astype(np.uint8)).view(np.int64),
-                           prefix.view(np.int64), int(counts.value[_bucket(prefix)].sum()) // max(1, len(prefix)))
+    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64()]
 
-        yield from frames(rows(), ["doc_id", "n", "print", "bits", "prefix", "common"], 1000)
-
-    return map_texts(docs, run, "n long, print binary, bits array<long>, prefix array<long>, common long")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[bytes, int] = {}
+        for b in few_rows(batches):
+            rows = []
+            for doc, text in zip(b["doc_id"], b["text"]):
+                s = shingle_set(text, width, known)
+                n = len(s)
+                prefix = s[np.lexsort((s, counts.value[_bucket(s)]))][:n - -(-percent * n // 100) + 1]
+                odd = np.bincount((s % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES) & 1
+                rows.append((doc, n, xxhash.xxh3_128_digest(s.tobytes()), np.packbits(odd.astype(np.uint8)).view(np.int64),
+                             prefix.view(np.int64), int(counts.value[_bucket(prefix)].sum()) // max(1, len(prefix))))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows), kinds)],
+                                             ["doc_id", "n", "print", "bits", "prefix", "common"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        run, "doc_id long, n long, print binary, bits array<long>, prefix array<long>, common long")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int, label: str) -> DataFrame:
@@ -87,19 +91,20 @@ def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int, label
     both = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, int] = {}
-        for p in batches:
-            fits, last, right = [], None, None
+        last, right = None, None
+        for p in few_rows(batches):
+            fits = []
             for x, y in zip(p["text_a"], p["text_b"]):
-                if y is not last:
+                if right is None or y != last:
                     last, right = y, shingle_set(y, width, known)
                 left = shingle_set(x, width, known)
                 shared = len(np.intersect1d(left, right, assume_unique=True))
                 fits.append(shared > 0 and 100 * shared >= percent * (len(left) + len(right) - shared))
-            yield p.loc[fits, ["a", "b"]]
+            yield pa.RecordBatch.from_arrays([pa.array([*compress(p[c], fits)], pa.int64()) for c in ("a", "b")], ["a", "b"])
 
-    return materialize(both.mapInPandas(run, "a long, b long").distinct(), label)
+    return materialize(both.mapInArrow(run, "a long, b long").distinct(), label)
 
 
 def _may_link(x: str, y: str, percent: int) -> Column:

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from logwarden.llm.common import few_rows
+
 CAPACITY = 2048
 END_ID = 1
 # A piece of n tokens costs LINEAR * n + n * n: the dense layers, then attention within the piece.
@@ -25,7 +27,6 @@ FULL = np.iinfo(np.int64).max
 BLOCK_TOKENS = 4_000_000
 CACHE_WORDS = 300_000
 CHARS_AT_ONCE = 1_000_000
-TEXTS_AT_ONCE = 500
 ROWS_AT_ONCE = 1000
 # New words are handed to the tokenizer in groups, because each result it returns costs time.
 WORDS_AT_ONCE = 200
@@ -208,20 +209,18 @@ def packed_sequences(docs: DataFrame, tokenizer_path: str | None = None, with_id
                 yield pa.RecordBatch.from_arrays(columns, names)
             base += max((p[3] for p in placed), default=-1) + 1
 
-        for b in batches:
-            # Few texts at a time become Python strings: a batch may hold thousands of long ones.
-            for few in (b.slice(at, TEXTS_AT_ONCE) for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
-                ids, texts = few["doc_id"].to_pylist(), [t or "" for t in few["text"].to_pylist()]
-                # Texts are encoded together until they hold CHARS_AT_ONCE characters.
-                part = np.cumsum([len(t) for t in texts]) // CHARS_AT_ONCE
-                for at in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(part)) + 1):
-                    for i, tokens in zip(at, encoder.encode([texts[i] for i in at])):
-                        held.append((ids[i], tokens))
-                        size += len(tokens)
-                        if size >= BLOCK_TOKENS:
-                            yield from block()
-                            held.clear()
-                            size = 0
+        for few in few_rows(batches):
+            ids, texts = few["doc_id"], [t or "" for t in few["text"]]
+            # Texts are encoded together until they hold CHARS_AT_ONCE characters.
+            part = np.cumsum([len(t) for t in texts]) // CHARS_AT_ONCE
+            for at in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(part)) + 1):
+                for i, tokens in zip(at, encoder.encode([texts[i] for i in at])):
+                    held.append((ids[i], tokens))
+                    size += len(tokens)
+                    if size >= BLOCK_TOKENS:
+                        yield from block()
+                        held.clear()
+                        size = 0
         yield from block()
 
     schema = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"

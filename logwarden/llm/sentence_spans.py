@@ -7,11 +7,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logwarden.llm.common import frames
+from logwarden.llm.common import few_rows
 from logwarden.sources.storage import materialize
 
 SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?\n]+\s*|$)")
@@ -72,12 +73,16 @@ def without_repeated_spans(docs: DataFrame, least: int = 2, words: int = 20) ->
     """
     keyed = docs.withColumns({"_print": F.xxhash64("text"), "_doc": F.coalesce("doc_id", F.lit(-(1 << 63)))})
 
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        yield from frames(((h, d, p, i, end) for b in batches for d, p, t in zip(b["_doc"], b["_print"], b["text"])
-                           for h, i, end in spans(pieces(t, words)[0], least, words)),
-                          ["hash", "_doc", "_print", "i", "end"], 50_000)
+    kinds = {"hash": pa.int64(), "_doc": pa.int64(), "_print": pa.int64(), "i": pa.int32(), "end": pa.int32()}
 
-    runs = materialize(keyed.select("_doc", "_print", "text").mapInPandas(
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in few_rows(batches):
+            rows = [(h, d, p, i, end) for d, p, t in zip(b["_doc"], b["_print"], b["text"])
+                    for h, i, end in spans(pieces(t, words)[0], least, words)]
+            if rows:
+                yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows), kinds.values())], [*kinds])
+
+    runs = materialize(keyed.select("_doc", "_print", "text").mapInArrow(
         find, "hash long, _doc long, _print long, i int, end int"), "sentence-runs")
     place = F.struct("_doc", "_print", "i")
     heads = runs.groupBy("hash").agg(F.min(place).alias("head"), F.max(place).alias("last")).where("head <> last")

@@ -8,11 +8,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwarden.llm.common import mix
+from logwarden.llm.common import few_rows, mix
 from logwarden.sources.storage import bounded_broadcast, materialize
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -79,6 +80,11 @@ def _count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield total()
 
 
+def _count_pairs_of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for counts in _count_pairs(map(pd.DataFrame, few_rows(batches))):
+        yield pa.RecordBatch.from_arrays([pa.array(counts[c]) for c in counts], [*counts])
+
+
 @dataclass(frozen=True)
 class Models:
     """What the two models say: a table of log-likelihood ratios in the cluster, and four weights.
@@ -157,9 +163,11 @@ def _features(texts: DataFrame, ratios: DataFrame, bits: np.ndarray) -> DataFram
     """
     shared = texts.sparkSession.sparkContext.broadcast(bits)
 
-    def name(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    kinds = {"print": pa.int64(), "n": pa.int32(), "at": pa.list_(pa.int32()), "keys": pa.list_(pa.int64())}
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, int] = {}
-        for batch in batches:
+        for batch in few_rows(batches):
             rows = []
             for key, text in zip(batch["print"], batch["text"]):
                 word = _hashes(text, known)
@@ -169,7 +177,8 @@ def _features(texts: DataFrame, ratios: DataFrame, bits: np.ndarray) -> DataFram
                 at = np.flatnonzero((shared.value[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1))
                 if len(at):
                     rows.append((key, len(word), (at % len(word)).astype(np.int32), keys[at].view(np.int64)))
-            yield pd.DataFrame(rows, columns=["print", "n", "at", "keys"])
+            if rows:
+                yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows), kinds.values())], [*kinds])
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -180,7 +189,7 @@ def _features(texts: DataFrame, ratios: DataFrame, bits: np.ndarray) -> DataFram
                 rows.append((key, *window_measures(values)))
             yield pd.DataFrame(rows, columns=["print", "mean", "top", "next"])
 
-    named = texts.select(_print().alias("print"), "text").mapInPandas(name, "print long, n int, at array<int>, keys array<long>")
+    named = texts.select(_print().alias("print"), "text").mapInArrow(name, "print long, n int, at array<int>, keys array<long>")
     once = named.groupBy("print").agg(F.first(F.struct("n", "at", "keys")).alias("x")).select("print", "x.*")
     found = once.select("print", "n", F.inline(F.arrays_zip("at", "keys"))).withColumnRenamed("keys", "key").join(ratios, "key")
     return found.groupBy("print").agg(F.first("n").alias("n"), F.collect_list(F.struct("at", "kind", "ratio")).alias("found")).select(
@@ -220,7 +229,7 @@ def fit(labelled: DataFrame, most: int = MAX_LABELLED) -> Models:
     known = labelled.where("text is not null and toxic is not null").withColumn("print", _print())
     firsts = known.groupBy("print").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
     texts = known.select("print", "doc_id", "text").join(bounded_broadcast(firsts, "labelled-texts"), ["print", "doc_id"])
-    counts = texts.where("pmod(print, 4) <> 0").select("text", "toxic").mapInPandas(_count_pairs, "a long, b long, o long, t long")
+    counts = texts.where("pmod(print, 4) <> 0").select("text", "toxic").mapInArrow(_count_pairs_of_rows, "a long, b long, o long, t long")
     ratios = _log_ratios(counts.groupBy("a", "b").agg(F.sum("o").alias("o"), F.sum("t").alias("t")))
     bits = _bit_map(ratios)
 

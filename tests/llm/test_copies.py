@@ -4,9 +4,12 @@ import hashlib
 import random
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from logwarden.llm import jaccard_join
+from logwarden.llm.common import few_rows
 from logwarden.llm.jaccard_join import near_duplicate_classes, one_of_each_class
 from logwarden.llm.sentence_spans import without_repeated_spans
 from logwarden.llm.suffix_buckets import without_repeated_strings
@@ -148,3 +151,18 @@ def test_empty_table(spark):
     assert without_repeated_strings(none).count() == 0
     assert near_duplicate_classes(none).count() == 0
     assert without_repeated_spans(none).count() == 0
+
+
+def test_workers_hold_few_texts_and_words():
+    batches = (pa.RecordBatch.from_pydict({"doc_id": [*range(1200)], "text": [f"text {i} " * 99 for i in range(1200)]}) for _ in range(2))
+    before, sizes = pa.total_allocated_bytes(), []
+    for rows in few_rows(batches):
+        sizes.append(len(rows["text"]))
+    assert sizes == 2 * [500, 500, 200]
+    assert rows["doc_id"][-1] == 1199 and pa.total_allocated_bytes() == before
+
+    known = {}
+    for k in range(200):
+        found = jaccard_join.shingle_set(" ".join(f"w{k}x{i}" for i in range(1000)), 5, known)
+        assert len(found) == 996 and len(known) <= 102_000
+    assert np.array_equal(found, jaccard_join.shingle_set(" ".join(f"W199x{i}" for i in range(1000)), 5, {}))
